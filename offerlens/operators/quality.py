@@ -152,3 +152,51 @@ def contract_violations(offers: DataFrame) -> DataFrame:
         .filter(F.size("v") > 0)
         .select("source_url", "crawl_id", "observed_at", "seller", F.inline("v"))
     )
+
+
+def run_metrics(pages: DataFrame, validated: DataFrame) -> DataFrame:
+    """One row of run metrics for pages and their validated offer candidates.
+
+    Each part is a global aggregate (partial aggregation on every partition, one row out),
+    and the one-row results are cross-joined.
+    """
+    page_stats = pages.agg(
+        F.count(F.lit(1)).alias("source_pages"),
+        F.coalesce(F.sum(F.octet_length("html")), F.lit(0)).cast("long").alias("source_bytes"),
+    )
+    valid = F.col("is_valid")
+    offer_stats = validated.agg(
+        F.count(F.lit(1)).alias("product_offer_rows"),
+        F.count_if(valid).alias("valid_offer_rows"),
+        F.count_if(~valid).alias("rejected_offer_rows"),
+        F.count_distinct(F.when(valid, F.col("brand"))).alias("distinct_brands"),
+        F.array_join(F.sort_array(F.collect_set(F.when(valid, F.col("currency")))), ",").alias("currencies"),
+    )
+    reasons = reject_reason_counts(validated).agg(
+        F.array_join(
+            F.transform(
+                F.sort_array(F.collect_list(F.struct("reason", "reason_count"))),
+                lambda r: F.concat(r["reason"], F.lit("="), r["reason_count"].cast("string")),
+            ),
+            ",",
+        ).alias("reject_reasons")
+    )
+    rate = F.when(
+        F.col("product_offer_rows") > 0,
+        F.bround(F.col("valid_offer_rows") / F.col("product_offer_rows"), 4),
+    ).otherwise(F.lit(0.0))
+    return (
+        page_stats.crossJoin(offer_stats)
+        .crossJoin(reasons)
+        .select(
+            "source_pages",
+            "source_bytes",
+            "product_offer_rows",
+            "valid_offer_rows",
+            "rejected_offer_rows",
+            F.coalesce("reject_reasons", F.lit("")).alias("reject_reasons"),
+            rate.cast("double").alias("valid_offer_rate"),
+            "distinct_brands",
+            "currencies",
+        )
+    )
