@@ -76,3 +76,41 @@ def record_page(records: pd.Series) -> pd.DataFrame:
             "html_bytes": pd.array([p["html_bytes"] if p else None for p in pages], dtype="Int64"),
         }
     )
+
+
+# ---------------------------------------------------------------- zipped event exports
+
+def export_rows(content: bytes | None, limit: int = 0) -> list | None:
+    """Rows of the first member of a ZIP archive read as headerless tab-separated UTF-8 text
+    with CSV quoting; at most ``limit`` rows when ``limit`` > 0. None if it is not a ZIP."""
+    import csv
+    import io
+    import zipfile
+
+    if content is None:
+        return None
+    try:
+        with zipfile.ZipFile(io.BytesIO(bytes(content))) as archive:
+            members = archive.infolist()
+            if not members:
+                return []
+            with archive.open(members[0]) as member:
+                text = io.TextIOWrapper(member, encoding="utf-8", errors="replace", newline="")
+                rows = []
+                for row in csv.reader(text, delimiter="\t"):
+                    rows.append(row)
+                    if limit and len(rows) >= limit:
+                        break
+                return rows
+    except (zipfile.BadZipFile, OSError, EOFError, csv.Error):
+        return None
+
+
+def export_rows_udf(limit: int = 0):
+    """Arrow-batched UDF: ZIP bytes -> array of rows (array of fields)."""
+
+    @F.pandas_udf(T.ArrayType(T.ArrayType(T.StringType())))
+    def rows_of(content: pd.Series) -> pd.Series:
+        return content.map(lambda c: export_rows(c, limit))
+
+    return rows_of
