@@ -161,7 +161,7 @@ def overview_kpis(offers: DataFrame) -> DataFrame:
         F.when(
             F.col("_known") > 0, F.bround(F.lit(100.0) * F.col("in_stock") / F.col("_known"), 0)
         ).cast("long").alias("availability_rate"),
-        F.round(F.col("_max_price") - F.col("_min_price"), 2).alias("price_spread"),
+        F.round(F.col("_max_price") - F.col("_min_price"), 2).cast("double").alias("price_spread"),
     )
 
 
