@@ -1,4 +1,7 @@
-"""Streams equal their batch definitions; restarts and replayed batches add nothing."""
+"""Streams equal their batch definitions; restarts and replayed batches add nothing.
+
+All offers, pages, manifests and events here are made up for the tests.
+"""
 
 import datetime as dt
 
