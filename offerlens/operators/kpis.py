@@ -16,6 +16,7 @@ from offerlens.functions.columns import (
     ends_in_stock,
     product_key,
     safe_ratio,
+    strip_text,
     strip_unicode,
     utc_date,
     utc_week_start_date,
@@ -145,7 +146,7 @@ def assortment_gaps(facts: DataFrame, merchants: DataFrame, catalog: DataFrame)
         "product_id",
         F.lower(strip_unicode("brand")).alias("brand"),
         "category",
-        strip_unicode("gtin").alias("_gtin"),
+        strip_text("gtin").alias("_gtin"),
     )
     expected_counts = expected.groupBy("brand", "category").agg(
         F.count(F.lit(1)).alias("expected_count")
@@ -157,7 +158,7 @@ def assortment_gaps(facts: DataFrame, merchants: DataFrame, catalog: DataFrame)
     grid = expected_counts.crossJoin(bounded_broadcast(calendar))
     observed = (
         valid.filter(F.col("market").isNotNull())
-        .select("market", "observation_week", strip_unicode("gtin").alias("_gtin"))
+        .select("market", "observation_week", strip_text("gtin").alias("_gtin"))
         .join(bounded_broadcast(expected.filter(F.col("_gtin").isNotNull())), "_gtin")
         .select("product_id", "brand", "category", "market", "observation_week")
         .distinct()

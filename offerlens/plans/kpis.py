@@ -10,24 +10,129 @@ from offerlens.sources.tables import Tables
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
+# Whitespace as Python's str.strip() sees it, in DuckDB's regular-expression syntax.
+_WS = "[\\s\\p{Z}\\x{1c}-\\x{1f}\\x{85}]"
+
 _LOCAL_VALID = """(source_url IS NOT NULL AND source_url <> '' AND crawl_id IS NOT NULL
     AND crawl_id <> '' AND name IS NOT NULL AND name <> '' AND price IS NOT NULL AND price >= 0
     AND currency IS NOT NULL AND length(currency) = 3 AND upper(currency) = currency
     AND lower(currency) <> currency)"""
 
-_ENRICHED = f"""
-  WITH m AS (
-    SELECT lower(trim(seller_name)) AS k, min(merchant_id) AS merchant_id,
-           arg_min(market, merchant_id) AS market
+
+def _strip(column: str) -> str:
+    """DuckDB text: surrounding whitespace removed, blank as NULL."""
+    return f"nullif(regexp_replace({column}, '^{_WS}+|{_WS}+$', '', 'g'), '')"
+
+
+# Offers with validity, resolved product identity, merchant, market and category.
+FACTS_SQL = f"""
+  WITH p AS (
+    SELECT o.*, {_LOCAL_VALID} AS is_valid,
+           CAST(timezone('UTC', o.observed_at) AS DATE) AS observation_date,
+           {_strip('o.gtin')} AS _g, {_strip('o.sku')} AS _s, lower({_strip('o.brand')}) AS _b,
+           {_strip('o.name')} AS _n
+    FROM offer_snapshot o),
+  x AS (
+    SELECT _b, _s, count(DISTINCT _g) AS _gc, min(_g) AS _only
+    FROM p WHERE _g IS NOT NULL AND _b IS NOT NULL AND _s IS NOT NULL GROUP BY _b, _s),
+  m AS (
+    SELECT lower(regexp_replace(seller_name, '^{_WS}+|{_WS}+$', '', 'g')) AS k,
+           min(merchant_id) AS merchant_id, arg_min(market, merchant_id) AS market
     FROM merchant_directory GROUP BY 1),
   c AS (
-    SELECT trim(gtin) AS k, arg_min(category, product_id) AS category
+    SELECT regexp_replace(gtin, '^{_WS}+|{_WS}+$', '', 'g') AS k, arg_min(category, product_id) AS category
     FROM product_catalog WHERE gtin IS NOT NULL GROUP BY 1)
-  SELECT o.*, m.merchant_id, m.market, c.category, {_LOCAL_VALID} AS is_valid,
-         CAST(timezone('UTC', o.observed_at) AS DATE) AS observation_date
-  FROM offer_snapshot o
-  LEFT JOIN m ON lower(trim(o.seller)) = m.k
-  LEFT JOIN c ON trim(o.gtin) = c.k"""
+  SELECT p.*, m.merchant_id, m.market, c.category,
+         CASE WHEN p._g IS NOT NULL THEN 'gtin:' || p._g
+              WHEN p._b IS NOT NULL AND p._s IS NOT NULL AND x._gc = 1 THEN 'gtin:' || x._only
+              WHEN p._b IS NOT NULL AND p._s IS NOT NULL THEN 'sku:' || p._b || '|' || p._s
+              WHEN p._n IS NOT NULL THEN 'name:' || coalesce(p._b, '') || '|' || p._n END AS product_id,
+         CASE WHEN p._g IS NOT NULL THEN 'gtin'
+              WHEN p._b IS NOT NULL AND p._s IS NOT NULL AND x._gc = 1 THEN 'brand_sku_gtin'
+              WHEN p._b IS NOT NULL AND p._s IS NOT NULL THEN 'brand_sku'
+              WHEN p._n IS NOT NULL THEN 'brand_name' ELSE 'unresolved' END AS match_rule,
+         coalesce(p._b IS NOT NULL AND p._s IS NOT NULL AND x._gc >= 2, false) AS ambiguous
+  FROM p
+  LEFT JOIN x ON p._b = x._b AND p._s = x._s
+  LEFT JOIN m ON lower(regexp_replace(p.seller, '^{_WS}+|{_WS}+$', '', 'g')) = m.k
+  LEFT JOIN c ON regexp_replace(p.gtin, '^{_WS}+|{_WS}+$', '', 'g') = c.k"""
+
+_ENRICHED = FACTS_SQL
+
+RESOLVE_PRODUCTS_SQL = f"""
+WITH f AS ({FACTS_SQL})
+SELECT source_url, observed_at, seller, product_id, match_rule, ambiguous FROM f
+"""
+
+PRODUCT_DIMENSION_SQL = f"""
+WITH f AS ({FACTS_SQL}),
+r AS (SELECT *, {_strip('brand')} AS tb, {_strip('name')} AS tn, {_strip('seller')} AS ts
+      FROM f WHERE product_id IS NOT NULL),
+bm AS (SELECT product_id, arg_min(tb, (-n, tb)) AS brand FROM (
+         SELECT product_id, tb, count(*) AS n FROM r WHERE tb IS NOT NULL GROUP BY 1, 2) GROUP BY 1),
+nm AS (SELECT product_id, arg_min(tn, (-n, tn)) AS product_name FROM (
+         SELECT product_id, tn, count(*) AS n FROM r WHERE tn IS NOT NULL GROUP BY 1, 2) GROUP BY 1),
+a AS (SELECT product_id,
+             CASE WHEN product_id LIKE 'gtin:%' THEN substr(product_id, 6) END AS gtin,
+             count(*) AS offer_count, count(DISTINCT ts) AS seller_count,
+             min(observed_at) AS first_observed_at, max(observed_at) AS last_observed_at,
+             bool_or(ambiguous) AS ambiguous
+      FROM r GROUP BY product_id)
+SELECT a.product_id, a.gtin, bm.brand, nm.product_name, a.offer_count, a.seller_count,
+       a.first_observed_at, a.last_observed_at, a.ambiguous
+FROM a LEFT JOIN bm USING (product_id) LEFT JOIN nm USING (product_id)
+"""
+
+OBSERVED_PRODUCTS_SQL = f"""
+WITH f AS ({FACTS_SQL})
+SELECT observation_date, market, count(DISTINCT product_id) AS observed_product_count
+FROM f WHERE is_valid GROUP BY observation_date, market
+"""
+
+MEDIAN_PRICE_INDEX_SQL = f"""
+WITH f AS (SELECT * FROM ({FACTS_SQL}) WHERE is_valid AND price IS NOT NULL AND product_id IS NOT NULL),
+m AS (SELECT product_id, currency, market, observation_date, median(price) AS mm, count(*) AS n
+      FROM f GROUP BY 1, 2, 3, 4),
+c AS (SELECT product_id, currency, observation_date, median(price) AS cm FROM f GROUP BY 1, 2, 3)
+SELECT m.product_id, m.currency, m.market, m.observation_date, m.mm AS market_median_price,
+       c.cm AS comparable_median_price, CASE WHEN c.cm <> 0 THEN m.mm / c.cm END AS median_price_index,
+       m.n AS offer_count
+FROM m JOIN c ON m.product_id = c.product_id AND m.currency IS NOT DISTINCT FROM c.currency
+ AND m.observation_date = c.observation_date
+"""
+
+SELLER_COVERAGE_SQL = f"""
+WITH f AS (SELECT * FROM ({FACTS_SQL})
+           WHERE is_valid AND merchant_id IS NOT NULL AND market IS NOT NULL AND product_id IS NOT NULL),
+mk AS (SELECT market, count(DISTINCT product_id) AS mpc FROM f GROUP BY 1),
+me AS (SELECT market, merchant_id, count(DISTINCT product_id) AS pc FROM f GROUP BY 1, 2),
+s AS (SELECT me.market, me.merchant_id, me.pc, mk.mpc, me.pc / mk.mpc AS share
+      FROM me JOIN mk USING (market)),
+r AS (SELECT *, dense_rank() OVER (PARTITION BY market ORDER BY share DESC) AS rk FROM s)
+SELECT market, merchant_id, pc AS product_count, mpc AS market_product_count, share AS coverage_share,
+       CAST(rk AS INTEGER) AS coverage_rank
+FROM r WHERE rk <= 5
+"""
+
+ASSORTMENT_GAPS_SQL = f"""
+WITH f AS (SELECT * FROM ({FACTS_SQL}) WHERE is_valid),
+e AS (SELECT product_id, lower(regexp_replace(brand, '^{_WS}+|{_WS}+$', '', 'g')) AS brand, category,
+             {_strip('gtin')} AS g
+      FROM product_catalog WHERE is_benchmark AND category IS NOT NULL),
+ec AS (SELECT brand, category, count(*) AS expected_count FROM e GROUP BY 1, 2),
+w AS (SELECT DISTINCT CAST(date_trunc('week', timezone('UTC', observed_at)) AS DATE) AS observation_week FROM f),
+mk AS (SELECT DISTINCT market FROM merchant_directory WHERE market IS NOT NULL),
+ob AS (SELECT e.brand, e.category, f.market,
+              CAST(date_trunc('week', timezone('UTC', f.observed_at)) AS DATE) AS observation_week,
+              count(DISTINCT e.product_id) AS observed_count
+       FROM f JOIN e ON {_strip('f.gtin')} = e.g WHERE f.market IS NOT NULL GROUP BY 1, 2, 3, 4)
+SELECT ec.brand, ec.category, mk.market, w.observation_week, ec.expected_count,
+       coalesce(ob.observed_count, 0) AS observed_count,
+       ec.expected_count - coalesce(ob.observed_count, 0) AS gap_count
+FROM ec CROSS JOIN mk CROSS JOIN w
+LEFT JOIN ob ON ob.brand = ec.brand AND ob.category = ec.category AND ob.market = mk.market
+ AND ob.observation_week = w.observation_week
+"""
 
 VALID_OFFER_RATE_SQL = f"""
 WITH e AS ({_ENRICHED})

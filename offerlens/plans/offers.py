@@ -10,6 +10,9 @@ from offerlens.session import new_workspace
 from offerlens.sources.tables import Tables
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)
+
+# Whitespace as Python's str.strip() sees it, in DuckDB's regular-expression syntax.
+_WS = "[\\s\\p{Z}\\x{1c}-\\x{1f}\\x{85}]"
 # Each constant states, over the same tables, what the job of the same name returns.
 
 LOCAL_REASONS_SQL = """concat_ws(',',
@@ -104,14 +107,14 @@ LEFT JOIN m ON lower(trim(o.seller)) = m.k
 LEFT JOIN c ON trim(o.gtin) = c.k
 """
 
-CONVERT_CURRENCY_SQL = """
+CONVERT_CURRENCY_SQL = f"""
 WITH r AS (
   SELECT cur, rate_date, avg(usd_per_unit) AS usd_per_unit FROM (
-    SELECT DISTINCT upper(regexp_replace(currency, '^\\s+|\\s+$', '', 'g')) AS cur, rate_date,
+    SELECT DISTINCT upper(regexp_replace(currency, '^{_WS}+|{_WS}+$', '', 'g')) AS cur, rate_date,
            usd_per_unit FROM fx_rates)
   GROUP BY cur, rate_date),
 o AS (
-  SELECT *, upper(regexp_replace(currency, '^\\s+|\\s+$', '', 'g')) AS cur,
+  SELECT *, upper(regexp_replace(currency, '^{_WS}+|{_WS}+$', '', 'g')) AS cur,
          CAST(timezone('UTC', observed_at) AS DATE) AS d
   FROM offer_snapshot),
 j AS (
