@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from offerlens.functions.columns import product_key, utc_day_start
 from offerlens.operators import curate, kpis, marts, risk
+from offerlens.plans import marts as marts_sql
 from offerlens.sources.tables import Tables
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)
@@ -152,6 +153,122 @@ FROM e WHERE is_valid GROUP BY 1, 2, 3
 """
 
 
+# Current version of each news event, with its typed columns and all fields.
+EVENTS_SQL = """
+  WITH v AS (
+    SELECT *, CAST(fields[1] AS BIGINT) AS event_id FROM news_events
+    WHERE len(fields) >= 16 AND regexp_full_match(fields[1], '[+-]?[0-9]+')),
+  cur AS (
+    SELECT event_id, arg_max(export_file, (export_file, row_no)) AS export_file,
+           arg_max(fields, (export_file, row_no)) AS fields
+    FROM v GROUP BY event_id)
+  SELECT event_id, export_file,
+         CASE WHEN regexp_full_match(fields[2], '[0-9]{8}')
+              THEN CAST(try_strptime(fields[2], '%Y%m%d') AS DATE) END AS event_date,
+         fields[3] AS actor1, TRY_CAST(fields[10] AS DOUBLE) AS goldstein,
+         CASE WHEN regexp_full_match(fields[11], '[+-]?[0-9]+') THEN TRY_CAST(fields[11] AS BIGINT) END
+           AS num_mentions,
+         CASE WHEN regexp_full_match(fields[15], '[0-9]{14}')
+              THEN timezone('UTC', try_strptime(fields[15], '%Y%m%d%H%M%S')) END AS date_added,
+         fields
+  FROM cur"""
+
+DISTINCT_NEWS_EVENTS_SQL = f"""
+SELECT event_id, export_file, event_date, actor1, goldstein, num_mentions, date_added FROM ({EVENTS_SQL})
+"""
+
+RISK_EVENT_FACTS_SQL = f"""
+WITH e AS ({EVENTS_SQL}),
+a AS (SELECT DISTINCT upper({_strip('alias')}) AS alias, organization_id, organization, market
+      FROM org_aliases),
+c AS (SELECT alias, count(DISTINCT organization_id) AS claims FROM a GROUP BY alias),
+act AS (SELECT *, 'actor1' AS actor_role, upper({_strip('fields[3]')}) AS alias FROM e
+        UNION ALL
+        SELECT *, 'actor2' AS actor_role, upper({_strip('fields[5]')}) AS alias FROM e)
+SELECT act.event_id, a.organization_id, act.actor_role, a.organization, a.market,
+       CASE WHEN trim(act.fields[14]) <> '' THEN act.fields[14] END AS location_country,
+       act.event_date, act.date_added, act.goldstein, act.num_mentions,
+       'exact_alias' AS match_rule, 'v1' AS rule_version, 1.0 / c.claims AS match_confidence
+FROM act JOIN a ON act.alias = a.alias JOIN c ON a.alias = c.alias
+"""
+
+ELEVATED_RISK_EVENTS_SQL = f"""
+SELECT organization_id, market, CAST(timezone('UTC', date_added) AS DATE) AS event_day,
+       count(DISTINCT event_id) AS elevated_event_count
+FROM ({RISK_EVENT_FACTS_SQL})
+WHERE -goldstein > 5.0 AND date_added IS NOT NULL
+GROUP BY 1, 2, 3
+"""
+
+MARKET_ALERTS_SQL = f"""
+WITH st AS ({marts_sql.STAGED_SQL}),
+hi AS (
+  SELECT 'HIGH' AS severity, 'availability_conflict' AS alert_type, product_key AS subject,
+         d AS observation_date
+  FROM (SELECT product_key, CAST(timezone('UTC', observed_at) AS DATE) AS d,
+               bool_or(availability LIKE '%InStock') AS any_in,
+               bool_or(NOT availability LIKE '%InStock') AS any_out
+        FROM st WHERE availability IS NOT NULL GROUP BY 1, 2)
+  WHERE any_in AND any_out),
+me AS (
+  SELECT 'MEDIUM' AS severity, 'source_failed' AS alert_type, file_name AS subject,
+         CAST(NULL AS DATE) AS observation_date
+  FROM (SELECT file_name, arg_max(status, (started_at, attempt_id)) AS status
+        FROM processing_ledger GROUP BY file_name)
+  WHERE status = 'failed'),
+inf AS (
+  SELECT 'INFO' AS severity, 'limited_coverage' AS alert_type, market AS subject, observation_date
+  FROM ({FACTS_SQL}) WHERE market IS NOT NULL
+  GROUP BY market, observation_date HAVING count(DISTINCT merchant_id) < 3)
+SELECT * FROM hi UNION ALL SELECT * FROM me UNION ALL SELECT * FROM inf
+"""
+
+EXECUTIVE_KPIS_SQL = f"""
+WITH f AS ({FACTS_SQL}),
+main AS (
+  SELECT market, observation_date,
+         count(DISTINCT CASE WHEN is_valid THEN product_id END) AS observed_products,
+         count(DISTINCT CASE WHEN is_valid THEN merchant_id END) AS merchants,
+         count(*) FILTER (WHERE is_valid) / count(*) AS valid_offer_rate,
+         count(*) FILTER (WHERE is_valid AND availability <> '' AND availability LIKE '%InStock')
+           / nullif(count(*) FILTER (WHERE is_valid AND availability <> ''), 0) AS availability_rate
+  FROM f GROUP BY market, observation_date),
+mpi AS (
+  SELECT market, observation_date, median(median_price_index) AS mpi
+  FROM ({MEDIAN_PRICE_INDEX_SQL}) WHERE median_price_index IS NOT NULL GROUP BY 1, 2),
+risk AS (
+  SELECT market, event_day, sum(elevated_event_count) AS n
+  FROM ({ELEVATED_RISK_EVENTS_SQL}) GROUP BY 1, 2)
+SELECT main.market, main.observation_date, main.observed_products, main.merchants,
+       main.valid_offer_rate, mpi.mpi AS median_price_index, main.availability_rate,
+       CAST(coalesce(risk.n, 0) AS BIGINT) AS elevated_risk_events
+FROM main
+LEFT JOIN mpi ON main.market IS NOT DISTINCT FROM mpi.market
+ AND main.observation_date = mpi.observation_date
+LEFT JOIN risk ON main.market IS NOT DISTINCT FROM risk.market
+ AND main.observation_date = risk.event_day
+"""
+
+ATTRIBUTE_RISK_SQL = f"""
+WITH st AS ({marts_sql.STAGED_SQL}),
+ch AS (SELECT * FROM ({marts_sql.STOCKOUT_TREND_SQL}) WHERE stockout_change > 0),
+br AS (SELECT DISTINCT product_key, observation_date, upper({_strip('brand_name')}) AS alias
+       FROM st WHERE brand_name IS NOT NULL),
+a AS (SELECT DISTINCT upper({_strip('alias')}) AS alias, organization_id FROM org_aliases),
+co AS (SELECT DISTINCT ch.product_key, ch.observation_date, ch.stockout_change, a.organization_id
+       FROM ch
+       JOIN br ON ch.product_key IS NOT DISTINCT FROM br.product_key
+        AND ch.observation_date = br.observation_date
+       JOIN a ON br.alias = a.alias),
+ev AS (SELECT DISTINCT organization_id, event_id, CAST(timezone('UTC', date_added) AS DATE) AS d
+       FROM ({RISK_EVENT_FACTS_SQL}) WHERE date_added IS NOT NULL)
+SELECT co.product_key, co.observation_date, co.stockout_change, co.organization_id, ev.event_id,
+       CAST(CAST(timezone('UTC', co.observation_date) AS DATE) - ev.d AS INTEGER) AS days_before
+FROM co JOIN ev ON co.organization_id = ev.organization_id
+ AND ev.d BETWEEN CAST(timezone('UTC', co.observation_date) AS DATE) - 3
+              AND CAST(timezone('UTC', co.observation_date) AS DATE)
+"""
+
 # ---------------------------------------------------------------- jobs
 
 def _facts(spark: SparkSession, tables_dir: str) -> DataFrame:

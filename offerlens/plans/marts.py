@@ -14,7 +14,7 @@ from offerlens.sources.tables import Tables
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
-_STAGED = """
+STAGED_SQL = """
   SELECT source_url, crawl_id, observed_at,
          nullif(trim(name, ' '), '') AS product_name, nullif(trim(brand, ' '), '') AS brand_name,
          nullif(trim(sku, ' '), '') AS sku, nullif(trim(gtin, ' '), '') AS gtin,
@@ -25,7 +25,7 @@ _STAGED = """
   FROM offer_snapshot WHERE price >= 0"""
 
 PRICE_POSITION_SQL = f"""
-WITH k AS ({_STAGED})
+WITH k AS ({STAGED_SQL})
 SELECT product_key, currency, observation_date,
        count(*) AS observed_offer_count, count(DISTINCT seller) AS observed_seller_count,
        min(price) AS minimum_price, max(price) AS maximum_price,
@@ -36,7 +36,7 @@ FROM k GROUP BY product_key, currency, observation_date
 """
 
 AVAILABILITY_RISK_SQL = f"""
-WITH k AS ({_STAGED})
+WITH k AS ({STAGED_SQL})
 SELECT product_key, observation_date, count(*) AS known_status_count,
        count(*) FILTER (WHERE availability LIKE '%InStock') / count(*) AS availability_rate,
        count(DISTINCT seller) AS observed_seller_count
@@ -44,7 +44,7 @@ FROM k WHERE availability IS NOT NULL GROUP BY product_key, observation_date
 """
 
 BRAND_ASSORTMENT_SQL = f"""
-WITH k AS ({_STAGED})
+WITH k AS ({STAGED_SQL})
 SELECT brand_name,
        timezone('UTC', date_trunc('week', timezone('UTC', observed_at))) AS observation_week,
        count(DISTINCT product_key) AS observed_product_count,
@@ -53,7 +53,7 @@ FROM k WHERE brand_name IS NOT NULL GROUP BY 1, 2
 """
 
 OFFER_PRICE_INDEX_SQL = f"""
-WITH k AS ({_STAGED}),
+WITH k AS ({STAGED_SQL}),
 m AS (SELECT *, median(price::DOUBLE) OVER (PARTITION BY product_key, currency, observation_date)
                 AS market_median_price FROM k)
 SELECT source_url, crawl_id, observed_at, product_name, brand_name, sku, gtin, price, currency,
@@ -63,7 +63,7 @@ FROM m
 """
 
 STOCKOUT_TREND_SQL = f"""
-WITH k AS ({_STAGED}),
+WITH k AS ({STAGED_SQL}),
 d AS (
   SELECT product_key, observation_date,
          1 - count(*) FILTER (WHERE availability LIKE '%InStock') / count(*) AS stockout_rate,
@@ -163,7 +163,7 @@ WHERE g.group_seller_count >= 3 AND (i.price_index > 1.25 OR i.price_index < 0.7
 """
 
 MART_NOT_NULL_TESTS_SQL = f"""
-WITH st AS ({_STAGED}),
+WITH st AS ({STAGED_SQL}),
 pp AS ({PRICE_POSITION_SQL}),
 ar AS ({AVAILABILITY_RISK_SQL}),
 ba AS ({BRAND_ASSORTMENT_SQL})
