@@ -185,6 +185,29 @@ SELECT model, column_name, failures, failures = 0 AS passed FROM (
                    count(*) FILTER (WHERE brand_name IS NULL) FROM ba)
 """
 
+# Whitespace as Python's str.strip() sees it, in DuckDB's regular-expression syntax.
+_WS = "[\\s\\p{Z}\\x{1c}-\\x{1f}\\x{85}]"
+
+USD_PRICE_POSITION_SQL = f"""
+WITH st AS ({STAGED_SQL}),
+r AS (
+  SELECT cur, rate_date, avg(usd_per_unit) AS usd_per_unit FROM (
+    SELECT DISTINCT upper(regexp_replace(currency, '^{_WS}+|{_WS}+$', '', 'g')) AS cur, rate_date,
+           usd_per_unit FROM fx_rates)
+  GROUP BY cur, rate_date),
+o AS (SELECT *, upper(regexp_replace(currency, '^{_WS}+|{_WS}+$', '', 'g')) AS cur,
+             CAST(timezone('UTC', observed_at) AS DATE) AS d FROM st),
+j AS (SELECT o.*, (SELECT max(r.rate_date) FROM r WHERE r.cur = o.cur AND r.rate_date <= o.d) AS rd FROM o),
+u AS (SELECT j.*, CASE WHEN cur = 'USD' THEN 1.0
+                       ELSE (SELECT r.usd_per_unit FROM r WHERE r.cur = j.cur AND r.rate_date = j.rd) END
+                  * CAST(price AS DOUBLE) AS price_usd
+      FROM j)
+SELECT product_key, d AS observation_date, count(*) AS offer_count,
+       count(DISTINCT currency) AS currency_count, min(price_usd) AS minimum_price_usd,
+       max(price_usd) AS maximum_price_usd, median(price_usd) AS median_price_usd
+FROM u WHERE price_usd IS NOT NULL GROUP BY 1, 2
+"""
+
 # Declared not-null tests: (model, table builder key, columns).
 NOT_NULL_TESTS = [
     ("stg_product_offers", "staged", ["source_url", "crawl_id", "currency", "price"]),

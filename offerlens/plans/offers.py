@@ -133,6 +133,72 @@ FROM j
 """
 
 
+# Host of a URL, lower-cased, without a trailing '.' or a leading 'www.'.
+_HOST = """regexp_replace(regexp_replace(lower(nullif(regexp_extract({url},
+  '^[A-Za-z][A-Za-z0-9+.\\-]*://(?:[^/?#@]*@)?([^/?#:]*)', 1), '')), '\\.$', ''), '^www\\.', '')"""
+
+
+def _host(url: str) -> str:
+    return _HOST.replace("{url}", url)
+
+
+def _domain(column: str) -> str:
+    return f"regexp_replace(regexp_replace(lower(trim({column})), '\\.$', ''), '^www\\.', '')"
+
+
+SUPPRESS_DOMAINS_SQL = f"""
+WITH b AS (SELECT DISTINCT {_domain('domain')} AS d FROM domain_blocklist),
+o AS (SELECT *, {_host('source_url')} AS h FROM offer_snapshot)
+SELECT source_url, crawl_id, observed_at, name, brand, sku, gtin, price, currency, availability, seller
+FROM o WHERE h IS NULL OR NOT EXISTS (SELECT 1 FROM b WHERE o.h = b.d OR ends_with(o.h, '.' || b.d))
+"""
+
+MERCHANT_DIMENSION_SQL = f"""
+WITH m AS (
+  SELECT lower(regexp_replace(seller_name, '^{_WS}+|{_WS}+$', '', 'g')) AS k, min(merchant_id) AS merchant_id
+  FROM merchant_directory GROUP BY 1),
+o AS (SELECT m.merchant_id, o.observed_at FROM offer_snapshot o
+      JOIN m ON lower(regexp_replace(o.seller, '^{_WS}+|{_WS}+$', '', 'g')) = m.k),
+a AS (SELECT merchant_id, count(*) AS n, min(observed_at) AS f, max(observed_at) AS l FROM o GROUP BY 1)
+SELECT d.merchant_id, regexp_replace(d.seller_name, '^{_WS}+|{_WS}+$', '', 'g') AS seller_name,
+       {_domain('d.domain')} AS domain, d.market, d.country_code,
+       CAST(coalesce(a.n, 0) AS BIGINT) AS offer_count, a.f AS first_observed_at, a.l AS last_observed_at
+FROM merchant_directory d LEFT JOIN a USING (merchant_id)
+"""
+
+CANONICALIZE_OFFERS_SQL = f"""
+WITH u AS (
+  SELECT *,
+         regexp_extract(source_url, '^([A-Za-z][A-Za-z0-9+.\\-]*)://', 1) AS sch,
+         regexp_extract(source_url, '^[A-Za-z][A-Za-z0-9+.\\-]*://([^/?#]*)', 1) AS auth,
+         regexp_extract(source_url, '^[A-Za-z][A-Za-z0-9+.\\-]*://[^/?#]*([^?#]*)', 1) AS pth,
+         regexp_matches(source_url, '^[A-Za-z][A-Za-z0-9+.\\-]*://[^?#]*\\?') AS has_q,
+         regexp_extract(source_url, '^[^?#]*\\?([^#]*)', 1) AS q,
+         nullif(regexp_replace(regexp_extract(availability, '[^/]*$'), '^{_WS}+|{_WS}+$', '', 'g'), '')
+           AS availability_token,
+         regexp_replace(gtin, '^{_WS}+|{_WS}+$', '', 'g') AS g
+  FROM offer_snapshot),
+k AS (
+  SELECT *,
+         CASE WHEN has_q AND q <> '' THEN array_to_string(list_filter(string_split(q, '&'),
+              lambda p: NOT (starts_with(split_part(p, '=', 1), 'utm_')
+                             OR split_part(p, '=', 1) IN ('gclid', 'fbclid'))), '&') END AS kept,
+         regexp_replace(lower(auth), '^www\\.', '') AS host,
+         CASE WHEN regexp_full_match(g, '[0-9]{{8,14}}') THEN lpad(g, 14, '0') END AS gtin14
+  FROM u)
+SELECT source_url, crawl_id, observed_at, name, brand, sku, gtin, price, currency, availability, seller,
+       CASE WHEN sch <> '' AND regexp_replace(regexp_replace(host, '^[^@]*@', ''), ':[0-9]*$', '') <> ''
+            THEN lower(sch) || '://' || host || pth
+                 || CASE WHEN coalesce(kept, '') <> '' THEN '?' || kept ELSE '' END END AS canonical_url,
+       availability_token, gtin14,
+       CASE WHEN gtin14 IS NOT NULL THEN
+         (10 - list_sum(list_transform(range(13), lambda i: CAST(substr(gtin14, i + 1, 1) AS INTEGER)
+                                             * CASE WHEN i % 2 = 0 THEN 3 ELSE 1 END)) % 10) % 10
+         = CAST(substr(gtin14, 14, 1) AS INTEGER) END AS gtin_check_ok
+FROM k
+"""
+
+
 # ---------------------------------------------------------------- jobs
 
 def validate_offers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
