@@ -31,28 +31,29 @@ def connected_labels(vertices: DataFrame, edges: DataFrame, max_rounds: int = 20
     """(v, label): the smallest vertex of each vertex's component.
 
     ``vertices`` has column ``v``; ``edges`` has ``src`` and ``dst`` (both directions).
+    Each round is one join and one grouped min; the same aggregate flags the vertices whose
+    label dropped, so convergence is read from the checkpointed round itself.
     """
     spark = vertices.sparkSession
     ensure_context_checkpoint_dir(spark)
     labels = vertices.select("v", F.col("v").alias("label")).checkpoint(eager=True)
     for _ in range(max_rounds):
         offered = edges.join(labels, edges["src"] == labels["v"]).select(
-            F.col("dst").alias("v"), F.col("label")
+            F.col("dst").alias("v"), F.col("label"), F.lit(False).alias("own")
         )
+        current = labels.select("v", "label", F.lit(True).alias("own"))
         updated = (
-            labels.unionByName(offered)
+            current.unionByName(offered)
             .groupBy("v")
-            .agg(F.min("label").alias("label"))
+            .agg(
+                F.min("label").alias("label"),
+                F.min(F.when(F.col("own"), F.col("label"))).alias("_previous"),
+            )
+            .withColumn("_dropped", F.col("label") < F.col("_previous"))
             .checkpoint(eager=True)
         )
-        changed = (
-            updated.alias("n")
-            .join(labels.alias("o"), "v")
-            .filter(F.col("n.label") != F.col("o.label"))
-            .limit(1)
-            .count()
-        )
-        labels = updated
+        changed = updated.filter("_dropped").limit(1).count()
+        labels = updated.select("v", "label")
         if changed == 0:
             return labels
     raise RuntimeError(f"identity clusters did not converge in {max_rounds} rounds")
