@@ -291,3 +291,26 @@ def executive_kpis(facts: DataFrame, price_index: DataFrame, elevated: DataFrame
         safe_ratio(F.col("a._in_stock"), F.col("a._known")).alias("availability_rate"),
         F.coalesce(F.col("c.elevated_risk_events"), F.lit(0)).cast("long").alias("elevated_risk_events"),
     )
+
+
+def seller_price_competitiveness(
+    indexed: DataFrame, merchants: DataFrame, catalog: DataFrame, accuracy: int = 10_000
+) -> DataFrame:
+    """Each seller's price position per category and Monday-start UTC week: priced offers,
+    the approximate median of their price index (offer price over the product's daily
+    median), and the shares priced below and above that median.
+
+    The median is a bounded sketch (percentile_approx), so a hot seller's group keeps a
+    fixed-size buffer instead of every distinct index value.
+    """
+    priced = enrich_offers(indexed.filter(F.col("price_index").isNotNull()), merchants, catalog)
+    return (
+        priced.withColumn("observation_week", utc_week_start_date("observed_at"))
+        .groupBy("seller", "category", "observation_week")
+        .agg(
+            F.count(F.lit(1)).alias("priced_offers"),
+            F.percentile_approx("price_index", 0.5, accuracy).alias("median_price_index"),
+            (F.count_if(F.col("price_index") < 1) / F.count(F.lit(1))).alias("cheaper_share"),
+            (F.count_if(F.col("price_index") > 1) / F.count(F.lit(1))).alias("pricier_share"),
+        )
+    )

@@ -306,3 +306,39 @@ def usd_price_position(staged_usd: DataFrame) -> DataFrame:
         )
     )
 
+
+
+def price_change_alerts(positions: DataFrame, threshold: float = 0.2) -> DataFrame:
+    """Product-days whose median price moved by more than ``threshold`` (as a share) since
+    the product's previous observed day in the same currency.
+
+    Runs on the price-position mart (one row per product, currency and day), so each window
+    partition holds one product's observed days only.
+    """
+    group = ["product_key", "currency"]
+    previous = Window.partitionBy(*group).orderBy("observation_date")
+    with_previous = positions.select(
+        *group,
+        "observation_date",
+        "median_price",
+        F.lag("observation_date").over(previous).alias("previous_observation_date"),
+        F.lag("median_price").over(previous).alias("previous_median_price"),
+    )
+    change = F.when(
+        F.col("previous_median_price") != 0,
+        F.col("median_price") / F.col("previous_median_price") - F.lit(1.0),
+    )
+    return (
+        with_previous.withColumn("change_ratio", change)
+        .filter(F.abs(F.col("change_ratio")) > threshold)
+        .withColumn("direction", F.when(F.col("change_ratio") > 0, F.lit("up")).otherwise(F.lit("down")))
+        .select(
+            *group,
+            "observation_date",
+            "previous_observation_date",
+            "previous_median_price",
+            "median_price",
+            "change_ratio",
+            "direction",
+        )
+    )

@@ -364,3 +364,10 @@ def attribute_risk_job(spark: SparkSession, tables_dir: str, lookback_days: int
         }
     )
     return risk.attribute_risk(changes, keyed, facts, t.org_aliases, lookback_days)
+
+
+def seller_price_competitiveness_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each seller's price position against product medians, per category and week."""
+    t = Tables(spark, tables_dir)
+    indexed = marts.offer_price_index(curate.stage_offers(t.offer_snapshot))
+    return kpis.seller_price_competitiveness(indexed, t.merchant_directory, t.product_catalog)

@@ -207,6 +207,18 @@ SELECT product_key, d AS observation_date, count(*) AS offer_count,
        max(price_usd) AS maximum_price_usd, median(price_usd) AS median_price_usd
 FROM u WHERE price_usd IS NOT NULL GROUP BY 1, 2
 """
+PRICE_CHANGE_ALERTS_SQL = f"""
+WITH p AS ({PRICE_POSITION_SQL}),
+l AS (SELECT product_key, currency, observation_date, median_price,
+             lag(observation_date) OVER w AS previous_observation_date,
+             lag(median_price) OVER w AS previous_median_price
+      FROM p WINDOW w AS (PARTITION BY product_key, currency ORDER BY observation_date)),
+c AS (SELECT *, CASE WHEN previous_median_price <> 0 THEN median_price / previous_median_price - 1.0 END
+                  AS change_ratio FROM l)
+SELECT product_key, currency, observation_date, previous_observation_date, previous_median_price,
+       median_price, change_ratio, CASE WHEN change_ratio > 0 THEN 'up' ELSE 'down' END AS direction
+FROM c WHERE abs(change_ratio) > 0.2
+"""
 
 # Declared not-null tests: (model, table builder key, columns).
 NOT_NULL_TESTS = [
@@ -319,3 +331,8 @@ def usd_price_position_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     converted = curate.convert_currency(staged, t.fx_rates)
     return marts.usd_price_position(converted)
 
+
+
+def price_change_alerts_job(spark: SparkSession, tables_dir: str, threshold: float = 0.2) -> DataFrame:
+    """Day-over-day median price moves beyond ``threshold`` per product and currency."""
+    return marts.price_change_alerts(marts.price_position(_staged(spark, tables_dir)), threshold)

@@ -183,3 +183,31 @@ def test_approximate_kpis_within_their_error(spark):
             target = math.ceil(p * n)
             ranks = [i + 1 for i, x in enumerate(values) if x == v]
             assert ranks and min(abs(r - target) for r in ranks) <= max(1, n / 100)
+
+
+@needs_odd
+def test_seller_price_competitiveness_matches_brute_force(spark):
+    import math
+
+    from offerlens.plans.kpis import seller_price_competitiveness_job
+
+    got = {(r.seller, r.category, r.observation_week): r for r in seller_price_competitiveness_job(spark, ODD).collect()}
+    t = Tables(spark, ODD)
+    from offerlens.operators import marts
+
+    indexed = marts.offer_price_index(curate.stage_offers(t.offer_snapshot))
+    rows = curate.enrich_offers(indexed, t.merchant_directory, t.product_catalog).filter(
+        F.col("price_index").isNotNull()).select("seller", "category", "observed_at", "price_index").collect()
+    groups = collections.defaultdict(list)
+    for r in rows:
+        day = r.observed_at.date()
+        groups[(r.seller, r.category, day - dt.timedelta(days=day.weekday()))].append(r.price_index)
+    assert got.keys() == groups.keys()
+    for k, values in groups.items():
+        values.sort()
+        g = got[k]
+        n = len(values)
+        assert g.priced_offers == n
+        assert g.median_price_index == values[math.ceil(n / 2) - 1]
+        assert g.cheaper_share == pytest.approx(sum(v < 1 for v in values) / n)
+        assert g.pricier_share == pytest.approx(sum(v > 1 for v in values) / n)
