@@ -272,8 +272,20 @@ def resolve_product_ids(offers: DataFrame) -> DataFrame:
         .groupBy("_brand", "_sku")
         .agg(F.count_distinct("_gtin").alias("_gtin_count"), F.min("_gtin").alias("_only_gtin"))
     )
-    joined = prepared.join(crosswalk, ["_brand", "_sku"], "left")
+    # Rows without a brand/SKU pair cannot match the crosswalk; give them a deterministic
+    # spread key instead of NULL so they do not all hash to one shuffle partition.
     has_pair = F.col("_brand").isNotNull() & F.col("_sku").isNotNull()
+    spread = F.concat(
+        F.lit("\u0000"), F.pmod(F.xxhash64("source_url", "observed_at", "seller", "name"), F.lit(1024)).cast("string")
+    )
+    keyed = prepared.withColumns(
+        {
+            "_brand_key": F.when(has_pair, F.col("_brand")).otherwise(F.lit("")),
+            "_sku_key": F.when(has_pair, F.col("_sku")).otherwise(spread),
+        }
+    )
+    crosswalk_keyed = crosswalk.withColumnsRenamed({"_brand": "_brand_key", "_sku": "_sku_key"})
+    joined = keyed.join(crosswalk_keyed, ["_brand_key", "_sku_key"], "left").drop("_brand_key", "_sku_key")
     rule = (
         F.when(F.col("_gtin").isNotNull(), F.lit("gtin"))
         .when(has_pair & (F.col("_gtin_count") == 1), F.lit("brand_sku_gtin"))

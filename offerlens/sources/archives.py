@@ -152,7 +152,7 @@ def fetch_archive_records(captures: DataFrame, warc_files: DataFrame) -> DataFra
     joined = usable.join(files, usable["filename"] == files["_file"], "left")
     size = F.octet_length("_content")
     in_range = (
-        (F.col("offset") >= 0) & (F.col("length") >= 0) & (F.col("offset") + F.col("length") <= size)
+        (F.col("offset") >= 0) & (F.col("length") >= 0) & (F.try_add("offset", "length") <= size)
     )
     sliced = joined.select(
         *[F.col(c) for c in usable.columns],
