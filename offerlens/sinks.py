@@ -50,3 +50,4 @@ def write_json(df: DataFrame, path: str) -> None:
 def write_csv(df: DataFrame, path: str) -> None:
     """Write rows as CSV with a header line; quotes are escaped by doubling."""
     df.write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
+

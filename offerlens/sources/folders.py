@@ -100,3 +100,21 @@ def read_source_manifests(spark: SparkSession, path: str) -> tuple[DataFrame, Da
         F.col("gdelt.error").alias("error"),
     )
     return captures, crawl.unionByName(feed)
+
+
+OFFER_EXPORT_SCHEMA = (
+    "source_url string, crawl_id string, observed_at timestamp, name string, brand string, "
+    "sku string, gtin string, price decimal(18,4), currency string, availability string, seller string"
+)
+
+
+def read_offer_export(spark: SparkSession, path: str) -> DataFrame:
+    """Read an offer CSV export back with its declared schema (nothing inferred, so GTINs
+    keep their leading zeros)."""
+    return (
+        spark.read.schema(OFFER_EXPORT_SCHEMA)
+        .option("header", True)
+        .option("escape", '"')
+        .option("multiLine", True)
+        .csv(path)
+    )

@@ -143,3 +143,17 @@ def test_html_folder(spark, tmp_path):
     [row] = folders.read_html_pages(spark, str(tmp_path), "https://files.example/", "LOCAL", "2026-01-01 00:00:00").collect()
     assert row.source_url == "https://files.example/store_a.html"
     assert row.byte_size == len(product_page("A", "1")) + 1 and row.html.endswith("�")
+
+
+def test_offer_export_round_trip(spark, tmp_path):
+    import datetime as dt
+    from decimal import Decimal
+
+    from offerlens import sinks
+
+    rows = [("https://a.example/p", "C", dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc), 'Quote "q", comma',
+             "B", "S", "0000000000001", Decimal("1.5000"), "USD", "InStock", "Line\nbreak")]
+    df = spark.createDataFrame(rows, folders.OFFER_EXPORT_SCHEMA)
+    sinks.write_csv(df, str(tmp_path / "csv"))
+    [back] = folders.read_offer_export(spark, str(tmp_path / "csv")).collect()
+    assert tuple(back)[3:] == rows[0][3:]

@@ -123,3 +123,32 @@ def test_event_feed_ingests_each_file_once(spark, tmp_path):
     assert got == [("1.export.CSV.zip", 0), ("1.export.CSV.zip", 1), ("2.export.CSV.zip", 0)]
     assert spark.read.parquet(f"{w}/feed/failed_fetches").count() == 1
     assert spark.read.parquet(f"{w}/feed/ledger").count() == 2
+
+
+def test_refresh_stream_equals_batch(spark, tmp_path):
+    import json
+
+    from offerlens.streaming import refresh
+
+    def page(i, price, currency="USD"):
+        node = {"@type": "Product", "name": f"P{i % 2}", "gtin13": f"000{i % 2}",
+                "offers": {"price": price, "priceCurrency": currency, "seller": f"S{i}",
+                           "availability": "https://schema.org/InStock"}}
+        html = f'<script type="application/ld+json">{json.dumps(node)}</script>'
+        return (f"https://a.example/{i}", "C1", T0 + dt.timedelta(hours=i), html, f"D{i}")
+
+    rows = [page(0, "1.50"), page(1, "2.00"), page(2, "-1", "usd"), page(3, "3.00", None), page(4, "4.00")]
+    pages = spark.createDataFrame(rows, bronze.PAGE_SCHEMA)
+    w = str(tmp_path)
+    pages.filter("source_url < 'https://a.example/3'").coalesce(1).write.json(f"{w}/in/a")
+    pages.filter("source_url >= 'https://a.example/3'").coalesce(1).write.json(f"{w}/in/b")
+    streamed = refresh.refresh_stream(spark, f"{w}/in", f"{w}/stream", f"{w}/ck", file_pattern="*.json",
+                                      max_files_per_trigger=1)
+    batch = refresh.refresh_from_pages(pages, f"{w}/batch")
+    assert sorted(streamed.collect()) == sorted(batch.collect())
+    for name in ("offers", "quarantine", "mart_price_position", "gold_market_daily", "run_metrics"):
+        a = spark.read.parquet(f"{w}/stream/{name}")
+        b = spark.read.parquet(f"{w}/batch/{name}")
+        assert as_multiset(a.collect()) == as_multiset(b.select(*a.columns).collect()), name
+    counts = {r.table_name: r.row_count for r in batch.collect()}
+    assert counts["offers"] == 3 and counts["quarantine"] == 2
