@@ -58,8 +58,6 @@ FACTS_SQL = f"""
   LEFT JOIN m ON lower(regexp_replace(p.seller, '^{_WS}+|{_WS}+$', '', 'g')) = m.k
   LEFT JOIN c ON regexp_replace(p.gtin, '^{_WS}+|{_WS}+$', '', 'g') = c.k"""
 
-_ENRICHED = FACTS_SQL
-
 RESOLVE_PRODUCTS_SQL = f"""
 WITH f AS ({FACTS_SQL})
 SELECT source_url, observed_at, seller, product_id, match_rule, ambiguous FROM f
@@ -136,14 +134,14 @@ LEFT JOIN ob ON ob.brand = ec.brand AND ob.category = ec.category AND ob.market
 """
 
 VALID_OFFER_RATE_SQL = f"""
-WITH e AS ({_ENRICHED})
+WITH e AS ({FACTS_SQL})
 SELECT crawl_id, market, count(*) AS attempted_count, count(*) FILTER (WHERE is_valid) AS valid_count,
        count(*) FILTER (WHERE is_valid) / count(*) AS valid_offer_rate
 FROM e GROUP BY crawl_id, market
 """
 
 CATEGORY_AVAILABILITY_SQL = f"""
-WITH e AS ({_ENRICHED})
+WITH e AS ({FACTS_SQL})
 SELECT category, market, observation_date,
        count(*) FILTER (WHERE availability <> '') AS known_count,
        count(*) FILTER (WHERE availability <> '' AND availability LIKE '%InStock') AS in_stock_count,

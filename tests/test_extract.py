@@ -8,7 +8,6 @@ import json
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from offerlens.operators import curate, extract, kpis, marts, quality
 
@@ -310,4 +309,3 @@ def test_offer_facts_keep_row_count(spark):
                                         "category string, list_price_usd double, is_benchmark boolean")
     facts = kpis.offer_facts(offers, merchants, catalog).collect()
     assert len(facts) == 3 and {(r.merchant_id, r.market) for r in facts} == {(1, "EU")}
-    assert F is not None
