@@ -154,8 +154,10 @@ def assortment_gaps(facts: DataFrame, merchants: DataFrame, catalog: DataFrame)
     valid = facts.filter("is_valid").withColumn("observation_week", utc_week_start_date("observed_at"))
     weeks = valid.select("observation_week").distinct()
     markets = merchants.filter(F.col("market").isNotNull()).select("market").distinct()
-    calendar = bounded_broadcast(markets).crossJoin(bounded_broadcast(weeks))
-    grid = expected_counts.crossJoin(bounded_broadcast(calendar))
+    # Both sides of this product are lookups (catalog pairs and directory markets), so its
+    # size check is cheap; the weeks come from the offers and are only streamed past it.
+    expected_markets = expected_counts.crossJoin(bounded_broadcast(markets))
+    grid = weeks.crossJoin(bounded_broadcast(expected_markets))
     observed = (
         valid.filter(F.col("market").isNotNull())
         .select("market", "observation_week", strip_text("gtin").alias("_gtin"))

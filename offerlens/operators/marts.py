@@ -173,6 +173,7 @@ def offer_comparison(offers: DataFrame) -> DataFrame:
     """
     priced = offers.filter(F.col("price").isNotNull())
     bounds = priced.agg(F.max("price").alias("_max"), F.min("price").alias("_min"))
+    # A global aggregate has exactly one row, so this broadcast is bounded by construction.
     labelled = priced.crossJoin(F.broadcast(bounds))
     position = (
         F.when(F.col("price") == F.col("_max"), F.lit("PREMIUM"))

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerlens.functions.columns import product_key, utc_date
+from offerlens.functions.joins import bounded_broadcast
 from offerlens.operators.curate import STAGED_COLUMNS, stage_offers
 from offerlens.operators.marts import price_position
 from offerlens.streaming.common import file_stream, run_available, table_or_empty, write_batch_partition
@@ -57,7 +58,7 @@ def merge_increment(increment: DataFrame, batch_id: int, store: str, mart: str,
     rows = (
         spark.read.parquet(store)
         .filter(F.col("day").isin(days))
-        .join(F.broadcast(touched), ["day", "bucket"], "left_semi")
+        .join(bounded_broadcast(touched), ["day", "bucket"], "left_semi")
         .select(*STAGED_COLUMNS, "day", "bucket")
     )
     recomputed = price_position(rows.drop("day", "bucket")).withColumns(
