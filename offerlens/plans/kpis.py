@@ -9,7 +9,7 @@ from offerlens.operators import curate, kpis, marts, risk
 from offerlens.plans import marts as marts_sql
 from offerlens.sources.tables import Tables
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- expected results as DuckDB SQL
 
 # Whitespace as Python's str.strip() sees it, in DuckDB's regular-expression syntax.
 _WS = "[\\s\\p{Z}\\x{1c}-\\x{1f}\\x{85}]"

@@ -12,7 +12,7 @@ from offerlens.operators import curate, marts, quality
 from offerlens.session import new_workspace
 from offerlens.sources.tables import Tables
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- expected results as DuckDB SQL
 
 STAGED_SQL = """
   SELECT source_url, crawl_id, observed_at,
