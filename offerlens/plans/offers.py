@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from offerlens import sinks
 from offerlens.operators import curate, quality
@@ -209,10 +210,11 @@ def validate_offers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def split_quality_job(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Write the valid and the rejected set; return the rejected set with reasons."""
     offers = Tables(spark, tables_dir).offer_snapshot
-    valid, rejected = quality.split_quality(offers)
     target = target or new_workspace(spark, "split_quality")
-    sinks.publish_table(valid, f"{target}/valid_offers")
-    return sinks.publish_table(rejected, f"{target}/rejected_offers")
+    # One pass over the input: rows are routed by validity into two partitions of one write;
+    # the valid set is the is_valid=true folder, the rejected set the is_valid=false folder.
+    routed = sinks.publish_table(quality.validate_offers(offers), f"{target}/offers_by_validity", ["is_valid"])
+    return routed.filter(~F.col("is_valid")).drop("is_valid")
 
 
 def reject_reason_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
