@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from offerlens.functions.columns import strip_text, url_host
+from offerlens.functions.joins import bounded_broadcast
 from offerlens.operators import curate, marts
 from offerlens.operators.quality import validate_offers
 
@@ -139,47 +140,82 @@ ACCEPTED_AVAILABILITY = [
 ]
 
 
-def _check(name: str, kind: str, failures: Column) -> Column:
-    return F.struct(
-        F.lit(name).alias("check_name"), F.lit(kind).alias("check_kind"), failures.cast("long").alias("failures")
+def _rows(*checks: tuple[str, str, Column]) -> Column:
+    """An array of (check_name, check_kind, failures) structs, for ``inline``."""
+    return F.array(
+        *[
+            F.struct(
+                F.lit(name).alias("check_name"), F.lit(kind).alias("check_kind"), failures.cast("long").alias("failures")
+            )
+            for name, kind, failures in checks
+        ]
     )
 
 
-def quality_checks(
-    staged: DataFrame,
-    positions: DataFrame,
-    not_null: DataFrame,
-    freshness: DataFrame,
-    merchants: DataFrame,
-) -> DataFrame:
-    """Key, relationship, accepted-value, not-null and freshness checks, then the verdict."""
-    not_null_rows = not_null.select(
-        F.concat_ws(".", "model", "column_name").alias("check_name"),
-        F.lit("not_null").alias("check_kind"),
-        "failures",
-    )
-    fresh = freshness.select(
-        F.lit("freshness").alias("check_name"),
-        F.lit("freshness").alias("check_kind"),
-        F.when(F.col("status") == "error", F.lit(1)).otherwise(F.lit(0)).cast("long").alias("failures"),
-    )
-    keys = F.struct(*[F.col(c) for c in marts.PRICE_KEYS])
-    unique = positions.agg(
-        (F.count(F.lit(1)) - F.count_distinct(keys)).cast("long").alias("failures")
-    ).select(F.lit("price_position_key").alias("check_name"), F.lit("unique").alias("check_kind"), "failures")
+def offer_checks(offers: DataFrame, merchants: DataFrame, as_of, error_hours: int = 72) -> DataFrame:
+    """Checks over the offers in one aggregation pass: the staging view's not-null tests,
+    freshness of the newest observation, sellers missing from the merchant directory and
+    availability tokens outside the accepted values (the last three over staged rows)."""
     directory = merchants.select(curate.seller_match_key("seller_name").alias("_k")).distinct()
-    orphans = (
-        staged.filter(F.col("seller").isNotNull())
-        .withColumn("_k", curate.seller_match_key("seller"))
-        .join(directory, "_k", "left_anti")
-        .agg(F.count(F.lit(1)).alias("failures"))
-        .select(F.lit("seller_in_directory").alias("check_name"), F.lit("relationship").alias("check_kind"), "failures")
+    matched = offers.withColumn("_k", curate.seller_match_key("seller")).join(
+        bounded_broadcast(directory.withColumn("_in_directory", F.lit(True))), "_k", "left"
     )
+    staged = (F.col("price") >= 0)
+    staged_price = F.col("price").try_cast("decimal(18,4)")
     token = strip_text(F.substring_index(F.col("availability"), "/", -1))
-    accepted = staged.agg(
-        F.count_if(token.isNotNull() & ~token.isin(*ACCEPTED_AVAILABILITY)).cast("long").alias("failures")
-    ).select(F.lit("availability_values").alias("check_name"), F.lit("accepted_values").alias("check_kind"), "failures")
-    checks = not_null_rows.unionByName(fresh).unionByName(unique).unionByName(orphans).unionByName(accepted)
+    stats = matched.agg(
+        F.max("observed_at").alias("_newest"),
+        F.count_if(staged & F.col("source_url").isNull()).alias("_url"),
+        F.count_if(staged & F.col("crawl_id").isNull()).alias("_crawl"),
+        F.count_if(staged & F.col("currency").isNull()).alias("_currency"),
+        F.count_if(staged & staged_price.isNull()).alias("_price"),
+        F.count_if(staged & F.col("seller").isNotNull() & F.col("_in_directory").isNull()).alias("_orphans"),
+        F.count_if(staged & token.isNotNull() & ~token.isin(*ACCEPTED_AVAILABILITY)).alias("_tokens"),
+    )
+    age = F.unix_micros(F.lit(as_of).cast("timestamp")) - F.unix_micros("_newest")
+    stale = F.when(F.col("_newest").isNull() | (age > F.lit(error_hours * 3600 * 1_000_000)), 1).otherwise(0)
+    return stats.select(
+        F.inline(
+            _rows(
+                ("stg_product_offers.source_url", "not_null", F.col("_url")),
+                ("stg_product_offers.crawl_id", "not_null", F.col("_crawl")),
+                ("stg_product_offers.currency", "not_null", F.col("_currency")),
+                ("stg_product_offers.price", "not_null", F.col("_price")),
+                ("freshness", "freshness", stale),
+                ("seller_in_directory", "relationship", F.col("_orphans")),
+                ("availability_values", "accepted_values", F.col("_tokens")),
+            )
+        )
+    )
+
+
+def mart_checks(positions: DataFrame, availability: DataFrame, assortment: DataFrame) -> DataFrame:
+    """Not-null and key checks on the three marts (one small aggregate each)."""
+    keys = F.struct(*[F.col(c) for c in marts.PRICE_KEYS])
+    pp = positions.agg(
+        F.count_if(F.col("product_key").isNull()).alias("_key"),
+        F.count_if(F.col("observed_offer_count").isNull()).alias("_count"),
+        (F.count(F.lit(1)) - F.count_distinct(keys)).alias("_dupes"),
+    ).select(F.inline(_rows(
+        ("mart_price_position.product_key", "not_null", F.col("_key")),
+        ("mart_price_position.observed_offer_count", "not_null", F.col("_count")),
+        ("price_position_key", "unique", F.col("_dupes")),
+    )))
+    ar = availability.agg(
+        F.count_if(F.col("product_key").isNull()).alias("_key"),
+        F.count_if(F.col("availability_rate").isNull()).alias("_rate"),
+    ).select(F.inline(_rows(
+        ("mart_availability_risk.product_key", "not_null", F.col("_key")),
+        ("mart_availability_risk.availability_rate", "not_null", F.col("_rate")),
+    )))
+    ba = assortment.agg(F.count_if(F.col("brand_name").isNull()).alias("_brand")).select(
+        F.inline(_rows(("mart_assortment_gap.brand_name", "not_null", F.col("_brand"))))
+    )
+    return pp.unionByName(ar).unionByName(ba)
+
+
+def quality_verdict(checks: DataFrame) -> DataFrame:
+    """Checks with ``passed``, plus the 'quality_passed' verdict row (failures = failed checks)."""
     checks = checks.withColumn("passed", F.col("failures") == 0)
     verdict = checks.agg(
         F.lit("quality_passed").alias("check_name"),
@@ -187,4 +223,3 @@ def quality_checks(
         F.count_if(~F.col("passed")).cast("long").alias("failures"),
     ).withColumn("passed", F.col("failures") == 0)
     return checks.unionByName(verdict)
-

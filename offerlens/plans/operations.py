@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerlens import sinks
-from offerlens.operators import curate, identity, marts, operations
+from offerlens.operators import curate, identity, operations
 from offerlens.plans import marts as marts_sql
 from offerlens.plans import offers as offers_sql
-from offerlens.plans.marts import FRESHNESS_AS_OF, mart_tables, not_null_tests
+from offerlens.plans.marts import FRESHNESS_AS_OF, mart_tables
 from offerlens.session import new_workspace
 from offerlens.sources import events
 from offerlens.sources.tables import Tables
@@ -144,24 +144,26 @@ def crawl_operations_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quality_gate_job(
     spark: SparkSession, tables_dir: str, target: str | None = None, as_of=FRESHNESS_AS_OF
 ) -> DataFrame:
-    """Run the data checks, reduce them to one verdict and publish the marts only when the
-    verdict passes. Returns the check rows."""
+    """Run the data checks and reduce them to one verdict; the marts are built once into a
+    candidate area, checked there, and published only when the verdict passes. Returns the
+    check rows."""
     t = Tables(spark, tables_dir)
-    staged = curate.stage_offers(t.offer_snapshot)
-    tables = mart_tables(staged)
-    checks = operations.quality_checks(
-        staged,
-        tables["price_position"],
-        not_null_tests(tables),
-        marts.source_freshness(t.offer_snapshot, as_of),
-        t.merchant_directory,
-    )
     target = target or new_workspace(spark, "quality_gate")
-    checks = sinks.publish_table(checks, f"{target}/quality_checks")
+    candidates = {
+        name: sinks.publish_table(df, f"{target}/candidates/{name}")
+        for name, df in mart_tables(curate.stage_offers(t.offer_snapshot)).items()
+        if name != "staged"
+    }
+    checks = operations.offer_checks(t.offer_snapshot, t.merchant_directory, as_of).unionByName(
+        operations.mart_checks(
+            candidates["price_position"], candidates["availability_risk"], candidates["brand_assortment"]
+        )
+    )
+    checks = sinks.publish_table(operations.quality_verdict(checks), f"{target}/quality_checks")
     passed = checks.filter(F.col("check_name") == "quality_passed").select("passed").first()
     if passed is not None and passed["passed"]:
-        for name in ("price_position", "availability_risk", "brand_assortment"):
-            sinks.publish_table(tables[name], f"{target}/marts/{name}")
+        for name, df in candidates.items():
+            sinks.publish_table(df, f"{target}/marts/{name}")
     return checks
 
 
