@@ -171,7 +171,7 @@ def suppress_domains(offers: DataFrame, blocklist: DataFrame) -> DataFrame:
     )
     blocked_hosts = (
         hosts.select("host", F.explode(host_suffixes(F.col("host"))).alias("suffix"))
-        .join(bounded_broadcast(blocked_domains), "suffix", "left_semi")
+        .join(bounded_broadcast(blocked_domains, bound_by=blocklist), "suffix", "left_semi")
         .select("host")
         .distinct()
     )
@@ -217,8 +217,8 @@ def enrich_offers(offers: DataFrame, merchants: DataFrame, catalog: DataFrame) -
     return (
         offers.withColumn("_seller_key", seller_match_key("seller"))
         .withColumn("_gtin_key", strip_unicode("gtin"))
-        .join(bounded_broadcast(merchant_lookup(merchants)), "_seller_key", "left")
-        .join(bounded_broadcast(category_lookup(catalog)), "_gtin_key", "left")
+        .join(bounded_broadcast(merchant_lookup(merchants), bound_by=merchants), "_seller_key", "left")
+        .join(bounded_broadcast(category_lookup(catalog), bound_by=catalog), "_gtin_key", "left")
         .drop("_seller_key", "_gtin_key")
     )
 
@@ -340,7 +340,7 @@ def product_dimension(resolved: DataFrame) -> DataFrame:
 def merchant_dimension(merchants: DataFrame, offers: DataFrame) -> DataFrame:
     """Directory merchants with normalized name and domain and their observed activity."""
     enriched = offers.withColumn("_seller_key", seller_match_key("seller")).join(
-        bounded_broadcast(merchant_lookup(merchants).select("_seller_key", "merchant_id")),
+        bounded_broadcast(merchant_lookup(merchants).select("_seller_key", "merchant_id"), bound_by=merchants),
         "_seller_key",
     )
     activity = enriched.groupBy("merchant_id").agg(
@@ -385,7 +385,7 @@ def daily_rates(fx_rates: DataFrame) -> DataFrame:
 def convert_currency(offers: DataFrame, fx_rates: DataFrame) -> DataFrame:
     """Add rate_date, usd_per_unit and price_usd with the latest rate on or before the
     observation day (as-of join on validity ranges; USD is 1 on the observation day)."""
-    rates = bounded_broadcast(daily_rates(fx_rates))
+    rates = bounded_broadcast(daily_rates(fx_rates), bound_by=fx_rates)
     o = offers.withColumns(
         {"_currency": F.upper(strip_unicode("currency")), "_obs_date": utc_date("observed_at")}
     )

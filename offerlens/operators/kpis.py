@@ -156,12 +156,12 @@ def assortment_gaps(facts: DataFrame, merchants: DataFrame, catalog: DataFrame)
     markets = merchants.filter(F.col("market").isNotNull()).select("market").distinct()
     # Both sides of this product are lookups (catalog pairs and directory markets), so its
     # size check is cheap; the weeks come from the offers and are only streamed past it.
-    expected_markets = expected_counts.crossJoin(bounded_broadcast(markets))
+    expected_markets = expected_counts.crossJoin(bounded_broadcast(markets, bound_by=merchants))
     grid = weeks.crossJoin(bounded_broadcast(expected_markets))
     observed = (
         valid.filter(F.col("market").isNotNull())
         .select("market", "observation_week", strip_text("gtin").alias("_gtin"))
-        .join(bounded_broadcast(expected.filter(F.col("_gtin").isNotNull())), "_gtin")
+        .join(bounded_broadcast(expected.filter(F.col("_gtin").isNotNull()), bound_by=catalog), "_gtin")
         .select("product_id", "brand", "category", "market", "observation_week")
         .distinct()
         .groupBy("brand", "category", "market", "observation_week")

@@ -158,7 +158,7 @@ def offer_checks(offers: DataFrame, merchants: DataFrame, as_of, error_hours: in
     availability tokens outside the accepted values (the last three over staged rows)."""
     directory = merchants.select(curate.seller_match_key("seller_name").alias("_k")).distinct()
     matched = offers.withColumn("_k", curate.seller_match_key("seller")).join(
-        bounded_broadcast(directory.withColumn("_in_directory", F.lit(True))), "_k", "left"
+        bounded_broadcast(directory.withColumn("_in_directory", F.lit(True)), bound_by=merchants), "_k", "left"
     )
     staged = (F.col("price") >= 0)
     staged_price = F.col("price").try_cast("decimal(18,4)")
