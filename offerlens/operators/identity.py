@@ -3,7 +3,7 @@
 Identifiers are ``gtin:<gtin>`` and ``sku:<brand>|<sku>``. Components are found with
 min-label propagation over the distinct identifier edges: each round every identifier
 takes the smallest label among itself and its neighbours (a join plus a grouped min,
-combined map-side), until no label changes. Each round's labels are checkpointed to the
+combined map-side) and then its label's label, until no label changes. Each round's labels are checkpointed to the
 session's shared checkpoint folder, which cuts the growing lineage and lets a lost executor
 resume from the last round.
 """
@@ -31,8 +31,11 @@ def connected_labels(vertices: DataFrame, edges: DataFrame, max_rounds: int = 20
     """(v, label): the smallest vertex of each vertex's component.
 
     ``vertices`` has column ``v``; ``edges`` has ``src`` and ``dst`` (both directions).
-    Each round is one join and one grouped min; the same aggregate flags the vertices whose
-    label dropped, so convergence is read from the checkpointed round itself.
+    Each round every vertex takes the smallest label among itself and its neighbours (one
+    join and one grouped min), then jumps to its label's label (one more join). A label is
+    always a vertex of the same component, so the jump is safe, and it shortens long chains
+    to about logarithmically many rounds. The round's aggregate flags vertices whose label
+    dropped, so convergence is read from the checkpointed round itself.
     """
     spark = vertices.sparkSession
     ensure_context_checkpoint_dir(spark)
@@ -42,13 +45,22 @@ def connected_labels(vertices: DataFrame, edges: DataFrame, max_rounds: int = 20
             F.col("dst").alias("v"), F.col("label"), F.lit(False).alias("own")
         )
         current = labels.select("v", "label", F.lit(True).alias("own"))
-        updated = (
+        propagated = (
             current.unionByName(offered)
             .groupBy("v")
             .agg(
                 F.min("label").alias("label"),
                 F.min(F.when(F.col("own"), F.col("label"))).alias("_previous"),
             )
+        )
+        targets = propagated.select(F.col("v").alias("_target"), F.col("label").alias("_target_label"))
+        updated = (
+            propagated.join(targets, propagated["label"] == targets["_target"], "left")
+            .select(
+                "v",
+                F.least("label", F.coalesce("_target_label", "label")).alias("label"),
+                "_previous",
+            )
             .withColumn("_dropped", F.col("label") < F.col("_previous"))
             .checkpoint(eager=True)
         )

@@ -211,3 +211,14 @@ def test_seller_price_competitiveness_matches_brute_force(spark):
         assert g.median_price_index == values[math.ceil(n / 2) - 1]
         assert g.cheaper_share == pytest.approx(sum(v < 1 for v in values) / n)
         assert g.pricier_share == pytest.approx(sum(v > 1 for v in values) / n)
+
+
+def test_long_identifier_chain_is_one_cluster(spark):
+    # A made-up chain gtin:0 - sku:b|0 - gtin:1 - sku:b|1 - ... of 41 identifiers.
+    rows = []
+    for i in range(20):
+        rows.append(row(gtin=f"{i:03d}", brand="b", sku=f"{i:03d}"))
+        rows.append(row(gtin=f"{i + 1:03d}", brand="b", sku=f"{i:03d}"))
+    clusters = identity.product_identity_clusters(spark.createDataFrame(rows, OFFER)).collect()
+    assert len(clusters) == 41
+    assert {(r.cluster_id, r.cluster_size) for r in clusters} == {("gtin:000", 41)}
