@@ -316,3 +316,37 @@ def seller_price_competitiveness(
             (F.count_if(F.col("price_index") > 1) / F.count(F.lit(1))).alias("pricier_share"),
         )
     )
+
+
+def merchant_assortment_gaps(facts: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Per merchant, brand, category and Monday-start UTC week, within the brand-categories
+    the merchant carried that week: benchmark products expected, observed and missing.
+
+    A merchant carries a (brand, category) in a week when one of its valid offers matches a
+    benchmark product of it by GTIN. Rows exist only for carried pairs, so the output grows
+    with what merchants actually offer, not with merchants x catalog.
+    """
+    expected = catalog.filter(F.col("is_benchmark") & F.col("category").isNotNull()).select(
+        "product_id",
+        F.lower(strip_unicode("brand")).alias("brand"),
+        "category",
+        strip_text("gtin").alias("_gtin"),
+    )
+    expected_counts = expected.groupBy("brand", "category").agg(F.count(F.lit(1)).alias("expected_count"))
+    matched = (
+        facts.filter(F.col("is_valid") & F.col("merchant_id").isNotNull())
+        .select(
+            "merchant_id",
+            utc_week_start_date("observed_at").alias("observation_week"),
+            strip_text("gtin").alias("_gtin"),
+        )
+        .join(bounded_broadcast(expected.filter(F.col("_gtin").isNotNull()), bound_by=catalog), "_gtin")
+    )
+    observed = matched.groupBy("merchant_id", "brand", "category", "observation_week").agg(
+        F.count_distinct("product_id").alias("observed_count")
+    )
+    return (
+        observed.join(bounded_broadcast(expected_counts, bound_by=catalog), ["brand", "category"])
+        .withColumn("gap_count", F.col("expected_count") - F.col("observed_count"))
+        .select("merchant_id", "brand", "category", "observation_week", "expected_count", "observed_count", "gap_count")
+    )

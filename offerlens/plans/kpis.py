@@ -267,6 +267,21 @@ FROM co JOIN ev ON co.organization_id = ev.organization_id
               AND CAST(timezone('UTC', co.observation_date) AS DATE)
 """
 
+MERCHANT_ASSORTMENT_GAPS_SQL = f"""
+WITH f AS (SELECT * FROM ({FACTS_SQL}) WHERE is_valid AND merchant_id IS NOT NULL),
+e AS (SELECT product_id, lower(regexp_replace(brand, '^{_WS}+|{_WS}+$', '', 'g')) AS brand, category,
+             {_strip('gtin')} AS g
+      FROM product_catalog WHERE is_benchmark AND category IS NOT NULL),
+ec AS (SELECT brand, category, count(*) AS expected_count FROM e GROUP BY 1, 2),
+ob AS (SELECT f.merchant_id, e.brand, e.category,
+              CAST(date_trunc('week', timezone('UTC', f.observed_at)) AS DATE) AS observation_week,
+              count(DISTINCT e.product_id) AS observed_count
+       FROM f JOIN e ON {_strip('f.gtin')} = e.g GROUP BY 1, 2, 3, 4)
+SELECT ob.merchant_id, ob.brand, ob.category, ob.observation_week, ec.expected_count, ob.observed_count,
+       ec.expected_count - ob.observed_count AS gap_count
+FROM ob JOIN ec USING (brand, category)
+"""
+
 # ---------------------------------------------------------------- jobs
 
 def _facts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -369,3 +384,8 @@ def seller_price_competitiveness_job(spark: SparkSession, tables_dir: str) -> Da
     t = Tables(spark, tables_dir)
     indexed = marts.offer_price_index(curate.stage_offers(t.offer_snapshot))
     return kpis.seller_price_competitiveness(indexed, t.merchant_directory, t.product_catalog)
+
+
+def merchant_assortment_gaps_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Benchmark depth gaps per merchant, brand, category and week, within carried pairs."""
+    return kpis.merchant_assortment_gaps(_facts(spark, tables_dir), Tables(spark, tables_dir).product_catalog)
