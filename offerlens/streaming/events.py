@@ -117,21 +117,33 @@ def risk_event_stream(
     fmt: str = "parquet",
     file_pattern: str | None = None,
     max_files_per_trigger: int | None = 1,
+    state_partitions: int | None = None,
 ) -> None:
     """Run the windowed alert counts over all available event files, then stop.
 
     Update mode emits each window whenever its count changes, open windows included; every
     micro-batch's updates are logged in their own batch partition, and the current count of
-    a window is its latest update (``risk_windows``)."""
+    a window is its latest update (``risk_windows``).
+
+    ``state_partitions`` sizes the state store (the shuffle partitions of the stateful
+    steps). It takes effect when the query first starts and is then kept by the checkpoint;
+    by default the session's ``spark.sql.shuffle.partitions`` is used.
+    """
     events = file_stream(spark, source, EVENT_SCHEMA, fmt, file_pattern, max_files_per_trigger)
-    query = (
+    writer = (
         elevated_windows(events, threshold, lateness)
         .writeStream.outputMode("update")
         .foreachBatch(lambda df, bid: write_batch_partition(df, f"{target}/window_updates", bid))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
-        .start()
     )
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    if state_partitions:
+        spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        query = writer.start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
     run_available(query)
 
 

@@ -18,13 +18,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerlens.functions.columns import product_key, utc_date
-from offerlens.functions.joins import bounded_broadcast
 from offerlens.operators.curate import STAGED_COLUMNS, stage_offers
 from offerlens.operators.marts import price_position
 from offerlens.streaming.common import file_stream, run_available, table_or_empty, write_batch_partition
 from offerlens.streaming.silver import OFFER_SCHEMA
 
-KEY_BUCKETS = 16
+KEY_BUCKETS = 8
 MART_COLUMNS = [
     "product_key", "currency", "observation_date", "observed_offer_count", "observed_seller_count",
     "minimum_price", "maximum_price", "median_price", "average_price_index",
@@ -46,19 +45,23 @@ def merge_increment(increment: DataFrame, batch_id: int, store: str, mart: str,
     spark = increment.sparkSession
     staged = _partitioned(stage_offers(increment), buckets)
     write_batch_partition(staged.repartition("day", "bucket"), store, batch_id, partition_by=["day", "bucket"])
-    touched = (
+    # The touched (day, bucket) pairs are few (days in the increment x buckets); they are
+    # collected once and broadcast with that known size.
+    touched_rows = (
         spark.read.parquet(store)
         .filter(F.col("batch_id") == batch_id)
         .select("day", "bucket")
         .distinct()
+        .collect()
     )
-    days = [r["day"] for r in touched.select("day").distinct().collect()]
-    if not days:
+    if not touched_rows:
         return
+    days = sorted({r["day"] for r in touched_rows})
+    touched = spark.createDataFrame(touched_rows, "day date, bucket int")
     rows = (
         spark.read.parquet(store)
         .filter(F.col("day").isin(days))
-        .join(bounded_broadcast(touched), ["day", "bucket"], "left_semi")
+        .join(F.broadcast(touched), ["day", "bucket"], "left_semi")
         .select(*STAGED_COLUMNS, "day", "bucket")
     )
     recomputed = price_position(rows.drop("day", "bucket")).withColumns(
