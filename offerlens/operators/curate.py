@@ -123,13 +123,14 @@ def deduplicate_pages(pages: DataFrame) -> DataFrame:
     """Earliest page per crawl and content identity, with the number of dropped copies.
 
     A single aggregate (min over an ordering struct) replaces a ranking window, so a hot
-    crawl/digest group is combined map-side instead of landing in one task.
+    crawl/digest group is combined map-side instead of landing in one task. Rows that tie
+    on observed_at and source_url give the same output whichever wins, so the final html
+    tie-break never changes the result and html stays out of the shuffle.
     """
     order = F.struct(
         F.col("observed_at").alias("observed_at"),
         F.col("source_url").isNull().alias("url_missing"),
         F.col("source_url").alias("source_url"),
-        F.col("html").alias("html"),
     )
     return (
         pages.withColumn("content_id", content_identity(pages))
