@@ -98,3 +98,12 @@ def test_scans_are_pruned_and_filtered(spark):
     plan = _plan(marts.price_position(curate.stage_offers(t.offer_snapshot)))
     assert "PushedFilters: [IsNotNull(price), GreaterThanOrEqual(price,0.0)]" in plan
     assert "availability" not in plan.split("ReadSchema:")[1].split("\\n")[0]
+
+
+def test_spreading_only_touches_small_inputs(spark):
+    from offerlens.functions.partitioning import spread_for_cpu
+
+    small = spark.range(100).coalesce(1)
+    assert spread_for_cpu(small).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    many = spark.range(1000).repartition(spark.sparkContext.defaultParallelism * 2)
+    assert spread_for_cpu(many) is many
