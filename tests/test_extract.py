@@ -164,6 +164,7 @@ def test_script_tag_variants(spark):
         page(script(body, 'TYPE="APPLICATION/LD+JSON"', tag="SCRIPT")),
         page(script(body, "id='pd' type='application/ld+json'")),
         page(script(body, "type=application/ld+json")),
+        page(script(body, 'data-note="a>b" type="application/ld+json"')),
     ]
     missing = [
         page(script(body, 'type="application/ld+json; charset=utf-8"')),
@@ -174,7 +175,7 @@ def test_script_tag_variants(spark):
         page("<style>" + script(body) + "</style>"),
         page('<script>var s = \'<script type="application/ld+json">' + body + "';</script>"),
     ]
-    assert len(offers_of(spark, *found)) == 3
+    assert len(offers_of(spark, *found)) == 4
     assert offers_of(spark, *missing) == []
 
 
