@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from offerlens import sinks
 from offerlens.functions.markup import product_node_count
 from offerlens.operators import extract
+from offerlens.plans.operations import PARSE_CAPTURE_INDEX_SQL
 from offerlens.session import new_workspace
 from offerlens.sources import archives
 from offerlens.sources.tables import Tables
@@ -16,6 +17,20 @@ DEFAULT_URL_PATTERN = "bazaarlymarketplace.shop.example/p/*"
 DEFAULT_COLLECTION = "CRAWL-2026-06"
 
 FETCH_COLUMNS = ["url", "filename", "offset", "length", "status", "record", "error"]
+
+# Expected result of select_captures with the default pattern, as DuckDB SQL over the
+# parsed index (the parsing statement lives with the other operations statements).
+SELECT_CAPTURES_SQL = f"""
+WITH c AS ({PARSE_CAPTURE_INDEX_SQL}),
+k AS (SELECT *, regexp_replace(url, '^[A-Za-z][A-Za-z0-9+.\\-]*://', '') AS bare
+      FROM c WHERE error IS NULL AND collection = '{DEFAULT_COLLECTION}' AND status = '200'),
+h AS (SELECT *, regexp_replace(lower(regexp_extract(bare, '^([^/?#]*)', 1)), '^www\\.', '') AS host,
+             substr(bare, length(regexp_extract(bare, '^([^/?#]*)', 1)) + 1) AS rest
+      FROM k)
+SELECT url, "timestamp", filename, "offset", length, digest, status FROM h
+WHERE host = 'bazaarlymarketplace.shop.example' AND starts_with(rest, '/p/')
+ORDER BY host || rest, "timestamp", "offset" LIMIT 10
+"""
 PAGE_COLUMNS = ["url", "filename", "offset", "status", "html", "html_bytes"]
 
 
