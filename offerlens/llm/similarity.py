@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -29,7 +29,9 @@ from offerlens.sources.tables import read_table
 
 SKETCH_BITS = 22
 SKETCH_PARTS = 64
-OTHER_ORDERS = (0x51ED270B, 0x2545F491)
+# Seeds of the further token orders, in which longer prefixes must share several tokens.
+OTHER_ORDERS = (0x51ED270B,)
+EXTRA_PERCENT = 6
 # Document keys up to this many (8 to 16 bytes each) are broadcast to pick texts; more are joined.
 BROADCAST_KEYS = 4_000_000
 
@@ -120,18 +122,64 @@ def _may_link(percent: int) -> F.Column:
     return sizes & (F.col("at") <= F.col("n") - need) & (F.col("other_at") <= F.col("other_n") - need)
 
 
-def _linked(texts: DataFrame, classes: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs (a, b) of classes whose sets reach the threshold, compared on whole texts."""
+def _order_prefixes(sets: list[np.ndarray], percent: int) -> dict[str, pa.Array]:
+    """The first tokens of each set under every further order."""
+    return {
+        f"order{k}": _longs([s[np.argsort(mix(s ^ np.uint64(seed)))[: _order_length(len(s), percent)]] for s in sets])
+        for k, seed in enumerate(OTHER_ORDERS)
+    }
+
+
+def _order_length(n: int, percent: int) -> int:
+    return min(_prefix_length(n, percent) + n * EXTRA_PERCENT // 100, n)
+
+
+def _shares_orders(percent: int) -> F.Column:
+    """Whether a and b share enough prefix tokens under every further order.
+
+    A set of n tokens has at most n - overlap tokens outside the other one, so of the longer
+    prefix, the one that reaches less far in the order, all but so many must be shared.
+    """
+    need, enough = _overlap("a_n", "b_n", percent), F.lit(True)
+    for k in range(len(OTHER_ORDERS)):
+        least = F.least(*(F.size(f"{s}_order{k}") - F.col(f"{s}_n") + need for s in "ab"))
+        enough &= F.size(F.array_intersect(f"a_order{k}", f"b_order{k}")) >= F.greatest(least, F.lit(1))
+    return enough
+
+
+def _with_sets(texts: DataFrame, classes: DataFrame, pairs: DataFrame, size: int, columns: str, describe) -> DataFrame:
+    """The pairs with ``describe``'s columns of both sets, as a_... and b_..., from the texts."""
 
-    def with_orders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches):
             sets = shingle_sets(batch.column("text"), size)
-            marks = [_fingerprint(s) for s in sets]
-            columns = {"high": pa.array([m[0] for m in marks], pa.int64()), "low": pa.array([m[1] for m in marks], pa.int64())}
-            for k, seed in enumerate(OTHER_ORDERS):
-                prefixes = [s[np.argsort(mix(s ^ np.uint64(seed)))[: _prefix_length(len(s), percent)]] for s in sets]
-                columns[f"order{k}"] = _longs(prefixes)
-            yield pa.RecordBatch.from_pydict(columns | {"tokens": _longs(sets)})
+            high, low = zip(*map(_fingerprint, sets))
+            yield pa.RecordBatch.from_pydict({"high": pa.array(high, pa.int64()), "low": pa.array(low, pa.int64())} | describe(sets))
+
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct().join(classes, "class")
+    wanted = wanted.select("class", "high", "low", "n", "smallest").checkpoint()
+    keys = wanted.select(F.col("smallest").alias("key")).distinct()
+    if wanted.count() <= BROADCAST_KEYS:
+        keys, wanted = F.broadcast(keys), F.broadcast(wanted)
+    sets = (
+        texts.join(keys, texts["id"].eqNullSafe(keys["key"]), "left_semi")
+        .select("text")
+        .mapInArrow(run, f"high long, low long, {columns}")
+        .join(wanted.drop("smallest"), ["high", "low"])
+        .drop("high", "low")
+        .dropDuplicates(["class"])
+    )
+    for side in "ab":
+        own = sets.select(*(F.col(c).alias(side if c == "class" else f"{side}_{c}") for c in sets.columns))
+        pairs = pairs.join(own, side)
+    return pairs
+
+
+def _linked(texts: DataFrame, classes: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
+    """The pairs (a, b) of classes whose sets reach the threshold.
+
+    Pairs first have to pass the filters of all further orders; only then whole sets meet.
+    """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -142,34 +190,11 @@ def _linked(texts: DataFrame, classes: DataFrame, pairs: DataFrame, size: int, p
                 keep.append(100 * both >= percent * (len(x) + len(y) - both))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    pairs = pairs.checkpoint()
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct().join(classes, "class")
-    wanted = wanted.select("class", "high", "low", "smallest").checkpoint()
-    keys = wanted.select(F.col("smallest").alias("key")).distinct()
-    if wanted.count() <= BROADCAST_KEYS:
-        keys = F.broadcast(keys)
-    orders = [f"order{k}" for k in range(len(OTHER_ORDERS))]
-    sets = (
-        texts.join(keys, texts["id"].eqNullSafe(keys["key"]), "left_semi")
-        .select("text")
-        .mapInArrow(with_orders, "high long, low long, " + "".join(f"{o} array<long>, " for o in orders) + "tokens array<long>")
-        .join(wanted.select("class", "high", "low"), ["high", "low"])
-        .dropDuplicates(["class"])
-        .select("class", *orders, "tokens")
-        .checkpoint()
-    )
-    side = lambda name: sets.select(*(F.col(c).alias(name if c == "class" else f"{name}_{c}") for c in sets.columns))
-    shares_all = F.lit(True)
-    for o in orders:
-        shares_all &= F.arrays_overlap(f"a_{o}", f"b_{o}")
-    return (
-        pairs.join(side("a"), "a")
-        .join(side("b"), "b")
-        .where(shares_all)
-        .select("a", "b", "a_tokens", "b_tokens")
-        .mapInArrow(compare, "a long, b long")
-        .checkpoint()
-    )
+    orders = ", ".join(f"order{k} array<long>" for k in range(len(OTHER_ORDERS)))
+    pairs = _with_sets(texts, classes, pairs.checkpoint(), size, orders, lambda sets: _order_prefixes(sets, percent))
+    pairs = pairs.where(_shares_orders(percent)).select("a", "b").checkpoint()
+    pairs = _with_sets(texts, classes, pairs, size, "tokens array<long>", lambda sets: {"tokens": _longs(sets)})
+    return pairs.select("a", "b", "a_tokens", "b_tokens").mapInArrow(compare, "a long, b long").checkpoint()
 
 
 def _groups(edges: DataFrame) -> DataFrame:
@@ -252,8 +277,8 @@ def near_duplicates(documents: DataFrame, size: int = 4, percent: int = 85) -> D
         .checkpoint()
     )
     postings = classes.select("class", "n", F.posexplode("prefix").alias("at", "token"))
-    repeated = postings.groupBy("token").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1").select("token")
-    shared = postings.join(repeated, "token").checkpoint()
+    sets = F.count(F.lit(1)).over(Window.partitionBy("token"))
+    shared = postings.withColumn("sets", sets).where("sets > 1").drop("sets").checkpoint()
 
     pair = [F.least("class", "other").alias("a"), F.greatest("class", "other").alias("b")]
     hubs = shared.groupBy("token").agg(F.min(F.struct("at", "n", "class")).alias("hub"))
