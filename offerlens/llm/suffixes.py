@@ -18,12 +18,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from offerlens.llm.words import mix, sliced, text_bytes
+from offerlens.llm.words import gram_hashes, sliced, text_bytes
 from offerlens.session import ensure_context_checkpoint_dir
 from offerlens.sources.tables import read_table
 
-GRAM = 16
+GRAM = 40
 BITMAP_BITS = 28
+# Anchors are low hashes, so only their lower bits are evenly spread.
+BITMAP_MASK = np.uint64((1 << BITMAP_BITS) - 1)
 BITMAP_PARTS = 64
 # Symbols by which one refinement round extends the common prefix.
 STEP = 4
@@ -42,29 +44,21 @@ def _slide(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
     return values
 
 
-def _lowest_grams(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all grams, and the lowest one in the window that starts at each place."""
-    grams = np.zeros(len(data) - GRAM + 1, np.uint64)
-    for k in range(GRAM):
-        grams = grams * np.uint64(0x100000001B3) + data[k : k + len(grams)]
-    grams = mix(grams)
-    return grams, _slide(grams, length - GRAM + 1, np.minimum)
+def anchors(grams: np.ndarray, length: int) -> np.ndarray:
+    """Of a text's gram hashes, each that is the lowest of some window, for every place it is at."""
+    reach = length - GRAM + 1
+    if len(grams) < reach:
+        return grams[:0]
+    edge = np.zeros(reach - 1, np.uint64)
+    return grams[grams == _slide(np.concatenate([edge, _slide(grams, reach, np.minimum), edge]), reach, np.maximum)]
 
 
-def anchors(data: np.ndarray, length: int) -> np.ndarray:
-    """Hash of every gram that is the lowest of some window, once for each place it stands at."""
-    if len(data) < length:
-        return np.zeros(0, np.uint64)
-    grams, lowest = _lowest_grams(data, length)
-    edge = np.zeros(length - GRAM, np.uint64)
-    return grams[grams == _slide(np.concatenate([edge, lowest, edge]), length - GRAM + 1, np.maximum)]
-
-
-def anchored_runs(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(first window, number of windows, anchor) of each run of windows with the same anchor."""
-    if len(data) < length:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64)
-    _, lowest = _lowest_grams(data, length)
+def anchored_runs(grams: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(first window, number of windows, anchor) of each run of a text's windows with one anchor."""
+    reach = length - GRAM + 1
+    if len(grams) < reach:
+        return np.zeros(0, np.int64), np.zeros(0, np.int64), grams[:0]
+    lowest = _slide(grams, reach, np.minimum)
     starts = np.flatnonzero(np.concatenate([[True], lowest[1:] != lowest[:-1]]))
     return starts, np.diff(np.append(starts, len(lowest))), lowest[starts]
 
@@ -156,8 +150,9 @@ def repeated_anchors(texts: DataFrame, length: int) -> np.ndarray:
     def list_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches):
             data, offsets = text_bytes(batch.column("text"))
-            found = [anchors(data[a:b], length) for a, b in zip(offsets[:-1], offsets[1:])]
-            hashes = np.sort(np.concatenate(found) >> np.uint64(64 - BITMAP_BITS)).astype(np.uint32)
+            grams = gram_hashes(data, GRAM)
+            found = [anchors(grams[a : max(b - GRAM + 1, a)], length) for a, b in zip(offsets[:-1], offsets[1:])]
+            hashes = np.sort(np.concatenate(found) & BITMAP_MASK).astype(np.uint32)
             cuts = np.searchsorted(hashes, np.arange(BITMAP_PARTS + 1, dtype=np.int64) << part_bits)
             parts = [hashes[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:])]
             yield pa.RecordBatch.from_arrays([pa.array(np.arange(BITMAP_PARTS, dtype=np.int32)), pa.array(parts, pa.binary())], ["part", "hashes"])
@@ -252,10 +247,11 @@ def remove_repeats(documents: DataFrame, length: int = 100) -> DataFrame:
         bits = bitmap.value
         for batch in sliced(batches):
             data, offsets = text_bytes(batch.column("text"))
+            grams = gram_hashes(data, GRAM)
             owners, columns, pieces = [], [], []
             for i, (a, b) in enumerate(zip(offsets[:-1], offsets[1:])):
-                starts, windows, anchor = anchored_runs(data[a:b], length)
-                bit = anchor >> np.uint64(64 - BITMAP_BITS)
+                starts, windows, anchor = anchored_runs(grams[a : max(b - GRAM + 1, a)], length)
+                bit = anchor & BITMAP_MASK
                 kept = np.flatnonzero(bits[bit >> np.uint64(3)] >> (np.uint8(7) - (bit & np.uint64(7)).astype(np.uint8)) & 1)
                 raw = data[a:b].tobytes()
                 pieces += [raw[s : s + n - 1 + length] for s, n in zip(starts[kept].tolist(), windows[kept].tolist())]

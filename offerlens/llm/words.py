@@ -154,6 +154,14 @@ def _hash_runs(block: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return hashes
 
 
+def gram_hashes(data: np.ndarray, size: int) -> np.ndarray:
+    """Hash of the ``size`` bytes that start at each place (for sizes up to LONG_WORD)."""
+    up, down = _powers(1 << max(len(data), 1).bit_length())
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_BYTE_VALUES[data] * up[: len(data)], out=sums[1:])
+    return mix((sums[size:] - sums[:-size]) * down[: max(len(sums) - size, 0)])
+
+
 def window_hashes(words: Words, size: int, step: int = 1) -> tuple[np.ndarray, np.ndarray]:
     """(first word, hash) of each window of ``size`` words, ``step`` apart, inside one text."""
     reach = (size - 1) * step
