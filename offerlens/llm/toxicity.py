@@ -106,6 +106,8 @@ def train(documents: DataFrame, labels: DataFrame) -> tuple[float, np.ndarray, n
     # The sample is bounded, and its order is fixed, so a repeated task learns the same weights.
     sample = texts.mapInArrow(extract, schema).repartition(1).sortWithinPartitions(F.xxhash64("doc_id", "features"))
     row = sample.mapInArrow(learn, "bias double, features array<long>, weights array<double>").first()
+    if row is None:  # no labels to learn from
+        return 0.0, np.zeros(0, np.int64), np.zeros(0)
     return row.bias, np.array(row.features, np.int64), np.array(row.weights)
 
 
