@@ -95,6 +95,7 @@ def export_rows(content: bytes | None, limit: int = 0) -> list | None:
             if not members:
                 return []
             with archive.open(members[0]) as member:
+                csv.field_size_limit(1 << 31)  # the reader's own default fails on long fields
                 text = io.TextIOWrapper(member, encoding="utf-8", errors="replace", newline="")
                 rows = []
                 for row in csv.reader(text, delimiter="\t"):

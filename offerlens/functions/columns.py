@@ -119,8 +119,12 @@ def product_key(gtin: str = "gtin", sku: str = "sku", name: str = "name") -> Col
 
 
 def url_host(url: str | Column) -> Column:
-    """Lower-case host of a URL without a trailing '.' or a leading 'www.'; NULL if none."""
-    host = F.lower(F.try_parse_url(col(url), F.lit("HOST")))
+    """Lower-case host of a URL without a trailing '.' or a leading 'www.'; NULL if none.
+
+    Taken by pattern: strict URL parsers give no host when a space, a pipe or a stray percent
+    sign stands anywhere in the URL.
+    """
+    host = F.regexp_extract(F.lower(F.trim(col(url))), r"^[a-z][a-z0-9+.\-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1)
     return normalize_domain(F.when(host != "", host))
 
 

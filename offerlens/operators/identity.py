@@ -84,6 +84,9 @@ def product_identity_clusters(offers: DataFrame) -> DataFrame:
         F.col("gtin_id").alias("src"), F.col("sku_id").alias("dst")
     )
     edges = pairs.unionByName(pairs.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
+    # Stored once: every round joins them.
+    ensure_context_checkpoint_dir(offers.sparkSession)
+    edges = edges.checkpoint()
     labels = connected_labels(counts.select("v"), edges)
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
     return (

@@ -118,7 +118,8 @@ def standardize_offers(candidates: DataFrame) -> DataFrame:
     )
 
 
-_URI_PATTERN = r"^[A-Za-z][A-Za-z0-9+.\-]*:\S*$"
+# '\z' so that a trailing line break does not pass.
+_URI_PATTERN = r"^[A-Za-z][A-Za-z0-9+.\-]*:\S*\z"
 _CURRENCY_PATTERN = r"^[A-Z]{3}$"
 
 

@@ -211,10 +211,9 @@ def split_quality_job(spark: SparkSession, tables_dir: str, target: str | None =
     """Write the valid and the rejected set; return the rejected set with reasons."""
     offers = Tables(spark, tables_dir).offer_snapshot
     target = target or new_workspace(spark, "split_quality")
-    # One pass over the input: rows are routed by validity into two partitions of one write;
-    # the valid set is the is_valid=true folder, the rejected set the is_valid=false folder.
-    routed = sinks.publish_table(quality.validate_offers(offers), f"{target}/offers_by_validity", ["is_valid"])
-    return routed.filter(~F.col("is_valid")).drop("is_valid")
+    judged = quality.validate_offers(offers)
+    sinks.publish_table(judged.filter("is_valid").select(*offers.columns), f"{target}/valid")
+    return sinks.publish_table(judged.filter("not is_valid").drop("is_valid"), f"{target}/rejected")
 
 
 def reject_reason_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
