@@ -17,6 +17,8 @@ SKETCH_BITS = 12
 # Three standard errors of a sketch of that size, and one site for rounding.
 ERROR_SHARE, ERROR_SITES = 0.05, 1.0
 KEY = ["line1", "line2"]
+# Line keys up to this many (16 bytes each) are broadcast; more are joined by a shuffle.
+BROADCAST_LINES = 1_000_000
 
 
 def _hashes(value: Column) -> tuple[Column, Column]:
@@ -49,6 +51,10 @@ def boilerplate_lines(documents: DataFrame, min_sites: int = 10, site: str = "so
     first, second = _hashes(F.trim("line"))
     found = documents.select(F.col(site).alias("site"), F.explode(_lines(F.col("text"))).alias("line"))
     found = found.select("site", first.alias("line1"), second.alias("line2"))
+    if near.count() <= BROADCAST_LINES:
+        near = F.broadcast(near)
+    else:
+        found = found.distinct()  # a very frequent line then meets the join once a site
     exact = found.join(near, KEY).groupBy(*KEY).agg(F.countDistinct("site").alias("n")).where(F.col("n") >= min_sites)
     return judged.where(F.col("estimate") > min_sites + margin).select(*KEY).unionByName(exact.select(*KEY))
 
@@ -65,6 +71,8 @@ def remove_boilerplate(documents: DataFrame, min_sites: int = 10, site: str = "s
     """
     ensure_context_checkpoint_dir(documents.sparkSession)
     shared = boilerplate_lines(documents, min_sites, site).checkpoint()
+    if shared.count() <= BROADCAST_LINES:
+        shared = F.broadcast(shared)
     # Equal texts lose equal lines, so the lines to remove are kept by text, not by row.
     text1, text2 = _hashes(F.col("text"))
     line1, line2 = _hashes(F.trim("line"))
