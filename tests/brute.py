@@ -1,170 +1,146 @@
-"""Independent single-process versions of page extraction and archive reading, used as
-brute-force expectations: an HTML tokenizer finds script blocks, json parses them, and
-plain Python applies the offer rules."""
+"""Plain single-process versions of page extraction and archive reading, as expected values.
+
+They state the rules directly, without regard to speed: pages are turned into a list of markup
+events, JSON values into lists of nodes, and offer checks are a table of conditions.
+"""
 
 from __future__ import annotations
 
 import json
-import math
 import re
 import zlib
+from collections import Counter
 from decimal import ROUND_HALF_UP, Decimal
 from html.parser import HTMLParser
+from itertools import islice, takewhile
+
+SOURCE_URL, CRAWL, NAME, BRAND, PRICE, CURRENCY = 0, 1, 3, 4, 7, 8
+BROKEN = {
+    "missing_source_url": lambda offer: not offer[SOURCE_URL],
+    "missing_crawl_id": lambda offer: not offer[CRAWL],
+    "missing_name": lambda offer: not offer[NAME],
+    "missing_price": lambda offer: offer[PRICE] is None,
+    "negative_price": lambda offer: (offer[PRICE] or 0) < 0,
+    "invalid_currency": lambda offer: len(offer[CURRENCY] or "") != 3 or not offer[CURRENCY].isupper(),
+}
+NUMBER = re.compile(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?")
 
 
-class _Scripts(HTMLParser):
-    def __init__(self) -> None:
+class _Events(HTMLParser):
+    """Everything the tokenizer reports, in page order, as (kind, tag or text, attributes)."""
+
+    def __init__(self, html: str) -> None:
         super().__init__(convert_charrefs=False)
-        self.inside = False
-        self.buffer: list[str] = []
-        self.blocks: list[str] = []
+        self.log: list[tuple] = []
+        self.feed(html)
 
     def handle_starttag(self, tag, attrs):
-        a = dict(attrs)
-        if tag == "script" and (a.get("type") or "").lower() == "application/ld+json":
-            self.inside, self.buffer = True, []
-
-    def handle_data(self, data):
-        if self.inside:
-            self.buffer.append(data)
+        self.log.append(("open", tag, dict(attrs)))
 
     def handle_endtag(self, tag):
-        if tag == "script" and self.inside:
-            self.blocks.append("".join(self.buffer))
-            self.inside = False
-
+        self.log.append(("close", tag, {}))
 
-def blocks_of(html: str) -> list[str]:
-    p = _Scripts()
-    p.feed(html)
-    return p.blocks
+    def handle_data(self, data):
+        self.log.append(("text", data, {}))
 
 
-def _reject(name):
-    raise ValueError(name)
+def blocks_of(html: str) -> list[str]:
+    """Contents of the closed JSON-LD scripts."""
+    log = _Events(html).log
+    blocks = []
+    for at, (kind, tag, attributes) in enumerate(log):
+        if (kind, tag) == ("open", "script") and (attributes.get("type") or "").lower() == "application/ld+json":
+            texts = [text for _, text, _ in takewhile(lambda event: event[0] == "text", islice(log, at + 1, None))]
+            if log[at + 1 + len(texts) :][:1] == [("close", "script", {})]:
+                blocks.append("".join(texts))
+    return blocks
+
+
+def _strict(block: str):
+    """The block's JSON value, or None if it isn't JSON; NaN and infinities aren't."""
+    unknown = []
+    try:
+        value = json.loads(block, parse_constant=unknown.append)
+    except ValueError:
+        return None
+    return None if unknown else value
 
 
-def _nodes(v):
-    if isinstance(v, list):
-        for x in v:
-            yield from _nodes(x)
-    elif isinstance(v, dict):
-        if v.get("@graph") is not None:
-            yield from _nodes(v["@graph"])
-        yield v
+def _flat(value) -> list[dict]:
+    if isinstance(value, dict):
+        return _flat(value.get("@graph")) + [value]
+    return sum(map(_flat, value), []) if isinstance(value, list) else []
 
 
-def _is_product(n):
-    t = n.get("@type")
-    return any(isinstance(x, str) and x.lower() == "product" for x in (t if isinstance(t, list) else [t]))
+def product_nodes(html: str) -> list[dict]:
+    nodes = _flat([_strict(block) for block in blocks_of(html)])
+    kinds = [node.get("@type") for node in nodes]
+    named = [{k.lower() for k in (kind if isinstance(kind, list) else [kind]) if isinstance(k, str)} for kind in kinds]
+    return [node for node, names in zip(nodes, named) if "product" in names]
 
 
-def product_nodes(html: str) -> list[dict]:
-    out = []
-    for b in blocks_of(html):
-        try:
-            v = json.loads(b, parse_constant=_reject)
-        except ValueError:
-            continue
-        out.extend(n for n in _nodes(v) if _is_product(n))
-    return out
-
-
-def _text(v):
-    if isinstance(v, dict):
-        v = v.get("name")
-    if v is None:
-        return None
-    if isinstance(v, (dict, list)):
-        v = json.dumps(v)
-    elif isinstance(v, bool):
-        v = "true" if v else "false"
-    r = str(v).strip()
-    return r or None
+def _shown(value) -> str | None:
+    """An object stands for its name; what isn't text is written as JSON."""
+    inner = value.get("name") if isinstance(value, dict) else value
+    return (inner if isinstance(inner, str) else "" if inner is None else json.dumps(inner)).strip() or None
 
 
-def _price(v):
-    if v is None or isinstance(v, bool):
-        return None
-    if isinstance(v, (int, float)):
-        return Decimal(str(v)).quantize(Decimal("0.0001"), rounding=ROUND_HALF_UP)
-    if isinstance(v, str) and re.fullmatch(r"\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*", v):
-        return Decimal(v.strip()).quantize(Decimal("0.0001"), rounding=ROUND_HALF_UP)
-    return None
+def _amount(value) -> Decimal | None:
+    digits = "" if value is None or isinstance(value, (bool, dict, list)) else str(value).strip()
+    return Decimal(digits).quantize(Decimal("0.0001"), ROUND_HALF_UP) if NUMBER.fullmatch(digits) else None
 
 
-def _missing_price(v):
-    return v is None or v is False or v == "" or (not isinstance(v, bool) and isinstance(v, (int, float)) and v == 0)
+def _first_given(fields: dict, *names: str):
+    """The first of the fields that isn't empty, false or zero, else the last one."""
+    return next((fields[n] for n in names if fields.get(n)), fields.get(names[-1]))
 
 
 def offers_of(source_url, crawl_id, observed_at, html) -> list[tuple]:
     rows = []
-    for n in product_nodes(html or ""):
-        g = n.get("gtin13")
-        g = n.get("gtin") if (g is None or g is False or g == "") else g
-        o = n.get("offers")
-        offers = [None] if (o is None or o is False or o == [] or o == {}) else [
-            x for x in (o if isinstance(o, list) else [o]) if isinstance(x, dict)]
-        for off in offers:
-            off = off or {}
-            raw = off.get("price")
-            raw = off.get("lowPrice") if _missing_price(raw) else raw
-            cur = _text(off.get("priceCurrency"))
-            rows.append((source_url, crawl_id, observed_at, _text(n.get("name")), _text(n.get("brand")),
-                         _text(n.get("sku")), _text(g), _price(raw), cur.upper() if cur else None,
-                         _text(off.get("availability")), _text(off.get("seller"))))
+    for product in product_nodes(html or ""):
+        listed = product.get("offers") or [{}]
+        about = [_shown(product.get(field)) for field in ("name", "brand", "sku")]
+        for offer in listed if isinstance(listed, list) else [listed]:
+            if isinstance(offer, dict):
+                currency = _shown(offer.get("priceCurrency"))
+                rows.append((
+                    source_url, crawl_id, observed_at, *about, _shown(_first_given(product, "gtin13", "gtin")),
+                    _amount(_first_given(offer, "price", "lowPrice")), currency and currency.upper(),
+                    _shown(offer.get("availability")), _shown(offer.get("seller")),
+                ))
     return rows
 
 
-def local_reasons(row) -> list[str]:
-    url, crawl, _, name, _, _, _, price, currency, _, _ = row
-    reasons = []
-    if not url:
-        reasons.append("missing_source_url")
-    if not crawl:
-        reasons.append("missing_crawl_id")
-    if not name:
-        reasons.append("missing_name")
-    if price is None:
-        reasons.append("missing_price")
-    elif price < 0:
-        reasons.append("negative_price")
-    if not currency or len(currency) != 3 or not currency.isupper():
-        reasons.append("invalid_currency")
-    return reasons
+def local_reasons(offer: tuple) -> list[str]:
+    return [reason for reason, applies in BROKEN.items() if applies(offer)]
 
 
 def run_metrics(pages: list[tuple], candidates: list[tuple]) -> tuple:
-    valid = [c for c in candidates if not local_reasons(c)]
-    counts: dict[str, int] = {}
-    for c in candidates:
-        for r in local_reasons(c):
-            counts[r] = counts.get(r, 0) + 1
-    n = len(candidates)
-    rate = 0.0 if n == 0 else round(len(valid) / n, 4)
+    reasons = Counter(reason for offer in candidates for reason in local_reasons(offer))
+    valid = [offer for offer in candidates if not local_reasons(offer)]
     return (
         len(pages),
-        sum(len(p[3].encode("utf-8")) for p in pages),
-        n,
+        sum(len(html.encode()) for _, _, _, html, *_ in pages),
+        len(candidates),
         len(valid),
-        n - len(valid),
-        ",".join(f"{k}={v}" for k, v in sorted(counts.items())),
-        rate if not math.isnan(rate) else 0.0,
-        len({c[4] for c in valid if c[4] is not None}),
-        ",".join(sorted({c[8] for c in valid if c[8] is not None})),
+        len(candidates) - len(valid),
+        ",".join(f"{reason}={n}" for reason, n in sorted(reasons.items())),
+        round(len(valid) / max(len(candidates), 1), 4),
+        len({offer[BRAND] for offer in valid} - {None}),
+        ",".join(sorted({offer[CURRENCY] for offer in valid})),
     )
 
 
-def gunzip_member(data: bytes):
-    d = zlib.decompressobj(31)
+def gunzip_member(data: bytes) -> bytes | None:
+    """The content, if the data are exactly one whole gzip member."""
+    member = zlib.decompressobj(31)
     try:
-        out = d.decompress(data) + d.flush()
+        content = member.decompress(data)
     except zlib.error:
         return None
-    return out if d.eof and not d.unused_data else None
+    return content if member.eof and not member.unused_data else None
 
 
 def body_of(record: bytes) -> bytes:
-    first = record.find(b"\r\n\r\n")
-    second = record.find(b"\r\n\r\n", first + 4) if first >= 0 else -1
-    return record[second + 4:] if first >= 0 and second >= 0 else b""
+    """What follows the archive's and the server's headers."""
+    return (record.split(b"\r\n\r\n", 2) + [b"", b""])[2]
