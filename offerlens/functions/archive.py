@@ -1,17 +1,23 @@
 """Python helpers for web-archive bytes, run inside Arrow-batched UDFs on executors.
 
-Spark has no gzip codec for column values and no byte-level search on BINARY, so the two
-per-record steps live here: decompressing one gzip member, and splitting a WARC response
-record into its body. The module registers itself to be pickled by value, so executors need
+Spark has no gzip or ZIP codec for column values and no byte-level search on BINARY, so these
+steps live here: decompressing one gzip member, splitting a WARC response record into its body,
+and reading the rows of a zipped event export. The module registers itself to be pickled by value, so executors need
 no installed copy of the package.
 """
 
 from __future__ import annotations
 
+import csv
+import io
 import sys
+import zipfile
 import zlib
+from collections.abc import Iterator
+from itertools import islice
 
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -80,38 +86,43 @@ def record_page(records: pd.Series) -> pd.DataFrame:
 
 # ---------------------------------------------------------------- zipped event exports
 
-def export_rows(content: bytes | None, limit: int = 0) -> list | None:
-    """Rows of the first member of a ZIP archive read as headerless tab-separated UTF-8 text
-    with CSV quoting; at most ``limit`` rows when ``limit`` > 0. None if it is not a ZIP."""
-    import csv
-    import io
-    import zipfile
-
-    if content is None:
-        return None
-    try:
-        with zipfile.ZipFile(io.BytesIO(bytes(content))) as archive:
-            members = archive.infolist()
-            if not members:
-                return []
-            with archive.open(members[0]) as member:
-                csv.field_size_limit(1 << 31)  # the reader's own default fails on long fields
-                text = io.TextIOWrapper(member, encoding="utf-8", errors="replace", newline="")
-                rows = []
-                for row in csv.reader(text, delimiter="\t"):
-                    rows.append(row)
-                    if limit and len(rows) >= limit:
-                        break
-                return rows
-    except (zipfile.BadZipFile, OSError, EOFError, csv.Error):
-        return None
-
-
-def export_rows_udf(limit: int = 0):
-    """Arrow-batched UDF: ZIP bytes -> array of rows (array of fields)."""
-
-    @F.pandas_udf(T.ArrayType(T.ArrayType(T.StringType())))
-    def rows_of(content: pd.Series) -> pd.Series:
-        return content.map(lambda c: export_rows(c, limit))
-
-    return rows_of
+EXPORT_ROWS = "file string, row_no long, fields array<string>, error string"
+ROWS_PER_BATCH = 10_000
+
+
+def _first_member(content: bytes) -> str:
+    with zipfile.ZipFile(io.BytesIO(content)) as archive:
+        return b"".join(map(archive.read, archive.namelist()[:1])).decode("utf-8", errors="replace")
+
+
+def export_reader(limit: int | None = None):
+    """For ``mapInArrow`` over (file, content): numbered rows of tab-separated fields, in batches.
+
+    An archive that can't be read, or not to its end, gives a single row with its error.
+    """
+
+    def tables(content: bytes | None) -> Iterator[tuple[list, list, str | None]]:
+        try:
+            lines = io.StringIO(_first_member(content or b""), newline="")
+        except (zipfile.BadZipFile, zlib.error, EOFError, RuntimeError) as error:
+            yield [None], [None], f"{type(error).__name__}: {error}"
+            return
+        csv.field_size_limit(1 << 31)  # fields may be longer than the reader's default allows
+        numbered = enumerate(islice(csv.reader(lines, delimiter="\t"), limit or None))
+        while part := list(islice(numbered, ROWS_PER_BATCH)):
+            yield *map(list, zip(*part)), None
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for file, content in zip(batch.column("file").to_pylist(), batch.column("content")):
+                for numbers, fields, error in tables(content.as_py()):
+                    n = len(numbers)
+                    columns = [
+                        pa.array([file] * n, pa.string()),
+                        pa.array(numbers, pa.int64()),
+                        pa.array(fields, pa.list_(pa.string())),
+                        pa.array([error] * n, pa.string()),
+                    ]
+                    yield pa.RecordBatch.from_arrays(columns, ["file", "row_no", "fields", "error"])
+
+    return read

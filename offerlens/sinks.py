@@ -7,6 +7,7 @@ drift by checking the existing schema first.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -19,17 +20,20 @@ def publish_table(df: DataFrame, path: str, partition_by: list[str] | None = Non
     return df.sparkSession.read.parquet(path)
 
 
-def _existing_schema(spark: SparkSession, path: str):
+def existing_table(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at ``path``, or None before its first write; any other read error is raised."""
     try:
-        return spark.read.parquet(path).schema
-    except Exception:  # the table does not exist yet
-        return None
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
 
 
 def append_table(df: DataFrame, path: str) -> None:
     """Append rows to the table at ``path``; a schema different from the table's is refused."""
-    existing = _existing_schema(df.sparkSession, path)
-    if existing is not None and [(f.name, f.dataType) for f in existing] != [
+    existing = existing_table(df.sparkSession, path)
+    if existing is not None and [(f.name, f.dataType) for f in existing.schema] != [
         (f.name, f.dataType) for f in df.schema
     ]:
         raise ValueError(f"schema drift refused for {path}: {df.schema.simpleString()}")

@@ -5,54 +5,55 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerlens.functions.archive import export_rows_udf
+from offerlens.functions.archive import EXPORT_ROWS, export_reader
 from offerlens.operators.operations import sha1_base32
 
 
-def read_html_pages(
-    spark: SparkSession, path: str, base_url: str, crawl_id: str, observed_at
-) -> DataFrame:
-    """One page row per ``*.html`` file below ``path``: source_url (``base_url`` plus the
-    file name), crawl_id, observed_at, html (UTF-8, invalid bytes replaced), source_digest
-    (base32 SHA-1 of the file) and byte size. Rows keep the file-name order as ``file_no``."""
-    files = (
-        spark.read.format("binaryFile")
-        .option("pathGlobFilter", "*.html")
-        .option("recursiveFileLookup", "true")
-        .load(path)
-    )
-    name = F.regexp_extract(F.col("path"), r"([^/]*)$", 1)
+def _files(spark: SparkSession, path: str, pattern: str) -> DataFrame:
+    """(file, content) of the files below ``path`` whose names match ``pattern``."""
+    found = spark.read.format("binaryFile").option("pathGlobFilter", pattern).option("recursiveFileLookup", "true")
+    return found.load(path).select(F.regexp_extract("path", r"([^/]*)$", 1).alias("file"), "content")
+
+
+def read_html_pages(spark: SparkSession, path: str, base_url: str, crawl_id: str, observed_at) -> DataFrame:
+    """One page row per ``*.html`` file below ``path``, as ``html_pages`` gives it."""
+    return html_pages(_files(spark, path, "*.html"), base_url, crawl_id, observed_at)
+
+
+def html_pages(files: DataFrame, base_url: str, crawl_id: str, observed_at) -> DataFrame:
+    """Page rows of saved files (file, content): source_url (``base_url`` plus the file name),
+    crawl_id, observed_at, html (UTF-8, invalid bytes replaced), source_digest (base32 SHA-1
+    of the file), byte_size and file_name."""
     return files.select(
-        F.concat(F.lit(base_url), name).alias("source_url"),
+        F.concat(F.lit(base_url), "file").alias("source_url"),
         F.lit(crawl_id).alias("crawl_id"),
         F.lit(observed_at).cast("timestamp").alias("observed_at"),
         F.make_valid_utf8(F.col("content").cast("string")).alias("html"),
         sha1_base32(F.col("content")).alias("source_digest"),
-        F.col("length").alias("byte_size"),
-        name.alias("file_name"),
+        F.octet_length("content").cast("long").alias("byte_size"),
+        F.col("file").alias("file_name"),
     )
 
 
 def read_event_archives(spark: SparkSession, path: str, limit: int | None = None) -> DataFrame:
-    """Rows of the first member of every ``*.zip`` below ``path`` as (file, row_no, fields).
+    """Rows of every ``*.zip`` below ``path``, as ``event_archive_rows`` gives them."""
+    return event_archive_rows(_files(spark, path, "*.zip"), limit)
+
 
-    ``limit`` of None or 0 reads every row; otherwise at most ``limit`` rows per file, and
-    parsing of that file stops there. Archives that cannot be read give no rows and are
-    listed by ``unreadable_archives``.
+def event_archive_rows(archives: DataFrame, limit: int | None = None) -> DataFrame:
+    """Rows of the first member of each archive (file, content) as (file, row_no, fields).
+
+    ``limit`` of None or 0 reads every row; otherwise at most ``limit`` rows per file. Archives
+    that cannot be read give no rows here and are listed by ``unreadable_archives``.
     """
-    files = (
-        spark.read.format("binaryFile")
-        .option("pathGlobFilter", "*.zip")
-        .option("recursiveFileLookup", "true")
-        .load(path)
-    )
-    rows_of = export_rows_udf(limit or 0)
-    parsed = files.select(
-        F.regexp_extract(F.col("path"), r"([^/]*)$", 1).alias("file"), rows_of(F.col("content")).alias("rows")
-    )
-    return parsed.filter(F.col("rows").isNotNull()).select(
-        "file", F.posexplode("rows").alias("row_no", "fields")
-    ).withColumn("row_no", F.col("row_no").cast("long"))
+    rows = archives.select("file", "content").mapInArrow(export_reader(limit), EXPORT_ROWS)
+    return rows.where(F.col("error").isNull()).drop("error")
+
+
+def unreadable_archives(archives: DataFrame) -> DataFrame:
+    """(file, error) of the archives (file, content) that cannot be read."""
+    rows = archives.select("file", "content").mapInArrow(export_reader(1), EXPORT_ROWS)
+    return rows.where(F.col("error").isNotNull()).select("file", "error")
 
 
 MANIFEST_SCHEMA = (
