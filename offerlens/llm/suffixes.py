@@ -2,9 +2,10 @@
 
 A first pass picks anchors, the smallest hash of a short string in every window of ``length``
 bytes; equal windows have equal anchors. A bitmap of fixed size tells which anchors may occur
-twice. The pieces of text around those meet by anchor. There, shards of pieces are sorted once,
-each giving a Burrows-Wheeler transform; the transforms are merged by refining their interleave
-until it holds for ``length`` bytes. Its intervals with such a common prefix are the repeats.
+twice. The pieces of text around those meet by anchor, and pieces without a possible match for
+any of their windows are left out. Shards of the others are sorted once, each giving a
+Burrows-Wheeler transform; the transforms are merged by refining their interleave until it holds
+for ``length`` bytes. Its intervals with such a common prefix are the repeats.
 """
 
 from __future__ import annotations
@@ -139,6 +140,19 @@ def repeated_starts(pieces: list[bytes], windows: np.ndarray, length: int) -> li
     return [np.flatnonzero(seen[a : a + n]) for a, n in zip(starts, windows)]
 
 
+def may_repeat(pieces: list[bytes], windows: np.ndarray, length: int) -> np.ndarray:
+    """Which pieces have a window whose hash occurs again: all others hold no repeat."""
+    hashes = gram_hashes(np.frombuffer(b"".join(pieces), np.uint8), length)
+    starts = np.cumsum([0, *map(len, pieces[:-1])])
+    owners = np.repeat(np.arange(len(pieces)), windows)
+    hashes = hashes[np.arange(len(owners)) - np.repeat(np.cumsum(windows) - windows - starts, windows)]
+    order = np.argsort(hashes)
+    again = np.flatnonzero(hashes[order[1:]] == hashes[order[:-1]])
+    found = np.zeros(len(pieces), bool)
+    found[owners[order[again]]] = found[owners[order[again + 1]]] = True
+    return found
+
+
 def repeated_anchors(texts: DataFrame, length: int) -> np.ndarray:
     """Bitmap over anchor hashes: set where two or more anchors of the corpus fall.
 
@@ -180,6 +194,10 @@ def _repeats_by_anchor(length: int):
     """Compares pieces that arrive sorted by anchor and corpus order; yields repeated bytes."""
 
     def compare(group: list[tuple]) -> Iterator[tuple]:
+        likely = may_repeat([row[-1] for row in group], np.array([row[4] for row in group]), length)
+        group = [row for row, repeats in zip(group, likely) if repeats]
+        if not group:
+            return
         pieces = [row[-1] for row in group]
         found = repeated_starts(pieces, np.array([row[4] for row in group]), length)
         for (_, text1, text2, start, _, _), seen in zip(group, found):
