@@ -14,6 +14,7 @@ still in different groups after that are compared one by one.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -86,13 +87,13 @@ def shingle_frequency_levels(texts: DataFrame, size: int) -> np.ndarray:
         if total.any():
             parts = np.minimum(total, 0xFFFF).astype(np.uint16).reshape(SKETCH_PARTS, -1)
             for i, part in enumerate(parts):
-                yield pa.RecordBatch.from_pydict({"part": pa.array([i], pa.int32()), "counts": [part.tobytes()]})
+                yield pa.RecordBatch.from_pydict({"part": pa.array([i], pa.int32()), "counts": [zlib.compress(part.tobytes(), 1)]})
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
             for part, counts in zip(batch.column(0).to_pylist(), batch.column(1)):
-                found = np.frombuffer(counts.as_buffer(), np.uint16)
+                found = np.frombuffer(zlib.decompress(counts.as_buffer()), np.uint16)
                 sums[part] = sums.get(part, 0) + found.astype(np.int64)
         for part, total in sums.items():
             levels = np.ceil(2 * np.log2(np.maximum(total, 1))).astype(np.uint8)
