@@ -13,7 +13,7 @@ from offerlens.session import new_workspace
 from offerlens.sources import archives
 from offerlens.sources.tables import Tables
 
-DEFAULT_URL_PATTERN = "bazaarlymarketplace.shop.example/p/*"
+DEFAULT_URL_PATTERN = "*.example/p/*"
 DEFAULT_COLLECTION = "CRAWL-2026-06"
 
 FETCH_COLUMNS = ["url", "filename", "offset", "length", "status", "record", "error"]
@@ -28,7 +28,7 @@ h AS (SELECT *, regexp_replace(lower(regexp_extract(bare, '^([^/?#]*)', 1)), '^w
              substr(bare, length(regexp_extract(bare, '^([^/?#]*)', 1)) + 1) AS rest
       FROM k)
 SELECT url, "timestamp", filename, "offset", length, digest, status FROM h
-WHERE host = 'bazaarlymarketplace.shop.example' AND starts_with(rest, '/p/')
+WHERE (host = 'example' OR ends_with(host, '.example')) AND starts_with(rest, '/p/')
 ORDER BY host || rest, "timestamp", "offset" LIMIT 10
 """
 PAGE_COLUMNS = ["url", "filename", "offset", "status", "html", "html_bytes"]

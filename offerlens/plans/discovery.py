@@ -13,21 +13,33 @@ from offerlens.sources import archives, events
 from offerlens.sources.tables import Tables
 
 
-def discovery_manifest(
-    captures: DataFrame, manifests: DataFrame, url_pattern: str, collection: str, limit: int = 10
-) -> DataFrame:
-    """One manifest row. The crawl lookup is bounded by ``limit``; the feed side keeps the
-    export of the latest fetched manifest that announces one."""
-    selected = archives.select_captures(captures, url_pattern, collection, limit)
-    crawl = selected.agg(
-        F.collect_list(F.struct(*archives.CAPTURE_COLUMNS)).alias("captures")
-    ).select(
+# Captures that one manifest lists, about; a longer result is spread over several manifests.
+CAPTURES_PER_MANIFEST = 10_000
+
+
+def discovery_manifest(captures: DataFrame, manifests: DataFrame, url_pattern: str, collection: str) -> DataFrame:
+    """Manifests that together list every successful capture matching ``url_pattern``.
+
+    A crawl lookup that finds nothing failed with 'no_captures'. The feed side, the same in each
+    manifest, keeps the export of the latest fetched manifest that announces one.
+    """
+    selected = archives.matching_captures(captures, url_pattern, collection)
+    parts = selected.agg(F.ceil(F.count(F.lit(1)) / CAPTURES_PER_MANIFEST).alias("parts"))
+    parts = parts.select(F.explode(F.sequence(F.lit(0), F.greatest("parts", F.lit(1)) - 1)).alias("part"), "parts")
+    key = F.xxhash64("url", "timestamp", "filename", "offset")
+    listed = selected.crossJoin(F.broadcast(parts.where("part = 0").select("parts")))
+    listed = listed.groupBy(F.pmod(key, F.greatest("parts", F.lit(1))).alias("part")).agg(
+        F.sort_array(F.collect_list(F.struct(*archives.CAPTURE_COLUMNS))).alias("captures")
+    )
+    # A single manifest may list nothing; of several, those without captures are left out.
+    listed = parts.join(listed, "part", "left").where("parts <= 1 or captures is not null")
+    crawl = listed.withColumn("captures", F.coalesce("captures", F.array())).select(
         F.struct(
-            F.lit("success").alias("status"),
+            F.when(F.size("captures") > 0, "success").otherwise("failed").alias("status"),
             F.lit(collection).alias("collection"),
             F.lit(url_pattern).alias("query"),
             F.col("captures"),
-            F.lit(None).cast("string").alias("error"),
+            F.when(F.size("captures") == 0, "no_captures").alias("error"),
         ).alias("common_crawl")
     )
     exports = events.select_event_exports(manifests)
@@ -49,7 +61,7 @@ def discovery_manifest(
 
 
 def flatten_manifest(manifest: DataFrame) -> DataFrame:
-    """One scalar row per source: status, query or URL, result count, results, error."""
+    """Scalar rows of the manifests: status, query or URL, result count, results, error."""
     crawl = manifest.select(
         "generated_at",
         F.lit("common_crawl").alias("source"),
@@ -68,7 +80,7 @@ def flatten_manifest(manifest: DataFrame) -> DataFrame:
         F.col("gdelt.latest_event_url").alias("results"),
         F.col("gdelt.error").alias("error"),
     )
-    return crawl.unionByName(feed)
+    return crawl.unionByName(feed.distinct())
 
 
 def source_discovery_job(
@@ -77,13 +89,12 @@ def source_discovery_job(
     target: str | None = None,
     url_pattern: str = DEFAULT_URL_PATTERN,
     collection: str = DEFAULT_COLLECTION,
-    limit: int = 10,
 ) -> DataFrame:
-    """Discover both sources, store the manifest as JSON and return it flattened."""
+    """Discover both sources, store the manifests as JSON and return them flattened."""
     t = Tables(spark, tables_dir)
     captures = archives.parse_capture_index(t.capture_index)
-    manifest = discovery_manifest(captures, t.feed_manifests, url_pattern, collection, limit)
+    manifest = discovery_manifest(captures, t.feed_manifests, url_pattern, collection)
     target = target or new_workspace(spark, "discovery")
     stored = sinks.publish_table(manifest, f"{target}/manifest_table")
-    sinks.write_json(stored.coalesce(1), f"{target}/manifests")
+    sinks.write_json(stored, f"{target}/manifests")
     return flatten_manifest(stored)

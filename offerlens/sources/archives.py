@@ -24,20 +24,40 @@ def _integer_text(c: Column) -> Column:
     return F.when(c.rlike(r"^[+-]?[0-9]+\z"), c.try_cast("bigint"))
 
 
+# Strict JSON only: no single quotes, no NaN.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_END = "end-of-index-line"
+
+
+def _json_object(line: Column) -> Column:
+    """The (key, value) entries of a line that is one JSON object, values as their own text; else NULL.
+
+    The parser stops after the first value, so the line is put into a list before a known last
+    element: text behind the object then breaks the list or adds elements to it.
+    """
+    both = F.from_json(F.concat(F.lit("["), line, F.lit(f',{{"{_END}":""}}]')), "array<map<string,string>>", STRICT_JSON)
+    last = F.map_keys(F.get(both, F.lit(1)))
+    return F.when((F.size(both) == 2) & (F.get(last, F.lit(0)) == _END), F.map_entries(F.get(both, F.lit(0))))
+
+
+def _entries_of(key: str) -> Column:
+    return F.filter("entries", lambda entry: entry["key"] == key)
+
+
 def parse_capture_index(index_lines: DataFrame) -> DataFrame:
     """Typed capture rows from crawl-index JSON lines (``collection``, ``line``).
 
     Blank lines are skipped. A JSON object gives its seven fields as text, with offset and
     length as BIGINT when they are base-10 integers; ``error`` is NULL, or
-    'missing_or_invalid_field', or 'malformed_line' for anything that is not a JSON object.
+    'missing_or_invalid_field', or 'malformed_line' for anything that is not one JSON object.
+    Of a repeated key the last value counts.
     """
     lines = index_lines.filter(~F.col("line").rlike(r"^\s*\z"))
-    v = F.try_parse_json(F.col("line"))
-    is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
-    fields = {
-        name: F.when(is_object, F.try_variant_get(v, f"$.{name}", "string")) for name in CAPTURE_FIELDS
-    }
-    present = [F.try_variant_get(v, f"$.{name}", "variant").isNotNull() for name in CAPTURE_FIELDS]
+    lines = lines.select("collection", _json_object(F.col("line")).alias("entries"))
+    is_object = F.col("entries").isNotNull()
+    found = {name: _entries_of(name) for name in CAPTURE_FIELDS}
+    fields = {name: F.try_element_at(entries, F.lit(-1))["value"] for name, entries in found.items()}
+    present = [F.size(entries) > 0 for entries in found.values()]
     offset = _integer_text(fields["offset"])
     length = _integer_text(fields["length"])
     all_present = present[0]
@@ -117,18 +137,22 @@ def normalized_url(url: Column) -> Column:
     return F.concat(host, rest)
 
 
-def select_captures(captures: DataFrame, url_pattern: str, collection: str, limit: int = 10) -> DataFrame:
-    """Up to ``limit`` successful captures of one collection matching ``url_pattern``, in
-    normalized URL, timestamp and offset order."""
-    pattern = UrlPattern.parse(url_pattern)
-    matching = captures.filter(
+def matching_captures(captures: DataFrame, url_pattern: str, collection: str) -> DataFrame:
+    """All successful captures of one collection that match ``url_pattern``."""
+    return captures.filter(
         F.col("error").isNull()
         & (F.col("collection") == collection)
         & (F.col("status") == "200")
-        & pattern.matches(F.col("url"))
+        & UrlPattern.parse(url_pattern).matches(F.col("url"))
     )
+
+
+def select_captures(captures: DataFrame, url_pattern: str, collection: str, limit: int = 10) -> DataFrame:
+    """Up to ``limit`` successful captures of one collection matching ``url_pattern``, in
+    normalized URL, timestamp and offset order."""
     return (
-        matching.withColumn("_key", normalized_url(F.col("url")))
+        matching_captures(captures, url_pattern, collection)
+        .withColumn("_key", normalized_url(F.col("url")))
         .orderBy("_key", "timestamp", "offset")
         .limit(limit)
         .select(*CAPTURE_COLUMNS)

@@ -20,7 +20,8 @@ def ingest_manifest_batch(
 ) -> None:
     """One micro-batch of manifests: record fetches that list no export as failed, and
     ingest the rows of every listed export file not ingested by an earlier batch, recording
-    each ingestion (file name, checksum, rows) in the processing ledger."""
+    each ingestion (file name, checksum, rows) in the processing ledger. A listed export whose
+    rows have not arrived is recorded as waiting; every later batch looks for it again."""
     spark = manifests.sparkSession
     exports = select_event_exports(manifests).persist()
     try:
@@ -34,18 +35,25 @@ def ingest_manifest_batch(
             .groupBy("export_file")
             .agg(F.min_by("md5", "fetch_id").alias("checksum"), F.min("fetch_id").alias("fetch_id"))
         )
-        new_files = listed.join(
-            earlier.select(F.col("file_name").alias("export_file")), "export_file", "left_anti"
+        earlier = earlier.withColumnRenamed("file_name", "export_file")
+        waiting = earlier.filter(F.col("status") == "waiting").select("export_file", "checksum", "fetch_id")
+        new_files = (
+            listed.unionByName(waiting)
+            .groupBy("export_file")
+            .agg(F.min_by("checksum", "fetch_id").alias("checksum"), F.min("fetch_id").alias("fetch_id"))
+            .join(earlier.filter(F.col("status") == "succeeded").select("export_file"), "export_file", "left_anti")
         )
         rows = event_rows.join(new_files.select("export_file"), "export_file", "left_semi")
         write_batch_partition(rows, f"{target}/events", batch_id)
-        read_back = spark.read.parquet(f"{target}/events").filter(F.col("batch_id") == batch_id)
+        read_back = table_or_empty(spark, f"{target}/events", EVENT_SCHEMA + ", batch_id long").filter(
+            F.col("batch_id") == batch_id
+        )
         counts = read_back.groupBy("export_file").agg(F.count(F.lit(1)).alias("records_read"))
         ledger = new_files.join(counts, "export_file", "left").select(
             F.col("export_file").alias("file_name"),
             "checksum",
             "fetch_id",
-            F.lit("succeeded").alias("status"),
+            F.when(F.col("records_read") > 0, "succeeded").otherwise("waiting").alias("status"),
             F.coalesce("records_read", F.lit(0)).cast("long").alias("records_read"),
         )
         write_batch_partition(ledger, f"{target}/ledger", batch_id)

@@ -4,22 +4,22 @@ Staged offers are kept in a store partitioned by (observation day, key bucket, b
 the mart is partitioned by (observation day, key bucket). Each increment:
 
 1. writes its staged rows to the store under its own batch_id (a replay overwrites them);
-2. finds the (day, bucket) partitions its groups fall in;
-3. recomputes the mart rows of exactly those partitions from the store (partition-pruned
-   read) and overwrites only those mart partitions.
+2. finds its groups (product, currency, day) and the (day, bucket) partitions they fall in;
+3. recomputes exactly those groups from the store (partition-pruned read) and writes them with
+   the partitions' other mart rows, which are carried over as they are.
 
-Groups in other partitions are not touched, late rows update their own past day, and
-applying an increment twice leaves the same mart.
+Late rows update their own past day, and applying an increment twice leaves the same mart.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerlens.functions.columns import product_key, utc_date
 from offerlens.operators.curate import STAGED_COLUMNS, stage_offers
 from offerlens.operators.marts import price_position
+from offerlens.sinks import existing_table
 from offerlens.streaming.common import file_stream, run_available, table_or_empty, write_batch_partition
 from offerlens.streaming.silver import OFFER_SCHEMA
 
@@ -40,6 +40,17 @@ def _partitioned(staged: DataFrame, buckets: int) -> DataFrame:
     )
 
 
+GROUP = ["day", "bucket", "product_key", "currency"]
+
+
+def _same_group() -> Column:
+    """Whether a row belongs to a touched group, whose columns are named touched_..."""
+    same = F.col("day") == F.col("touched_day")
+    for column in GROUP[1:]:
+        same &= F.col(column).eqNullSafe(F.col(f"touched_{column}"))
+    return same
+
+
 def merge_increment(increment: DataFrame, batch_id: int, store: str, mart: str, buckets: int = KEY_BUCKETS) -> None:
     """Apply one increment of raw offers to the store and the mart (idempotent per batch)."""
     spark = increment.sparkSession
@@ -57,19 +68,26 @@ def merge_increment(increment: DataFrame, batch_id: int, store: str, mart: str,
     if not touched_rows:
         return
     days = sorted({r["day"] for r in touched_rows})
-    touched = spark.createDataFrame(touched_rows, "day date, bucket int")
-    rows = (
+    partitions = F.broadcast(spark.createDataFrame(touched_rows, "day date, bucket int"))
+    stored = (
         spark.read.parquet(store)
         .filter(F.col("day").isin(days))
-        .join(F.broadcast(touched), ["day", "bucket"], "left_semi")
-        .select(*STAGED_COLUMNS, "day", "bucket")
+        .join(partitions, ["day", "bucket"], "left_semi")
+        .withColumn("product_key", product_key("gtin", "sku", "product_name"))
     )
+    groups = stored.filter(F.col("batch_id") == batch_id).select(*(F.col(c).alias(f"touched_{c}") for c in GROUP)).distinct()
+    rows = stored.join(groups, _same_group(), "left_semi").select(*STAGED_COLUMNS, "day", "bucket")
     recomputed = price_position(rows.drop("day", "bucket")).withColumns(
         {
             "day": utc_date("observation_date"),
             "bucket": F.pmod(F.hash(F.col("product_key"), F.col("currency")), F.lit(buckets)),
         }
     )
+    current = existing_table(spark, mart)
+    if current is not None:
+        current = current.filter(F.col("day").isin(days)).join(partitions, ["day", "bucket"], "left_semi")
+        untouched = current.join(groups, _same_group(), "left_anti")
+        recomputed = recomputed.unionByName(untouched)
     (
         recomputed.repartition("day", "bucket")
         .write.mode("overwrite")

@@ -101,6 +101,16 @@ def test_product_node_count(archive):
     assert got["https://shop.example/p/5"] is None
 
 
+def test_index_lines_are_strict_json(spark):
+    rest = '"url":"u","timestamp":"1","filename":"f","length":"2","digest":"d","status":"200"}'
+    lines = ['{"offset":"5",' + rest, '{"offset":"5",' + rest + " more", '{"offset":"5",' + rest + "{}", '{"offset":"5",' + rest + "] x",
+             '{"offset":1234.0,' + rest, '{"offset":"1","offset":"7",' + rest, '[1]', '7', 'null', "{'a':1}", '{"offset":"5"', '{"offset":"5",' + rest + ",{}"]
+    table = spark.createDataFrame([("C", line) for line in lines], "collection string, line string").coalesce(1)
+    got = [(r.offset, r.error) for r in archives.parse_capture_index(table).collect()]
+    bad = (None, "malformed_line")
+    assert got == [(5, None), bad, bad, bad, (None, "missing_or_invalid_field"), (7, None), bad, bad, bad, bad, bad, bad]
+
+
 def test_select_captures(spark):
     rows = [("C", "https://www.Shop.example/p/b", "2", "200"), ("C", "http://shop.example/p/a?x=1", "1", "200"),
             ("C", "https://shop.example/q/a", "1", "200"), ("C", "https://sub.shop.example/p/c", "1", "200"),

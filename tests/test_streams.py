@@ -24,7 +24,7 @@ def offers_df(spark):
     rows = [offer(0, "C1", 0, 10.0), offer(1, "C1", 0, 12.0, seller="T"), offer(2, "C1", 1, -1.0),
             offer(3, "C2", 7, 11.0, currency=" eur"), offer(4, "C2", 0, 14.0), offer(4, "C2", 0, 14.0),
             offer(5, "C3", 14, None), offer(6, "C3", 1, 9.0, name=None), offer(7, "C3", 14, 3.0, currency="USD\n")]
-    return spark.createDataFrame(rows, OFFER_SCHEMA)
+    return spark.createDataFrame(rows, silver.OFFER_SCHEMA)
 
 
 def land(df, path, crawl):
@@ -125,6 +125,29 @@ def test_event_feed_ingests_each_file_once(spark, tmp_path):
     assert spark.read.parquet(f"{w}/feed/ledger").count() == 2
 
 
+def test_late_export_is_ingested_by_a_later_batch(spark, tmp_path):
+    line = "1 m{0} http://f.example/{0}.export.CSV.zip"
+    first, second = (spark.createDataFrame([(i, T0, line.format(i))], events.MANIFEST_SCHEMA) for i in (1, 2))
+    late = spark.createDataFrame([("1.export.CSV.zip", 0, ["a"])], events.EVENT_SCHEMA)
+    events.ingest_manifest_batch(first, 0, late.limit(0), str(tmp_path))
+    assert events.ingested_events(spark, str(tmp_path)).count() == 0
+    for batch in (1, 2):
+        events.ingest_manifest_batch(second, batch, late, str(tmp_path))
+    assert [r.export_file for r in events.ingested_events(spark, str(tmp_path)).collect()] == ["1.export.CSV.zip"]
+
+
+def test_merge_leaves_other_groups_as_they_are(spark, tmp_path):
+    def offer(sku, price):
+        return ("https://a.example/1", "C1", T0, "Kettle", "Brand", sku, None, price, "USD", None, "Shop")
+
+    both = spark.createDataFrame([offer("A", 1.0), offer("B", 2.0)], silver.OFFER_SCHEMA)
+    mart = f"{tmp_path}/mart"
+    merge.merge_increment(both, 0, f"{tmp_path}/store", mart, buckets=1)
+    # An empty store: a group that is computed anew would lose its first offer.
+    merge.merge_increment(spark.createDataFrame([offer("A", 5.0)], silver.OFFER_SCHEMA), 1, f"{tmp_path}/other", mart, buckets=1)
+    assert sorted(float(r.maximum_price) for r in merge.read_mart(spark, mart).collect()) == [2.0, 5.0]
+
+
 def test_refresh_stream_equals_batch(spark, tmp_path):
     import json
 
