@@ -292,3 +292,14 @@ def test_offer_facts_keep_row_count(spark):
                                         "category string, list_price_usd double, is_benchmark boolean")
     facts = kpis.offer_facts(offers, merchants, catalog).collect()
     assert len(facts) == 3 and {(r.merchant_id, r.market) for r in facts} == {(1, "EU")}
+
+
+@pytest.mark.parametrize("fields, expected", [
+    ({"name": 250.0, "offers": 0}, [("250.0", None, None)]),
+    ({"name": "Lamp", "gtin13": [], "gtin": 42, "offers": ""}, [("Lamp", "42", None)]),
+    ({"name": 12.5, "offers": {"price": {}, "lowPrice": "3.5"}}, [("12.5", None, Decimal("3.5"))]),
+    ({"name": "Lamp", "offers": "sold out"}, []),
+])
+def test_empty_values_and_number_text(spark, fields, expected):
+    rows = offers_of(spark, page(script(json.dumps({"@type": "Product"} | fields))))
+    assert [(r["name"], r.gtin, r.price) for r in rows] == expected
