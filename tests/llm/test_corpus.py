@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 import sentencepiece
 import tiktoken
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from offerlens.llm import boilerplate, byte_pairs, contamination, language_model, repetition, shards, similarity, suffixes, token_counts, toxicity
@@ -110,6 +111,18 @@ def test_language_model(documents, rows):
         assert -1e6 < r.score < 0
 
 
+def test_language_model_scores_each_text_by_itself(documents):
+    """Neither the order of the rows nor the texts in the same batch change a text's score."""
+    scores = []
+    for order in ("doc_id", "-doc_id"):
+        ordered = documents.repartition(1).sortWithinPartitions(F.expr(order))
+        got = language_model.language_model_scores(ordered, documents, tokenizer(PIECES)).join(documents, "doc_id")
+        scores.append({r.doc_id: (r.text, r.score) for r in got.collect()})
+    for i, (text, score) in scores[0].items():
+        assert scores[1][i][1] == pytest.approx(score, rel=1e-6)
+        assert all(s == pytest.approx(score, rel=1e-6) for t, s in scores[0].values() if t == text)
+
+
 def test_passages(spark, documents, rows):
     words = rows[11][1].split()
     items = [("b", " ".join(words[5:30])), ("a", "TWO, words!"), ("c", None), ("d", "..."), ("e", "not in any text at all " * 3)]
