@@ -11,7 +11,7 @@ import tiktoken
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from offerlens.llm import boilerplate, byte_pairs, contamination, language_model, repetition, shards, similarity, suffixes, token_counts, toxicity
+from offerlens.llm import attention, boilerplate, byte_pairs, contamination, language_model, repetition, shards, similarity, suffixes, token_counts, toxicity
 from tests.llm import brute
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, n_words string, kept string"
@@ -123,6 +123,28 @@ def test_language_model_scores_each_text_by_itself(documents):
         assert all(s == pytest.approx(score, rel=1e-6) for t, s in scores[0].values() if t == text)
 
 
+def test_attention_model_stays_finite_with_large_weights():
+    ids, lengths = np.random.default_rng(3).integers(0, 50, 5000).astype(np.int32), np.full(10, 500)
+    model = attention.new_model(np.arange(51) % attention.CLASSES, np.bincount(ids, minlength=51))
+    model.weights = {name: w * 100 for name, w in model.weights.items()}
+    model.weights["bias"] -= 1000
+    assert np.isfinite(model.log10(ids, lengths)).all()
+    assert all(np.isfinite(w).all() for w in attention.train(model, ids, lengths).weights.values())
+
+
+def test_attention_model_learns_from_all_texts(monkeypatch, spark):
+    """Each of 4,000 texts counts, also when several tasks share the training."""
+    texts = spark.range(4000).selectExpr("id as doc_id", "concat('common ', if(id % 2 = 0, 'even', 'odd')) as text")
+    subwords = sentencepiece.SentencePieceProcessor(model_file=tokenizer(PIECES))
+    counts = np.bincount([i for word in ("common", "even", "common", "odd") for i in subwords.encode(word)], minlength=subwords.get_piece_size() + 1)
+    monkeypatch.setattr(language_model, "TASK_WORDS", 3000)
+    model = language_model.train_attention(texts, subwords.serialized_model_proto(), 12000)
+    expected = counts * 2000 + 0.1
+    assert model.shares == pytest.approx(np.log10(expected / np.bincount(model.classes, expected)[model.classes]))
+    again = language_model.train_attention(texts.repartition(7), subwords.serialized_model_proto(), 12000)
+    assert all((again.weights[name] == w).all() for name, w in model.weights.items())
+
+
 def test_passages(spark, documents, rows):
     words = rows[11][1].split()
     items = [("b", " ".join(words[5:30])), ("a", "TWO, words!"), ("c", None), ("d", "..."), ("e", "not in any text at all " * 3)]
