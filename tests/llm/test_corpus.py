@@ -199,6 +199,17 @@ def test_lines_on_many_sites_go(documents, rows):
         assert got[i].n_removed == len(lines) - len(kept)
 
 
+def test_short_pages_lose_boilerplate_and_copied_pages_stay(spark):
+    footer = ["All rights reserved by the makers of this page.", "Terms of use", "Contact the makers of this page"]
+    copied = [f"Line {k} of a story that many sites carry" for k in range(6)]
+    pages = [[f"Own {k}", *footer] for k in range(12)]
+    copies = [copied[:3] + ["Added here"] * (k == 5) + copied[3:] for k in range(12)]
+    rows = [(i, "\n".join(lines), f"site{i % 12}") for i, lines in enumerate(pages + copies)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    got = {r.doc_id: r.text for r in boilerplate.remove_boilerplate(table).collect()}
+    assert got == {i: f"Own {i}" if i < 12 else text for i, text, _ in rows}
+
+
 def test_toxicity_on_held_out_documents(spark):
     rng = random.Random(5)
     prose = lambda n: [f"w{rng.randint(0, 200)}" for _ in range(n)]
