@@ -101,12 +101,16 @@ def gs1_check_ok(g14: Column) -> Column:
     return F.when(g14.isNotNull(), check == F.substring(g14, 14, 1).cast("int"))
 
 
+def availability_token(availability: str) -> Column:
+    """The last part of an availability URL, without surrounding whitespace; blank becomes NULL."""
+    return strip_text(F.substring_index(F.col(availability), "/", -1))
+
+
 def canonicalize_offers(offers: DataFrame) -> DataFrame:
     """Add canonical_url, availability_token, gtin14 and gtin_check_ok; row count unchanged."""
-    token = strip_text(F.substring_index(F.col("availability"), "/", -1))
     return (
         offers.withColumn("canonical_url", canonical_url("source_url"))
-        .withColumn("availability_token", token)
+        .withColumn("availability_token", availability_token("availability"))
         .withColumn("gtin14", gtin14("gtin"))
         .withColumn("gtin_check_ok", gs1_check_ok(F.col("gtin14")))
     )
