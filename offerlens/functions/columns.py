@@ -135,6 +135,15 @@ def normalize_domain(domain: str | Column) -> Column:
     return F.regexp_replace(d, r"^www\.", "")
 
 
+def host_suffixes(host: Column) -> Column:
+    """All dot-boundary suffixes of a host: a.b.c -> [a.b.c, b.c, c]."""
+    parts = F.split(host, r"\.")
+    return F.transform(
+        F.sequence(F.lit(1), F.size(parts)),
+        lambda i: F.array_join(F.slice(parts, i, F.size(parts) - i + 1), "."),
+    )
+
+
 def join_reasons(*conditions: tuple[str, Column]) -> Column:
     """Comma-joined codes of the conditions that hold, in the given order ('' if none)."""
     return F.concat_ws(",", *[F.when(cond, F.lit(code)) for code, cond in conditions])

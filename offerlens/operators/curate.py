@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from offerlens.functions.columns import (
+    host_suffixes,
     normalize_domain,
     strip_text,
     strip_unicode,
@@ -152,15 +153,6 @@ def deduplicate_pages(pages: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- domains
 
-def host_suffixes(host: Column) -> Column:
-    """All dot-boundary suffixes of a host: a.b.c -> [a.b.c, b.c, c]."""
-    parts = F.split(host, r"\.")
-    return F.transform(
-        F.sequence(F.lit(1), F.size(parts)),
-        lambda i: F.array_join(F.slice(parts, i, F.size(parts) - i + 1), "."),
-    )
-
-
 def suppress_domains(offers: DataFrame, blocklist: DataFrame) -> DataFrame:
     """Drop offers whose host is a listed domain or one of its subdomains.
 

@@ -350,3 +350,37 @@ def merchant_assortment_gaps(facts: DataFrame, catalog: DataFrame) -> DataFrame:
         .withColumn("gap_count", F.col("expected_count") - F.col("observed_count"))
         .select("merchant_id", "brand", "category", "observation_week", "expected_count", "observed_count", "gap_count")
     )
+
+
+def offered_gtins(facts: DataFrame) -> DataFrame:
+    """(merchant_id, observation_week, offered_gtin) of valid offers, each once; the GTIN may be NULL."""
+    valid = facts.filter(F.col("is_valid") & F.col("merchant_id").isNotNull())
+    return valid.select(
+        "merchant_id", utc_week_start_date("observed_at").alias("observation_week"), strip_unicode("gtin").alias("offered_gtin")
+    ).distinct()
+
+
+def assortment_gap_detail(offered: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Every benchmark product that a merchant did not offer in a week in which it offered anything.
+
+    ``offered`` comes from ``offered_gtins``. ``carried`` tells whether the merchant ever offered a
+    product of that brand and category. Brand-categories are attached to merchant-weeks first and
+    their products after, so that every step but the last works on few rows.
+    """
+    products = catalog.withColumn("brand", F.lower(strip_unicode("brand")))
+    found = offered.join(
+        bounded_broadcast(products.filter(F.col("gtin").isNotNull()), bound_by=catalog), F.col("offered_gtin") == F.col("gtin")
+    )
+    carried = found.select("merchant_id", "brand", "category").distinct().withColumn("carried", F.lit(True))
+    expected = products.filter(F.col("is_benchmark") & F.col("category").isNotNull())
+    ranges = expected.select("brand", "category").distinct()
+    # The result itself holds every brand-category for each merchant-week, but for complete ones.
+    asked = offered.select("merchant_id", "observation_week").distinct().crossJoin(bounded_broadcast(ranges, bound_by=catalog))
+    listed = asked.join(carried, ["merchant_id", "brand", "category"], "left").join(
+        bounded_broadcast(expected.select("brand", "category", "product_id", "product_name", "gtin"), bound_by=catalog), ["brand", "category"]
+    )
+    missing = listed.join(found.select("merchant_id", "observation_week", "product_id"), ["merchant_id", "observation_week", "product_id"], "left_anti")
+    return missing.select(
+        "merchant_id", "observation_week", "product_id", "brand", "category", "product_name", "gtin",
+        F.coalesce("carried", F.lit(False)).alias("carried"),
+    )

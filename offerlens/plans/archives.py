@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from offerlens import sinks
 from offerlens.functions.markup import product_node_count
 from offerlens.operators import extract
+from offerlens.plans.offers import domain_sql, url_host_sql
 from offerlens.plans.operations import PARSE_CAPTURE_INDEX_SQL
 from offerlens.session import new_workspace
 from offerlens.sources import archives
@@ -31,6 +32,17 @@ SELECT url, "timestamp", filename, "offset", length, digest, status FROM h
 WHERE (host = 'example' OR ends_with(host, '.example')) AND starts_with(rest, '/p/')
 ORDER BY host || rest, "timestamp", "offset" LIMIT 10
 """
+
+MERCHANT_CAPTURE_MANIFEST_SQL = f"""
+WITH c AS (
+  SELECT *, {url_host_sql('url')} AS host FROM ({PARSE_CAPTURE_INDEX_SQL}) WHERE error IS NULL AND status = '200'),
+d AS (SELECT DISTINCT {domain_sql('domain')} AS domain FROM merchant_directory WHERE trim(domain) <> ''),
+k AS (SELECT * FROM (SELECT DISTINCT collection FROM capture_index) CROSS JOIN d)
+SELECT k.collection, k.domain, CASE WHEN c.url IS NULL THEN 'failed' ELSE 'success' END AS source_status,
+       c.url, c."timestamp", c.filename, c."offset", c.length, c.digest,
+       CASE WHEN c.url IS NULL THEN 'no successful capture of ' || k.domain || ' in ' || k.collection END AS error
+FROM k LEFT JOIN c ON c.collection = k.collection AND (c.host = k.domain OR ends_with(c.host, '.' || k.domain))
+"""
 PAGE_COLUMNS = ["url", "filename", "offset", "status", "html", "html_bytes"]
 
 
@@ -104,3 +116,18 @@ def live_capture_audit_job(spark: SparkSession, tables_dir: str, target: str | N
     published = sinks.publish_table(audited, f"{target}/capture_audit")
     sinks.write_json(published, f"{target}/capture_audit_json")
     return published
+
+
+def merchant_capture_manifest_job(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Captures to fetch for every merchant's site in every crawl, with the lookups that found none.
+
+    The captures are stored first, by crawl; the failed lookups are told from them and stored beside.
+    """
+    t = Tables(spark, tables_dir)
+    target = target or new_workspace(spark, "merchant_captures")
+    found = sinks.publish_table(archives.site_captures(_captures(spark, tables_dir), t.merchant_directory), f"{target}/captures", ["collection"])
+    failed = sinks.publish_table(
+        archives.failed_lookups(t.capture_index.select("collection"), t.merchant_directory, found), f"{target}/failed_lookups", ["collection"]
+    )
+    both = found.withColumn("source_status", F.lit("success")).unionByName(failed.withColumn("source_status", F.lit("failed")), allowMissingColumns=True)
+    return both.select("collection", "domain", "source_status", *archives.SITE_CAPTURE_FIELDS, "error")

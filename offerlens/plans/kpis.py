@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from offerlens import sinks
 from offerlens.functions.columns import product_key, utc_day_start
-from offerlens.operators import curate, kpis, marts, risk
+from offerlens.operators import curate, kpis, marts, matching, risk
 from offerlens.plans import marts as marts_sql
+from offerlens.session import new_workspace
 from offerlens.sources.tables import Tables
 
 # ---------------------------------------------------------------- expected results as DuckDB SQL
@@ -282,6 +284,43 @@ SELECT ob.merchant_id, ob.brand, ob.category, ob.observation_week, ec.expected_c
 FROM ob JOIN ec USING (brand, category)
 """
 
+ASSORTMENT_GAP_DETAIL_SQL = f"""
+WITH o AS (
+  SELECT DISTINCT merchant_id, CAST(date_trunc('week', timezone('UTC', observed_at)) AS DATE) AS observation_week,
+         regexp_replace(gtin, '^{_WS}+|{_WS}+$', '', 'g') AS g
+  FROM ({FACTS_SQL}) WHERE is_valid AND merchant_id IS NOT NULL),
+c AS (SELECT product_id, lower(regexp_replace(brand, '^{_WS}+|{_WS}+$', '', 'g')) AS brand, category, product_name,
+             gtin, is_benchmark FROM product_catalog),
+ob AS (SELECT DISTINCT o.merchant_id, o.observation_week, c.product_id, c.brand, c.category FROM o JOIN c ON o.g = c.gtin)
+SELECT w.merchant_id, w.observation_week, c.product_id, c.brand, c.category, c.product_name, c.gtin,
+       EXISTS (SELECT 1 FROM ob WHERE ob.merchant_id = w.merchant_id AND ob.brand = c.brand
+               AND ob.category = c.category) AS carried
+FROM (SELECT DISTINCT merchant_id, observation_week FROM o) w CROSS JOIN c
+WHERE c.is_benchmark AND c.category IS NOT NULL AND NOT EXISTS (
+  SELECT 1 FROM ob WHERE ob.merchant_id = w.merchant_id AND ob.observation_week = w.observation_week
+  AND ob.product_id = c.product_id)
+"""
+
+# Compares every pair of names, which only suits small tables.
+CATALOG_NAME_MATCH_SQL = f"""
+WITH o AS (
+  SELECT {_strip('name')} AS name, count(*) AS offer_count FROM ({FACTS_SQL}) f
+  WHERE NOT EXISTS (SELECT 1 FROM product_catalog c
+                    WHERE f.product_id = 'gtin:' || regexp_replace(c.gtin, '^{_WS}+|{_WS}+$', '', 'g'))
+  GROUP BY 1),
+n AS (SELECT *, list_distinct(regexp_extract_all(lower(name), '[\\p{{L}}\\p{{M}}\\p{{Nd}}]+')) AS w
+      FROM o WHERE name IS NOT NULL),
+c AS (SELECT product_id, category,
+             list_distinct(regexp_extract_all(lower(product_name), '[\\p{{L}}\\p{{M}}\\p{{Nd}}]+')) AS v FROM product_catalog),
+s AS (SELECT n.name, n.offer_count, c.product_id, c.category,
+             len(list_intersect(w, v)) / (len(w) + len(v) - len(list_intersect(w, v))) AS similarity
+      FROM n CROSS JOIN c WHERE len(w) > 0 AND len(v) > 0),
+b AS (SELECT *, max(similarity) OVER (PARTITION BY name) AS best FROM s)
+SELECT name, min(product_id) AS product_id, arg_min(category, product_id) AS category, best AS similarity,
+       count(*) > 1 AS ambiguous, any_value(offer_count) AS offer_count
+FROM b WHERE similarity = best AND best >= 0.75 GROUP BY name, best
+"""
+
 # ---------------------------------------------------------------- jobs
 
 def _facts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -389,3 +428,23 @@ def seller_price_competitiveness_job(spark: SparkSession, tables_dir: str) -> Da
 def merchant_assortment_gaps_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Benchmark depth gaps per merchant, brand, category and week, within carried pairs."""
     return kpis.merchant_assortment_gaps(_facts(spark, tables_dir), Tables(spark, tables_dir).product_catalog)
+
+
+def assortment_gap_detail_job(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """The benchmark products missing per merchant and week."""
+    target = target or new_workspace(spark, "assortment_gaps")
+    # Used three times; a small table next to the offers.
+    offered = sinks.publish_table(kpis.offered_gtins(_facts(spark, tables_dir)), f"{target}/offered_gtins")
+    return kpis.assortment_gap_detail(offered, Tables(spark, tables_dir).product_catalog)
+
+
+def catalog_name_match_job(
+    spark: SparkSession, tables_dir: str, min_similarity: float = 0.75, target: str | None = None
+) -> DataFrame:
+    """Catalog products by name for offers without a catalog GTIN; ambiguous matches also go to a review table."""
+    t = Tables(spark, tables_dir)
+    untied = matching.without_catalog_gtin(curate.resolve_product_ids(t.offer_snapshot), t.product_catalog)
+    target = target or new_workspace(spark, "name_match")
+    matched = sinks.publish_table(matching.catalog_name_match(untied, t.product_catalog, min_similarity), f"{target}/catalog_name_match")
+    sinks.publish_table(matched.filter("ambiguous"), f"{target}/ambiguous_names")
+    return matched

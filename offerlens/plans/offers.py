@@ -139,17 +139,17 @@ _HOST = """regexp_replace(regexp_replace(lower(nullif(regexp_extract({url},
   '^[A-Za-z][A-Za-z0-9+.\\-]*://(?:[^/?#@]*@)?([^/?#:]*)', 1), '')), '\\.$', ''), '^www\\.', '')"""
 
 
-def _host(url: str) -> str:
+def url_host_sql(url: str) -> str:
     return _HOST.replace("{url}", url)
 
 
-def _domain(column: str) -> str:
+def domain_sql(column: str) -> str:
     return f"regexp_replace(regexp_replace(lower(trim({column})), '\\.$', ''), '^www\\.', '')"
 
 
 SUPPRESS_DOMAINS_SQL = f"""
-WITH b AS (SELECT DISTINCT {_domain('domain')} AS d FROM domain_blocklist),
-o AS (SELECT *, {_host('source_url')} AS h FROM offer_snapshot)
+WITH b AS (SELECT DISTINCT {domain_sql('domain')} AS d FROM domain_blocklist),
+o AS (SELECT *, {url_host_sql('source_url')} AS h FROM offer_snapshot)
 SELECT source_url, crawl_id, observed_at, name, brand, sku, gtin, price, currency, availability, seller
 FROM o WHERE h IS NULL OR NOT EXISTS (SELECT 1 FROM b WHERE o.h = b.d OR ends_with(o.h, '.' || b.d))
 """
@@ -162,7 +162,7 @@ o AS (SELECT m.merchant_id, o.observed_at FROM offer_snapshot o
       JOIN m ON lower(regexp_replace(o.seller, '^{_WS}+|{_WS}+$', '', 'g')) = m.k),
 a AS (SELECT merchant_id, count(*) AS n, min(observed_at) AS f, max(observed_at) AS l FROM o GROUP BY 1)
 SELECT d.merchant_id, regexp_replace(d.seller_name, '^{_WS}+|{_WS}+$', '', 'g') AS seller_name,
-       {_domain('d.domain')} AS domain, d.market, d.country_code,
+       {domain_sql('d.domain')} AS domain, d.market, d.country_code,
        CAST(coalesce(a.n, 0) AS BIGINT) AS offer_count, a.f AS first_observed_at, a.l AS last_observed_at
 FROM merchant_directory d LEFT JOIN a USING (merchant_id)
 """

@@ -40,7 +40,7 @@ WITH l AS (
          sum(epoch_us(finished_at) - epoch_us(started_at)) FILTER (WHERE finished_at IS NOT NULL) AS us,
          sum(cost_usd) AS cost
   FROM processing_ledger WHERE crawl_id IS NOT NULL GROUP BY crawl_id),
-p AS (SELECT crawl_id, count(*) AS pages, count(DISTINCT {offers_sql._host('source_url')}) AS domains
+p AS (SELECT crawl_id, count(*) AS pages, count(DISTINCT {offers_sql.url_host_sql('source_url')}) AS domains
       FROM web_pages WHERE crawl_id IS NOT NULL GROUP BY crawl_id),
 d AS (SELECT crawl_id, sum(duplicate_count) AS dup
       FROM ({offers_sql.DEDUPLICATE_PAGES_SQL}) WHERE crawl_id IS NOT NULL GROUP BY crawl_id),

@@ -14,9 +14,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerlens.functions.archive import gunzip, record_page
-from offerlens.functions.columns import parse_utc_digits
+from offerlens.functions.columns import host_suffixes, normalize_domain, parse_utc_digits, url_host
+from offerlens.functions.joins import bounded_broadcast
 
 CAPTURE_FIELDS = ["url", "timestamp", "filename", "offset", "length", "digest", "status"]
+SITE_CAPTURE_FIELDS = ["url", "timestamp", "filename", "offset", "length", "digest"]
 CAPTURE_COLUMNS = ["url", "timestamp", "filename", "offset", "length", "digest", "status"]
 
 
@@ -159,6 +161,34 @@ def select_captures(captures: DataFrame, url_pattern: str, collection: str, limi
     )
 
 
+def site_captures(captures: DataFrame, merchants: DataFrame) -> DataFrame:
+    """Successful captures of merchants' sites (collection, domain and the capture), repeats kept.
+
+    A capture belongs to each listed domain that its host equals or lies under. Hosts are split
+    into their suffixes, so all sites are looked up in all crawls by one join on equality.
+    """
+    return (
+        captures.filter(F.col("error").isNull() & (F.col("status") == "200"))
+        .withColumn("domain", F.explode(host_suffixes(url_host("url"))))
+        .join(bounded_broadcast(site_domains(merchants), bound_by=merchants), "domain", "left_semi")
+        .select("collection", "domain", *SITE_CAPTURE_FIELDS)
+    )
+
+
+def site_domains(merchants: DataFrame) -> DataFrame:
+    """Distinct normalized domains of merchants; blank ones are left out."""
+    return merchants.select(normalize_domain("domain").alias("domain")).filter(F.col("domain") != "").distinct()
+
+
+def failed_lookups(collections: DataFrame, merchants: DataFrame, found: DataFrame) -> DataFrame:
+    """(collection, domain, error) of the sites without a capture in a crawl."""
+    # The crawls form one row; every site has an outcome in each.
+    crawls = collections.agg(F.collect_set("collection").alias("collections"))
+    asked = site_domains(merchants).crossJoin(F.broadcast(crawls)).select(F.explode("collections").alias("collection"), "domain")
+    missing = asked.join(found.select("collection", "domain").distinct(), ["collection", "domain"], "left_anti")
+    return missing.withColumn("error", F.concat(F.lit("no successful capture of "), "domain", F.lit(" in "), "collection"))
+
+
 # ---------------------------------------------------------------- archive records
 
 def fetch_archive_records(captures: DataFrame, warc_files: DataFrame) -> DataFrame:
