@@ -135,8 +135,7 @@ def _non_empty(c: str):
 
 def overview_kpis(offers: DataFrame) -> DataFrame:
     """Dashboard headline figures over all candidate rows, as one row."""
-    gtin_ok = F.col("gtin").isNotNull() & (F.col("gtin") != "")
-    product = F.when(gtin_ok, F.col("gtin")).otherwise(F.col("sku"))
+    product = F.coalesce(_non_empty("gtin"), _non_empty("sku"))
     known = F.col("availability").isNotNull() & (F.col("availability") != "")
     stats = offers.agg(
         F.count(F.lit(1)).alias("offer_count"),

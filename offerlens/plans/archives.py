@@ -11,7 +11,7 @@ from offerlens.operators import extract
 from offerlens.plans.offers import domain_sql, url_host_sql
 from offerlens.plans.operations import PARSE_CAPTURE_INDEX_SQL
 from offerlens.session import new_workspace
-from offerlens.sources import archives
+from offerlens.sources import archives, loads
 from offerlens.sources.tables import Tables
 
 DEFAULT_URL_PATTERN = "*.example/p/*"
@@ -131,3 +131,9 @@ def merchant_capture_manifest_job(spark: SparkSession, tables_dir: str, target:
     )
     both = found.withColumn("source_status", F.lit("success")).unionByName(failed.withColumn("source_status", F.lit("failed")), allowMissingColumns=True)
     return both.select("collection", "domain", "source_status", *archives.SITE_CAPTURE_FIELDS, "error")
+
+
+def incremental_archive_load_job(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Load archives not yet loaded into checked offers; returns what is known of each file."""
+    t = Tables(spark, tables_dir)
+    return loads.load_archives(t.warc_files, t.capture_index, target or new_workspace(spark, "archive_load"))

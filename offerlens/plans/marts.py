@@ -111,8 +111,7 @@ FROM c GROUP BY 1, 2, 3
 
 DASHBOARD_OVERVIEW_SQL = """
 SELECT count(*) AS offer_count,
-       count(DISTINCT CASE WHEN gtin IS NOT NULL AND gtin <> '' THEN gtin ELSE sku END)
-         AS product_count,
+       count(DISTINCT coalesce(nullif(gtin, ''), nullif(sku, ''))) AS product_count,
        count(DISTINCT nullif(brand, '')) AS brand_count,
        count(DISTINCT nullif(seller, '')) AS seller_count,
        CASE WHEN count(DISTINCT currency) = 1 THEN min(currency) END AS currency,

@@ -13,11 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 def publish_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Replace the table at ``path`` (data and schema) and return it read back."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    df.write.mode("overwrite").partitionBy(*partition_by or []).parquet(path)
+    # With the schema given, folder names keep their column's type.
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def existing_table(spark: SparkSession, path: str) -> DataFrame | None:

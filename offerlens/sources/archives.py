@@ -8,6 +8,7 @@ JVM and decompresses only that slice; ``archive_pages`` turns records into pages
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -31,15 +32,22 @@ STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END = "end-of-index-line"
 
 
-def _json_object(line: Column) -> Column:
-    """The (key, value) entries of a line that is one JSON object, values as their own text; else NULL.
+def _parsed_once(df: DataFrame, name: str, value: Column) -> DataFrame:
+    """Adds a column that is computed once a row, however often later expressions use it."""
+    return df.select("*", F.explode(F.array(value)).alias(name))
+
+
+def _with_entries(lines: DataFrame) -> DataFrame:
+    """Adds ``entries``: (key, value) of a line that is one JSON object, values as their own text; else NULL.
 
     The parser stops after the first value, so the line is put into a list before a known last
     element: text behind the object then breaks the list or adds elements to it.
     """
-    both = F.from_json(F.concat(F.lit("["), line, F.lit(f',{{"{_END}":""}}]')), "array<map<string,string>>", STRICT_JSON)
-    last = F.map_keys(F.get(both, F.lit(1)))
-    return F.when((F.size(both) == 2) & (F.get(last, F.lit(0)) == _END), F.map_entries(F.get(both, F.lit(0))))
+    wrapped = F.concat(F.lit("["), "line", F.lit(f',{{"{_END}":""}}]'))
+    both = _parsed_once(lines, "_both", F.from_json(wrapped, "array<map<string,string>>", STRICT_JSON))
+    last = F.map_keys(F.get("_both", F.lit(1)))
+    is_object = (F.size("_both") == 2) & (F.get(last, F.lit(0)) == _END)
+    return _parsed_once(both, "entries", F.when(is_object, F.map_entries(F.get("_both", F.lit(0))))).drop("_both")
 
 
 def _entries_of(key: str) -> Column:
@@ -55,7 +63,7 @@ def parse_capture_index(index_lines: DataFrame) -> DataFrame:
     Of a repeated key the last value counts.
     """
     lines = index_lines.filter(~F.col("line").rlike(r"^\s*\z"))
-    lines = lines.select("collection", _json_object(F.col("line")).alias("entries"))
+    lines = _with_entries(lines.select("collection", "line"))
     is_object = F.col("entries").isNotNull()
     found = {name: _entries_of(name) for name in CAPTURE_FIELDS}
     fields = {name: F.try_element_at(entries, F.lit(-1))["value"] for name, entries in found.items()}
@@ -191,40 +199,40 @@ def failed_lookups(collections: DataFrame, merchants: DataFrame, found: DataFram
 
 # ---------------------------------------------------------------- archive records
 
+# Captures up to this number (some 200 bytes each) are brought to the archives.
+BROADCAST_CAPTURES = 500_000
+
+
 def fetch_archive_records(captures: DataFrame, warc_files: DataFrame) -> DataFrame:
     """Each usable capture with ``record`` (its decompressed byte range) and ``error``
     ('missing_file', 'range_out_of_bounds' or 'bad_gzip'); other capture columns pass
     through.
 
-    Files are joined by name and only the capture's slice leaves the join, so an archive's
-    content is never copied per capture past the join; the Python step sees the slice only.
+    The captures of a file travel to it as one list, and only the slices leave it: archives are
+    not moved as long as the captures fit a broadcast. Beyond that, store ``warc_files`` bucketed
+    by file name. The Python step sees slices only.
     """
     usable = captures.filter(F.col("error").isNull()).drop("error")
-    files = warc_files.select(
-        F.col("filename").alias("_file"), F.col("content").alias("_content")
+    columns = usable.columns
+    ranges = usable.groupBy(F.col("filename").alias("_file")).agg(F.collect_list(F.struct(*columns)).alias("_ranges"))
+    held = warc_files.select(F.col("filename").alias("_file"), F.col("content").alias("_content")).join(
+        bounded_broadcast(ranges, BROADCAST_CAPTURES, bound_by=usable), "_file"
     )
-    joined = usable.join(files, usable["filename"] == files["_file"], "left")
     size = F.octet_length("_content")
-    in_range = (
-        (F.col("offset") >= 0) & (F.col("length") >= 0) & (F.try_add("offset", "length") <= size)
-    )
-    sliced = joined.select(
-        *[F.col(c) for c in usable.columns],
-        F.when(F.col("_file").isNull(), F.lit("missing_file"))
-        .when(~in_range, F.lit("range_out_of_bounds"))
-        .alias("_range_error"),
-        F.when(
-            F.col("_file").isNotNull() & in_range,
-            F.substring(F.col("_content"), F.col("offset") + 1, F.col("length")),
-        ).alias("_slice"),
-    )
-    decoded = sliced.withColumn(
-        "record", F.when(F.col("_slice").isNotNull(), gunzip(F.col("_slice")))
+    in_range = (F.col("offset") >= 0) & (F.col("length") >= 0) & (F.try_add("offset", "length") <= size)
+    sliced = held.select("_content", F.inline("_ranges")).select(
+        *columns,
+        F.when(~in_range, F.lit("range_out_of_bounds")).alias("_range_error"),
+        F.when(in_range, F.substring(F.col("_content"), F.col("offset") + 1, F.col("length"))).alias("_slice"),
     )
-    error = F.coalesce(
-        F.col("_range_error"), F.when(F.col("record").isNull(), F.lit("bad_gzip"))
+    decoded = sliced.withColumn("record", F.when(F.col("_slice").isNotNull(), gunzip(F.col("_slice"))))
+    error = F.coalesce(F.col("_range_error"), F.when(F.col("record").isNull(), F.lit("bad_gzip")))
+    fetched = decoded.withColumn("error", error).drop("_range_error", "_slice")
+    names = warc_files.select("filename").filter(F.col("filename").isNotNull())
+    lost = usable.join(names, "filename", "left_anti").select(
+        *columns, F.lit(None).cast("binary").alias("record"), F.lit("missing_file").alias("error")
     )
-    return decoded.withColumn("error", error).drop("_range_error", "_slice")
+    return fetched.unionByName(lost)
 
 
 def archive_pages(records: DataFrame) -> DataFrame:
@@ -236,10 +244,11 @@ def archive_pages(records: DataFrame) -> DataFrame:
     ).drop("_page")
 
 
-def capture_pages(pages: DataFrame) -> DataFrame:
+def capture_pages(pages: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
     """Archive pages of successful captures as web-page rows (source_url, crawl_id,
-    observed_at, html, source_digest)."""
+    observed_at, html, source_digest), after the ``carried`` columns."""
     return pages.filter(F.col("status") == "200").select(
+        *carried,
         F.col("url").alias("source_url"),
         F.col("collection").alias("crawl_id"),
         parse_utc_digits(F.col("timestamp")).alias("observed_at"),

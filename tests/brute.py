@@ -79,36 +79,54 @@ def product_nodes(html: str) -> list[dict]:
     return [node for node, names in zip(nodes, named) if "product" in names]
 
 
-def _shown(value) -> str | None:
-    """An object stands for its name; what isn't text is written as JSON."""
-    inner = value.get("name") if isinstance(value, dict) else value
-    return (inner if isinstance(inner, str) else "" if inner is None else json.dumps(inner)).strip() or None
+def read_text(value) -> str | None:
+    match value:
+        case {"name": inner} if not isinstance(inner, dict):
+            return read_text(inner)
+        case str():
+            return value.strip() or None
+        case None | {}:
+            return json.dumps(value["name"]) if value and value.get("name") else None
+        case _:
+            return json.dumps(value)
 
 
-def _amount(value) -> Decimal | None:
-    digits = "" if value is None or isinstance(value, (bool, dict, list)) else str(value).strip()
+def read_code(value) -> str | None:
+    return (read_text(value) or "").upper() or None
+
+
+def read_amount(value) -> Decimal | None:
+    digits = str(value).strip() if isinstance(value, (str, int, float)) and not isinstance(value, bool) else ""
     return Decimal(digits).quantize(Decimal("0.0001"), ROUND_HALF_UP) if NUMBER.fullmatch(digits) else None
 
 
-def _first_given(fields: dict, *names: str):
-    """The first of the fields that isn't empty, false or zero, else the last one."""
-    return next((fields[n] for n in names if fields.get(n)), fields.get(names[-1]))
+# Each output column after the page's own: where it stands (in the product or in its offer), the
+# fields it comes from, best first, and how they are read.
+OFFER_FIELDS = {
+    "name": ("product", ["name"], read_text),
+    "brand": ("product", ["brand"], read_text),
+    "sku": ("product", ["sku"], read_text),
+    "gtin": ("product", ["gtin13", "gtin"], read_text),
+    "price": ("offer", ["price", "lowPrice"], read_amount),
+    "currency": ("offer", ["priceCurrency"], read_code),
+    "availability": ("offer", ["availability"], read_text),
+    "seller": ("offer", ["seller"], read_text),
+}
 
 
 def offers_of(source_url, crawl_id, observed_at, html) -> list[tuple]:
-    rows = []
+    """Offer rows of a page, by the table above. A product without offers has one empty offer."""
+    sources = []
     for product in product_nodes(html or ""):
-        listed = product.get("offers") or [{}]
-        about = [_shown(product.get(field)) for field in ("name", "brand", "sku")]
-        for offer in listed if isinstance(listed, list) else [listed]:
-            if isinstance(offer, dict):
-                currency = _shown(offer.get("priceCurrency"))
-                rows.append((
-                    source_url, crawl_id, observed_at, *about, _shown(_first_given(product, "gtin13", "gtin")),
-                    _amount(_first_given(offer, "price", "lowPrice")), currency and currency.upper(),
-                    _shown(offer.get("availability")), _shown(offer.get("seller")),
-                ))
-    return rows
+        given = product.get("offers") or {}
+        sources += [{"product": product, "offer": o} for o in (given if isinstance(given, list) else [given]) if isinstance(o, dict)]
+
+    def column(source: dict, place: str, fields: list[str], read):
+        *better, last = fields
+        chosen = [f for f in better if source[place].get(f)] or [last]
+        return read(source[place].get(chosen[0]))
+
+    return [(source_url, crawl_id, observed_at, *(column(s, *rule) for rule in OFFER_FIELDS.values())) for s in sources]
 
 
 def local_reasons(offer: tuple) -> list[str]:

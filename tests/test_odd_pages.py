@@ -26,6 +26,17 @@ def _names(spark, html):
         '<a title="<!-- x">',
         '<div data-x="<script>">',
         '<script type="application/ld+json">{broken</script>',
+        "<!-->",
+        "<!--->",
+        "<!-- a --!>",
+        "<a title=it's>",
+        '<img alt="5" wide">',
+        "<a b = ' > ' c>",
+        "</p x='>'>",
+        "<!doctype html>",
+        "<a href=x/y?a='>",
+        '<a"b>',
+        "<br/><hr / >a < b",
     ],
 )
 def test_good_block_survives(spark, before):
@@ -37,13 +48,26 @@ def test_forms_of_the_type_attribute(spark, attributes):
     assert len(_names(spark, GOOD.replace('type="application/ld+json"', attributes))) == 1
 
 
+@pytest.mark.parametrize("before", ["<!-- a -- >", "<a title='", '<a title = "x>', "<style>", "<!--"])
+def test_block_inside_another_token_is_text(spark, before):
+    assert _names(spark, before + GOOD) == []
+
+
+def test_first_of_two_type_attributes_counts(spark):
+    other = 'type="text/plain"'
+    json_type = 'type="application/ld+json"'
+    assert _names(spark, GOOD.replace(json_type, f"{other} {json_type}")) == []
+    assert len(_names(spark, GOOD.replace(json_type, f"{json_type} {other}"))) == 1
+    assert _names(spark, GOOD.replace(json_type, f"type {json_type}")) == []
+
+
 def test_type_inside_another_value_is_no_type(spark):
     assert _names(spark, GOOD.replace('type="application/ld+json"', """data-x=' type="application/ld+json"'""")) == []
 
 
 @pytest.mark.parametrize("price", ["1e999", "9" * 1500])
 def test_unreadable_price_is_null(spark, price):
-    block = '{"@type":"Product","name":"Pan","offers":{"price":%s}}' % price
+    block = '{"@type":"Product","name":"Pan","offers":{"price":%s,"lowPrice":3}}' % price
     assert _names(spark, f'<script type="application/ld+json">{block}</script>') == [("Pan", None)]
 
 

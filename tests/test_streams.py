@@ -148,7 +148,8 @@ def test_merge_leaves_other_groups_as_they_are(spark, tmp_path):
     assert sorted(float(r.maximum_price) for r in merge.read_mart(spark, mart).collect()) == [2.0, 5.0]
 
 
-def test_refresh_stream_equals_batch(spark, tmp_path):
+def test_page_stream_equals_batch(spark, tmp_path):
+    """Pages in two batches, a restart and a replayed batch leave the tables of one batch over all pages."""
     import json
 
     from offerlens.streaming import refresh
@@ -157,21 +158,38 @@ def test_refresh_stream_equals_batch(spark, tmp_path):
         node = {"@type": "Product", "name": f"P{i % 2}", "gtin13": f"000{i % 2}",
                 "offers": {"price": price, "priceCurrency": currency, "seller": f"S{i}",
                            "availability": "https://schema.org/InStock"}}
-        html = f'<script type="application/ld+json">{json.dumps(node)}</script>'
+        html = f'<script type="application/ld+json">{json.dumps(node)}</script><script type="application/ld+json">{{broken</script>'
         return (f"https://a.example/{i}", "C1", T0 + dt.timedelta(hours=i), html, f"D{i}")
 
-    rows = [page(0, "1.50"), page(1, "2.00"), page(2, "-1", "usd"), page(3, "3.00", None), page(4, "4.00")]
+    rows = [page(0, "1.50"), page(1, "2.00"), page(2, "-1", "usd"), page(3, "3.00", None), page(4, "4.00"), page(4, "4.00"), page(6, "1", "US1")]
     pages = spark.createDataFrame(rows, bronze.PAGE_SCHEMA)
     w = str(tmp_path)
-    pages.filter("source_url < 'https://a.example/3'").coalesce(1).write.json(f"{w}/in/a")
-    pages.filter("source_url >= 'https://a.example/3'").coalesce(1).write.json(f"{w}/in/b")
-    streamed = refresh.refresh_stream(spark, f"{w}/in", f"{w}/stream", f"{w}/ck", file_pattern="*.json",
-                                      max_files_per_trigger=1)
-    batch = refresh.refresh_from_pages(pages, f"{w}/batch")
-    assert sorted(streamed.collect()) == sorted(batch.collect())
-    for name in ("offers", "quarantine", "mart_price_position", "gold_market_daily", "run_metrics"):
-        a = spark.read.parquet(f"{w}/stream/{name}")
-        b = spark.read.parquet(f"{w}/batch/{name}")
+    later = F.col("source_url") >= "https://a.example/3"
+    # The later pages come first.
+    pages.filter(later).coalesce(1).write.json(f"{w}/in/a")
+    pages.filter(~later).coalesce(1).write.json(f"{w}/in/b")
+
+    def run():
+        return refresh.page_to_marts_stream(spark, f"{w}/in", f"{w}/stream", f"{w}/ck", "json", "*.json", max_files_per_trigger=1)
+
+    refresh.refresh_from_pages(pages, f"{w}/batch")
+    gold = as_multiset(spark.read.parquet(f"{w}/batch/gold_market_daily").collect())
+    assert as_multiset(run().collect()) == gold and gold
+
+    replayed = spark.read.parquet(f"{w}/stream/bronze/batch_id=0").select(*bronze.PAGE_COLUMNS)
+    refresh.write_page_batch(spark.createDataFrame(replayed.collect(), bronze.PAGE_SCHEMA), 0, f"{w}/stream")
+    assert as_multiset(run().collect()) == gold
+    for name in ("quarantine", "mart_price_position", "mart_availability_risk", "mart_assortment_gap"):
+        a, b = spark.read.parquet(f"{w}/stream/{name}").drop("batch_id"), spark.read.parquet(f"{w}/batch/{name}")
         assert as_multiset(a.collect()) == as_multiset(b.select(*a.columns).collect()), name
-    counts = {r.table_name: r.row_count for r in batch.collect()}
-    assert counts["offers"] == 3 and counts["quarantine"] == 2
+    counts = {name: spark.read.parquet(f"{w}/stream/{name}").count() for name in ("bronze", "silver", "quarantine", "markup_quarantine")}
+    assert counts == {"bronze": 7, "silver": 4, "quarantine": 3, "markup_quarantine": 7}
+    metrics = spark.read.parquet(f"{w}/stream/run_metrics").first()
+    assert (metrics.source_pages, metrics.product_offer_rows, metrics.valid_offer_rows) == (7, 7, 4)
+
+
+def test_page_stream_without_pages(spark, tmp_path):
+    from offerlens.streaming import refresh
+
+    spark.createDataFrame([], bronze.PAGE_SCHEMA).write.parquet(f"{tmp_path}/in")
+    assert refresh.page_to_marts_stream(spark, f"{tmp_path}/in", f"{tmp_path}/out", f"{tmp_path}/ck").count() == 0
