@@ -125,11 +125,28 @@ def test_language_model_scores_each_text_by_itself(documents):
 
 def test_attention_model_stays_finite_with_large_weights():
     ids, lengths = np.random.default_rng(3).integers(0, 50, 5000).astype(np.int32), np.full(10, 500)
-    model = attention.new_model(np.arange(51) % attention.CLASSES, np.bincount(ids, minlength=51))
+    model = attention.new_model(np.arange(51) % attention.CLASSES, np.bincount(ids, minlength=51), np.arange(51) % 3 == 0)
     model.weights = {name: w * 100 for name, w in model.weights.items()}
     model.weights["bias"] -= 1000
     assert np.isfinite(model.log10(ids, lengths)).all()
-    assert all(np.isfinite(w).all() for w in attention.train(model, ids, lengths).weights.values())
+    assert all(np.isfinite(w).all() for w in attention.train(model, [(ids, lengths)]).weights.values())
+
+
+def test_next_words_and_the_end_add_up_to_one():
+    """With two subwords that start a word and one that continues it, all words can be listed."""
+    start, other, more, end = 0, 1, 2, 3
+    model = attention.new_model(np.array([0, 1, 1, 2]), np.array([50, 20, 30, 40]), np.array([True, True, False, True]), seed=4)
+    for context in ([], [[other, more]], [[start]] * 11):
+        total = 0.0
+        for first in (start, other):
+            for length in range(60):
+                words = [*context, [first] + [more] * length]
+                ids = np.array([i for word in words for i in word] + [end], np.int32)
+                spelled, ended = language_model.spelled_words(model, ids, np.array([len(w) for w in words]), np.array([0, len(words)]))
+                total += 10 ** spelled[-1]
+        ids = np.array([i for word in context for i in word] + [end], np.int32)
+        _, ended = language_model.spelled_words(model, ids, np.array([len(w) for w in context], np.int64), np.array([0, len(context)]))
+        assert total + 10 ** ended[0] == pytest.approx(1, abs=1e-4)
 
 
 def test_attention_model_learns_from_all_texts(monkeypatch, spark):
@@ -139,6 +156,7 @@ def test_attention_model_learns_from_all_texts(monkeypatch, spark):
     counts = np.bincount([i for word in ("common", "even", "common", "odd") for i in subwords.encode(word)], minlength=subwords.get_piece_size() + 1)
     monkeypatch.setattr(language_model, "TASK_WORDS", 3000)
     model = language_model.train_attention(texts, subwords.serialized_model_proto(), 12000)
+    counts[-1] = 2  # each text has an end
     expected = counts * 2000 + 0.1
     assert model.shares == pytest.approx(np.log10(expected / np.bincount(model.classes, expected)[model.classes]))
     again = language_model.train_attention(texts.repartition(7), subwords.serialized_model_proto(), 12000)
