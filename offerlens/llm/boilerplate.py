@@ -76,29 +76,31 @@ def _placed_lines(documents: DataFrame, shared: DataFrame) -> DataFrame:
     return found.join(shared, KEY).groupBy(*TEXT, "place").agg(*(F.min(c).alias(c) for c in [*KEY, "before", "after"]))
 
 
-def _usual_neighbours(placed: DataFrame, changing: int) -> DataFrame:
-    """(line1, line2, usual_before, usual_after): a line's most frequent neighbour on each side.
+def _usual_neighbours(placed: DataFrame, min_sites: int) -> DataFrame:
+    """(line1, line2, usual_before, usual_after): the neighbour that a line has in over half of its places.
 
-    It is NULL where neighbours change: there are ``changing`` or more, and none in over half of
-    the places. Fewer ones can be edits of a copied page.
+    It is NULL where neighbours change. Edits of a copied page leave most neighbours as they are.
+    A copied text counts once: lines of fewer than ``min_sites`` different texts only reach that
+    many sites as copies, and keep the neighbour they have most often.
     """
     sides = F.array(*(F.struct(F.lit(side).alias("side"), F.col(side).alias("near")) for side in ("before", "after")))
     counts = placed.select(*KEY, F.inline(sides)).groupBy(*KEY, "side", "near").agg(F.count(F.lit(1)).alias("n"))
     of = lambda side, value: F.when(F.col("side") == side, value)
     most = {side: F.max(of(side, F.struct("n", "near"))) for side in ("before", "after")}
-    fixed = {side: (m["n"] * 2 > F.sum(of(side, F.col("n")))) | (F.count(of(side, F.lit(1))) < changing) for side, m in most.items()}
+    places = {side: F.sum(of(side, F.col("n"))) for side in most}
+    fixed = {side: (m["n"] * 2 > places[side]) | (places[side] < min_sites) for side, m in most.items()}
     usual = [F.when(fixed[side], m["near"]).alias(f"usual_{side}") for side, m in most.items()]
     return counts.groupBy(*KEY).agg(*usual)
 
 
-def _removed_lines(documents: DataFrame, shared: DataFrame, few: bool, changing: int) -> DataFrame:
+def _removed_lines(documents: DataFrame, shared: DataFrame, few: bool, min_sites: int) -> DataFrame:
     """(_text1, _text2, _removed): hashes of the boilerplate lines of each distinct text.
 
     Lines that usually stand together form a block. A block is boilerplate if one of its lines has
     changing neighbours on a side; in a copied page each line has its usual ones.
     """
     placed = _placed_lines(documents, shared).checkpoint()
-    usual = _usual_neighbours(placed, changing)
+    usual = _usual_neighbours(placed, min_sites)
     placed = placed.join(F.broadcast(usual) if few else usual, KEY)
     order = Window.partitionBy(*TEXT).orderBy("place")
     last = lambda name: F.lag(name).over(order)
@@ -109,10 +111,11 @@ def _removed_lines(documents: DataFrame, shared: DataFrame, few: bool, changing:
     return placed.where("loose").groupBy(*TEXT).agg(F.collect_set("line1").alias("_removed"))
 
 
-def remove_boilerplate(documents: DataFrame, min_sites: int = 10, site: str = "source") -> DataFrame:
+def remove_boilerplate(documents: DataFrame, min_sites: int = 10, site: str = "source", counts: bool = True) -> DataFrame:
     """The documents with boilerplate lines taken out of their texts, plus two line counts.
 
-    ``n_lines`` counts a text's lines and ``n_removed`` those taken out. Boilerplate stands beside
+    ``n_lines`` counts a text's lines and ``n_removed`` those taken out; they replace columns of
+    these names. Without ``counts`` the columns stay those of ``documents``. Boilerplate stands beside
     changing lines; shared lines that keep their neighbours belong to a page that many sites
     copy, and stay for document deduplication. Lines are compared without the spaces around them; blank lines stay. NULL and empty texts stay as
     they are, a NULL site counts as no site, repeated rows change alike, and every other column
@@ -122,7 +125,7 @@ def remove_boilerplate(documents: DataFrame, min_sites: int = 10, site: str = "s
     shared = boilerplate_lines(documents, min_sites, site).checkpoint()
     few = shared.count() <= BROADCAST_LINES
     # Equal texts lose equal lines, so the lines to remove are kept by text, not by row.
-    removed = _removed_lines(documents, F.broadcast(shared) if few else shared, few, -(-min_sites // 2))
+    removed = _removed_lines(documents, F.broadcast(shared) if few else shared, few, min_sites)
     text1, text2 = _hashes(F.col("text"))
     marked = documents.withColumns({"_text1": text1, "_text2": text2}).join(removed, TEXT, "left")
     kept = F.filter(_lines(F.col("text")), lambda line: ~F.array_contains("_removed", F.xxhash64(F.trim(line))))
@@ -132,8 +135,9 @@ def remove_boilerplate(documents: DataFrame, min_sites: int = 10, site: str = "s
     new = {"text": F.coalesce("_kept", "text")}
     if "n_chars" in documents.columns:
         new["n_chars"] = F.when(F.col("_kept").isNotNull(), F.length("_kept").cast(documents.schema["n_chars"].dataType)).otherwise(F.col("n_chars"))
-    columns = [new[c].alias(c) if c in new else F.col(f"`{c}`") for c in documents.columns]
-    return marked.select(*columns, n_lines.alias("n_lines"), (n_lines - n_kept).alias("n_removed"))
+    added = {"n_lines": n_lines, "n_removed": n_lines - n_kept} if counts else {}
+    columns = [new[c].alias(c) if c in new else F.col(f"`{c}`") for c in documents.columns if c not in added]
+    return marked.select(*columns, *(column.alias(name) for name, column in added.items()))
 
 
 def remove_boilerplate_job(spark: SparkSession, tables_dir: str) -> DataFrame:

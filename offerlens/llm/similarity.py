@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -31,7 +31,7 @@ from offerlens.sources.tables import read_table
 SKETCH_BITS = 22
 SKETCH_PARTS = 64
 # Seeds of the further token orders, in which longer prefixes must share several tokens.
-OTHER_ORDERS = (0x51ED270B,)
+OTHER_ORDERS = (0x51ED270B, 0x2545F491)
 EXTRA_PERCENT = 6
 # Document keys up to this many (8 to 16 bytes each) are broadcast to pick texts; more are joined.
 BROADCAST_KEYS = 4_000_000
@@ -278,8 +278,9 @@ def near_duplicates(documents: DataFrame, size: int = 4, percent: int = 85) -> D
         .checkpoint()
     )
     postings = classes.select("class", "n", F.posexplode("prefix").alias("at", "token"))
-    sets = F.count(F.lit(1)).over(Window.partitionBy("token"))
-    shared = postings.withColumn("sets", sets).where("sets > 1").drop("sets").checkpoint()
+    # Counts are combined before they are shuffled, and a join can split a very frequent token.
+    several = postings.groupBy("token").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1")
+    shared = postings.join(several.select("token"), "token").checkpoint()
 
     pair = [F.least("class", "other").alias("a"), F.greatest("class", "other").alias("b")]
     hubs = shared.groupBy("token").agg(F.min(F.struct("at", "n", "class")).alias("hub"))

@@ -156,10 +156,14 @@ def _hash_runs(block: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
 
 def gram_hashes(data: np.ndarray, size: int) -> np.ndarray:
     """Hash of the ``size`` bytes that start at each place (for sizes up to LONG_WORD)."""
-    up, down = _powers(1 << max(len(data), 1).bit_length())
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_VALUES[data] * up[: len(data)], out=sums[1:])
-    return mix((sums[size:] - sums[:-size]) * down[: max(len(sums) - size, 0)])
+    up, down = _powers(1 << min(max(len(data), 1), BLOCK_BYTES + size).bit_length())
+    hashes = np.zeros(max(len(data) - size + 1, 0), np.uint64)
+    for at in range(0, len(hashes), BLOCK_BYTES):
+        part = data[at : at + BLOCK_BYTES + size - 1]
+        sums = np.zeros(len(part) + 1, np.uint64)
+        np.cumsum(_BYTE_VALUES[part] * up[: len(part)], out=sums[1:])
+        hashes[at : at + BLOCK_BYTES] = mix((sums[size:] - sums[:-size]) * down[: len(sums) - size])
+    return hashes
 
 
 def window_hashes(words: Words, size: int, step: int = 1) -> tuple[np.ndarray, np.ndarray]:

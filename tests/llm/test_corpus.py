@@ -228,6 +228,32 @@ def test_short_pages_lose_boilerplate_and_copied_pages_stay(spark):
     assert got == {i: f"Own {i}" if i < 12 else text for i, text, _ in rows}
 
 
+def test_footer_after_a_few_different_lines_is_boilerplate(spark):
+    """120 pages of 30 sites end in one of four lines and the footer."""
+    rows = [(i, f"Own text {i}\nEnd of part {i % 4}\nA footer", f"site{i // 4}", "kept", 7) for i in range(120)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string, n_lines string, n_removed int")
+    found = boilerplate.remove_boilerplate(table).collect()
+    assert all("footer" not in r.text and r.n_lines == 3 for r in found)
+    plain = boilerplate.remove_boilerplate(table, counts=False)
+    assert plain.columns == table.columns and {(r.n_lines, r.n_removed) for r in plain.collect()} == {("kept", 7)}
+
+
+def test_lines_equal_an_exact_count_of_sites(spark):
+    """Lines in changing surroundings go if ten distinct sites or more have them, whatever their frequency."""
+    rng = random.Random(8)
+    shared = [f"Shared line {k}" for k in range(24)]
+    rows = []
+    for i in range(900):
+        site, picked = rng.randrange(25), rng.sample(range(24), 3)
+        # Line k is only on the first k + 1 sites.
+        lines = [line for k in picked if site <= k for line in (f"Own {i} {k}", shared[k])]
+        rows.append((i, "\n".join([*lines, f"End {i}"]), f"site{site}"))
+    sites = {line: {site for _, text, site in rows if line in text.split("\n")} for line in shared}
+    found = boilerplate.remove_boilerplate(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    expected = {i: "\n".join(line for line in text.split("\n") if len(sites.get(line, ())) < 10) for i, text, _ in rows}
+    assert {r.doc_id: r.text for r in found} == expected
+
+
 def test_toxicity_on_held_out_documents(spark):
     rng = random.Random(5)
     prose = lambda n: [f"w{rng.randint(0, 200)}" for _ in range(n)]
