@@ -33,6 +33,8 @@ SKETCH_PARTS = 64
 # Seeds of the further token orders, in which longer prefixes must share several tokens.
 OTHER_ORDERS = (0x51ED270B, 0x2545F491)
 EXTRA_PERCENT = 6
+# About how many documents of a token the others meet before all that are still apart meet.
+LEADERS = 48
 # Document keys up to this many (8 to 16 bytes each) are broadcast to pick texts; more are joined.
 BROADCAST_KEYS = 4_000_000
 
@@ -205,6 +207,24 @@ def _groups(edges: DataFrame) -> DataFrame:
     return connected_labels(both.select(F.col("src").alias("v")).distinct(), both).withColumnRenamed("v", "class")
 
 
+def _apart(shared: DataFrame, links: DataFrame, leaders: int | None) -> DataFrame:
+    """Pairs of postings (class, n, at) and (other, other_n, other_at) of a token that no links join yet.
+
+    With ``leaders``, the others are about so many of the token's classes, the same ones for
+    tokens of the same classes.
+    """
+    labelled = shared.join(_groups(links), "class", "left").withColumn("label", F.coalesce("label", "class"))
+    mixed = labelled.groupBy("token").agg(F.min("label").alias("least"), F.max("label").alias("most"), F.count(F.lit(1)).alias("classes"))
+    labelled = labelled.join(mixed.where("least < most").select("token", "classes"), "token").select("token", "class", "n", "at", "label", "classes").checkpoint()
+    others = labelled
+    if leaders:
+        place = F.pmod(F.xxhash64("class"), F.lit(1 << 20)) * F.col("classes")
+        others = labelled.where(place < leaders << 20)
+    others = others.select("token", *(F.col(c).alias(o) for c, o in (("class", "other"), ("n", "other_n"), ("at", "other_at"), ("label", "other_label"))))
+    once = F.col("class") != F.col("other") if leaders else F.col("class") < F.col("other")
+    return labelled.join(others, (labelled["token"] == others["token"]) & once & (F.col("label") != F.col("other_label")))
+
+
 def _row_keys(id: str) -> list[F.Column]:
     """128 bits of hash of a document's id and text: rows that repeat have equal ones."""
     return [F.xxhash64(id, "text").alias("row1"), F.xxhash64(F.lit(1), id, "text").alias("row2")]
@@ -288,15 +308,11 @@ def near_duplicates(documents: DataFrame, size: int = 4, percent: int = 85) -> D
     to_hubs = shared.join(hubs, "token").where((F.col("class") != F.col("other")) & _may_link(percent))
     links = _linked(texts, classes, to_hubs.select(*pair).distinct(), size, percent)
 
-    labelled = shared.join(_groups(links), "class", "left").withColumn("label", F.coalesce("label", "class"))
-    mixed = labelled.groupBy("token").agg(F.min("label").alias("least"), F.max("label").alias("most"))
-    labelled = labelled.join(mixed.where("least < most").select("token"), "token").select("token", "class", "n", "at", "label").checkpoint()
-    others = labelled.select("token", *(F.col(c).alias(o) for c, o in (("class", "other"), ("n", "other_n"), ("at", "other_at"), ("label", "other_label"))))
-    apart = labelled.join(
-        others,
-        (labelled["token"] == others["token"]) & (F.col("class") < F.col("other")) & (F.col("label") != F.col("other_label")) & _may_link(percent),
-    )
-    links = links.unionByName(_linked(texts, classes, apart.select(*pair).distinct(), size, percent))
+    # Near copies are often too far from the hub but close to many others. Meeting a limited number of
+    # leaders joins nearly all of them, so that few are left to be compared with all others.
+    for leaders in (LEADERS, None):
+        apart = _apart(shared, links, leaders).where(_may_link(percent))
+        links = links.unionByName(_linked(texts, classes, apart.select(*pair).distinct(), size, percent))
 
     members = classes.select("class", "high", "low", "smallest").join(_groups(links), "class", "left")
     members = members.withColumn("label", F.coalesce("label", "class"))
