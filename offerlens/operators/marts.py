@@ -57,15 +57,18 @@ def price_position(staged: DataFrame) -> DataFrame:
     return agg.withColumn("average_price_index", index).drop("_price_sum")
 
 
-def offer_price_index(staged: DataFrame) -> DataFrame:
+def offer_price_index(staged: DataFrame, count_sellers: bool = False) -> DataFrame:
     """Each staged offer with its group's interpolated median and price / median.
 
+    With ``count_sellers`` it also has the group's number of distinct sellers (group_seller_count).
+
     The median is a grouped aggregate joined back on the group key (null-safe), which AQE
     can split for a hot key, instead of a window over the whole group.
     """
     keyed = _staged_keys(staged)
+    sellers = [F.count_distinct("seller").alias("group_seller_count")] if count_sellers else []
     medians = keyed.groupBy(*PRICE_KEYS).agg(
-        F.median(F.col("price").cast("double")).alias("market_median_price")
+        F.median(F.col("price").cast("double")).alias("market_median_price"), *sellers
     )
     m = medians.alias("m")
     k = keyed.alias("k")
@@ -78,6 +81,7 @@ def offer_price_index(staged: DataFrame) -> DataFrame:
             F.col("m.market_median_price") != 0,
             F.col("k.price").cast("double") / F.col("m.market_median_price"),
         ).alias("price_index"),
+        *([F.col("m.group_seller_count")] if count_sellers else []),
     )
 
 
@@ -230,27 +234,24 @@ def stockout_trend(staged: DataFrame) -> DataFrame:
 
 def price_outliers(indexed: DataFrame, min_sellers: int = 3, band: float = 0.25) -> DataFrame:
     """Offers whose price index lies outside 1 +/- band, in groups with at least
-    ``min_sellers`` distinct sellers."""
-    sellers = indexed.groupBy(*PRICE_KEYS).agg(F.count_distinct("seller").alias("group_seller_count"))
-    covered = sellers.filter(F.col("group_seller_count") >= min_sellers)
-    i = indexed.alias("i")
-    s = covered.alias("s")
-    cond = [F.col(f"i.{c}").eqNullSafe(F.col(f"s.{c}")) for c in PRICE_KEYS]
-    joined = i.join(s, cond, "inner")
+    ``min_sellers`` distinct sellers.
+
+    ``indexed`` comes from ``offer_price_index`` with seller counts.
+    """
     direction = (
-        F.when(F.col("i.price_index") > 1 + band, F.lit("above"))
-        .when(F.col("i.price_index") < 1 - band, F.lit("below"))
+        F.when(F.col("price_index") > 1 + band, F.lit("above"))
+        .when(F.col("price_index") < 1 - band, F.lit("below"))
     )
-    return joined.select(
-        F.col("i.source_url"),
-        F.col("i.seller"),
-        F.col("i.product_key"),
-        F.col("i.currency"),
-        F.col("i.observation_date"),
-        F.col("i.price"),
-        F.col("i.market_median_price"),
-        F.col("i.price_index"),
-        F.col("s.group_seller_count"),
+    return indexed.filter(F.col("group_seller_count") >= min_sellers).select(
+        "source_url",
+        "seller",
+        "product_key",
+        "currency",
+        "observation_date",
+        "price",
+        "market_median_price",
+        "price_index",
+        "group_seller_count",
         direction.alias("direction"),
     ).filter(F.col("direction").isNotNull())
 

@@ -378,10 +378,15 @@ def market_alerts_job(spark: SparkSession, tables_dir: str, min_sellers: int = 3
     return kpis.market_alerts(staged, t.processing_ledger, _facts(spark, tables_dir), min_sellers)
 
 
-def executive_kpis_job(spark: SparkSession, tables_dir: str, threshold: float = 5.0) -> DataFrame:
+def executive_kpis_job(
+    spark: SparkSession, tables_dir: str, threshold: float = 5.0, target: str | None = None
+) -> DataFrame:
     """Executive overview per market and day, including elevated risk events."""
     t = Tables(spark, tables_dir)
-    facts = _facts(spark, tables_dir)
+    target = target or new_workspace(spark, "executive_kpis")
+    # Read three times: by the counts, and by the medians of each market and of all markets.
+    columns = ["market", "observation_date", "is_valid", "product_id", "merchant_id", "availability", "price", "currency"]
+    facts = sinks.publish_table(_facts(spark, tables_dir).select(*columns), f"{target}/offer_facts")
     facts_risk = risk.risk_event_facts(risk.current_events(t.news_events), t.org_aliases)
     elevated = risk.elevated_risk_events(facts_risk, threshold)
     return kpis.executive_kpis(facts, kpis.median_price_index(facts), elevated)

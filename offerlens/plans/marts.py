@@ -293,7 +293,7 @@ def price_outliers_job(
     spark: SparkSession, tables_dir: str, min_sellers: int = 3, band: float = 0.25
 ) -> DataFrame:
     """Offers priced outside 1 +/- band of the group median, with enough sellers."""
-    return marts.price_outliers(marts.offer_price_index(_staged(spark, tables_dir)), min_sellers, band)
+    return marts.price_outliers(marts.offer_price_index(_staged(spark, tables_dir), count_sellers=True), min_sellers, band)
 
 
 def mart_tables(staged: DataFrame) -> dict[str, DataFrame]:

@@ -15,6 +15,19 @@ EVENT_SCHEMA = "export_file string, row_no long, fields array<string>"
 LEDGER_SCHEMA = "file_name string, checksum string, fetch_id long, status string, records_read long, batch_id long"
 
 
+def _files_to_ingest(exports: DataFrame, earlier: DataFrame) -> DataFrame:
+    """(export_file, checksum, fetch_id): listed and waiting files that no earlier batch ingested."""
+    waiting = earlier.filter(F.col("status") == "waiting").select("export_file", "checksum", "fetch_id")
+    return (
+        exports.filter(F.col("export_file").isNotNull())
+        .select("export_file", F.col("md5").alias("checksum"), "fetch_id")
+        .unionByName(waiting)
+        .groupBy("export_file")
+        .agg(F.min_by("checksum", "fetch_id").alias("checksum"), F.min("fetch_id").alias("fetch_id"))
+        .join(earlier.filter(F.col("status") == "succeeded").select("export_file"), "export_file", "left_anti")
+    )
+
+
 def ingest_manifest_batch(
     manifests: DataFrame, batch_id: int, event_rows: DataFrame, target: str
 ) -> None:
@@ -24,26 +37,15 @@ def ingest_manifest_batch(
     rows have not arrived is recorded as waiting; every later batch looks for it again."""
     spark = manifests.sparkSession
     exports = select_event_exports(manifests).persist()
+    earlier = table_or_empty(spark, f"{target}/ledger", LEDGER_SCHEMA).filter(F.col("batch_id") < batch_id)
+    new_files = _files_to_ingest(exports, earlier.withColumnRenamed("file_name", "export_file")).persist()
     try:
         failed = exports.filter(F.col("error").isNotNull()).select("fetch_id", "fetched_at", "error")
         write_batch_partition(failed, f"{target}/failed_fetches", batch_id)
-        earlier = table_or_empty(spark, f"{target}/ledger", LEDGER_SCHEMA).filter(
-            F.col("batch_id") < batch_id
-        )
-        listed = (
-            exports.filter(F.col("export_file").isNotNull())
-            .groupBy("export_file")
-            .agg(F.min_by("md5", "fetch_id").alias("checksum"), F.min("fetch_id").alias("fetch_id"))
-        )
-        earlier = earlier.withColumnRenamed("file_name", "export_file")
-        waiting = earlier.filter(F.col("status") == "waiting").select("export_file", "checksum", "fetch_id")
-        new_files = (
-            listed.unionByName(waiting)
-            .groupBy("export_file")
-            .agg(F.min_by("checksum", "fetch_id").alias("checksum"), F.min("fetch_id").alias("fetch_id"))
-            .join(earlier.filter(F.col("status") == "succeeded").select("export_file"), "export_file", "left_anti")
-        )
-        rows = event_rows.join(new_files.select("export_file"), "export_file", "left_semi")
+        # Lets the scan skip the events of files that come before or after the new ones.
+        first, last = new_files.agg(F.min("export_file"), F.max("export_file")).first()
+        rows = event_rows.filter(F.col("export_file").between(F.lit(first), F.lit(last)))
+        rows = rows.join(new_files.select("export_file"), "export_file", "left_semi")
         write_batch_partition(rows, f"{target}/events", batch_id)
         read_back = table_or_empty(spark, f"{target}/events", EVENT_SCHEMA + ", batch_id long").filter(
             F.col("batch_id") == batch_id
@@ -58,6 +60,7 @@ def ingest_manifest_batch(
         )
         write_batch_partition(ledger, f"{target}/ledger", batch_id)
     finally:
+        new_files.unpersist()
         exports.unpersist()
 
 
