@@ -31,12 +31,17 @@ UNKNOWN_LANGUAGE = "und"
 BREAKS = b".,;:!?\n\x0b\x0c\r"
 WORD_BYTES = byte_set(bytes(b for b in range(128) if b not in BREAKS + b" \t"))
 BREAK_BYTES = np.isin(np.arange(256), list(BREAKS))
-SLICE_BYTES = 6 << 20
+SLICE_BYTES = 2 << 20
 BLOCK_WORDS = 1 << 20
+# Distinct phrases and words that a task gathers before it passes them on; words of text for each range of keys.
+WAITING_PHRASES = 1 << 22
+WAITING_WORDS = 1 << 20
+PART_WORDS = 1 << 21
 BASE = np.uint64(0x9E3779B97F4A7C15 | 1)
 # Bits of the filter for each frequent phrase, and the most bits it ever has (32 MB).
 BITS_PER_PHRASE = 32
 MOST_BITS = 1 << 28
+GROUPS = 64
 
 
 def _language_hashes(languages: pa.Array) -> np.ndarray:
@@ -49,10 +54,21 @@ def _word_stream(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndar
     """(hash, piece, text number, start, end) of all words of a batch (lang, text), in order."""
     data, offsets = text_bytes(batch.column("text"))
     words = find_words(data, offsets, WORD_BYTES, lower=True)
-    cuts = np.union1d(np.flatnonzero(BREAK_BYTES[data]), offsets[:-1])
     owners = words.owners
     hashes = mix(words.hashes + _language_hashes(batch.column("lang"))[owners])
-    return hashes, np.searchsorted(cuts, words.starts, "right"), owners, words.starts, words.ends
+    # A piece starts at the first word after a break, and at the first word of a text.
+    begins = np.zeros(len(hashes) + 1, np.int32)
+    begins[np.searchsorted(words.starts, np.flatnonzero(BREAK_BYTES[data]))] = 1
+    begins[words.first[:-1]] = 1
+    return hashes, np.cumsum(begins[:-1], dtype=np.int32), owners, words.starts, words.ends
+
+
+def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(a place of each distinct key, how often that key occurs)."""
+    order = np.argsort(keys)
+    ordered = keys[order]
+    first = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1])[: len(keys)])
+    return order[first], np.diff(np.append(first, len(keys)))
 
 
 def _texts(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
@@ -66,12 +82,26 @@ def count_words(documents: DataFrame) -> DataFrame:
     """How often each word (lang, word, text) occurs in documents (lang, text), as ``f``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting: list[pa.RecordBatch] = []
         for batch in sliced(batches, size=SLICE_BYTES):
             hashes, _, owners, starts, ends = _word_stream(batch)
-            words, first, n = np.unique(hashes, return_index=True, return_counts=True)
+            first, n = _distinct(hashes)
             texts = _texts(text_bytes(batch.column("text"))[0], starts[first], ends[first])
-            columns = [batch.column("lang").take(pa.array(owners[first])), pa.array(words.view(np.int64)), texts, pa.array(n)]
-            yield pa.RecordBatch.from_arrays(columns, ["lang", "word", "text", "f"])
+            columns = [batch.column("lang").take(pa.array(owners[first])), pa.array(hashes[first].view(np.int64)), texts, pa.array(n)]
+            waiting.append(pa.RecordBatch.from_arrays(columns, ["lang", "word", "text", "f"]))
+            if sum(found.num_rows for found in waiting) > WAITING_WORDS:
+                yield _added(waiting)
+                waiting = []
+        if waiting:
+            yield _added(waiting)
+
+    def _added(found: list[pa.RecordBatch]) -> pa.RecordBatch:
+        words = pa.concat_batches(found)
+        hashes, counts = (words.column(c).to_numpy() for c in ("word", "f"))
+        order = np.argsort(hashes)
+        first = np.flatnonzero(np.append(True, np.diff(hashes[order]) != 0)[: len(order)])
+        words = words.take(pa.array(order[first]))
+        return words.set_column(3, "f", pa.array(np.add.reduceat(counts[order], first) if len(first) else counts))
 
     found = documents.select("lang", "text").mapInArrow(count, "lang string, word long, text string, f long")
     return found.groupBy("lang", "word", "text").agg(F.sum("f").alias("f"))
@@ -105,22 +135,39 @@ def phrase_filter(phrases: DataFrame, size: int) -> np.ndarray:
     return bitmap.view(np.uint8)
 
 
-def count_phrases(documents: DataFrame, sizes: range, known: np.ndarray, known_size: int) -> DataFrame:
-    """How often each phrase (``words``) of the given sizes occurs, as ``f``.
+def _summed(words: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(key, words, count) of each distinct phrase, a row of ``words``, in the order of keys."""
+    keys = mix(reduce(lambda keys, word: keys * BASE + word, words.T, np.zeros(len(words), np.uint64)))
+    order = np.argsort(keys)
+    keys = keys[order]
+    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
+    return keys[first], words[order[first]], np.add.reduceat(counts[order], first) if len(first) else counts
+
 
-    Phrases count only where each ``known_size`` words of theirs are in the bitmap ``known``.
+def count_phrases(documents: DataFrame, sizes: range, known: np.ndarray, known_size: int, least: int, parts: int) -> DataFrame:
+    """How often each phrase (``words``) of the given sizes occurs, as ``f``, where that is ``least`` or more.
+
+    Phrases count only where each ``known_size`` words of theirs are in the bitmap ``known``. Each
+    task adds up its own phrases and deals them out by key; then each of ``parts`` ranges of keys is
+    added up on its own.
     """
     shared = documents.sparkSession.sparkContext.broadcast(known)
+    edges = np.array([(i << 64) // parts for i in range(1, parts)], np.uint64)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bitmap = shared.value
+        waiting = {size: [] for size in sizes}
         for batch in sliced(batches, size=SLICE_BYTES):
             hashes, pieces, *_ = _word_stream(batch)
             for at in range(0, len(hashes), BLOCK_WORDS):
                 block = slice(at, at + BLOCK_WORDS + max(sizes) - 1)
-                yield from _counted(hashes[block], pieces[block], bitmap)
-
-    def _counted(hashes: np.ndarray, pieces: np.ndarray, bitmap: np.ndarray) -> Iterator[pa.RecordBatch]:
+                for size, words, found in _counted(hashes[block], pieces[block], shared.value):
+                    waiting[size].append((words, found))
+                    if sum(len(f) for _, f in waiting[size]) > WAITING_PHRASES:
+                        yield _dealt(size, waiting[size])
+                        waiting[size] = []
+        yield from (_dealt(size, found) for size, found in waiting.items() if found)
+
+    def _counted(hashes: np.ndarray, pieces: np.ndarray, bitmap: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         places = _keys(hashes, known_size) & np.uint64(len(bitmap) * 8 - 1)
         frequent = bitmap[places >> np.uint64(3)] >> (places & np.uint64(7)).astype(np.uint8) & 1 == 1
         for size in sizes:
@@ -130,13 +177,28 @@ def count_phrases(documents: DataFrame, sizes: range, known: np.ndarray, known_s
             for k in range(size - known_size + 1):
                 inside &= frequent[k : k + n]
             starts = np.flatnonzero(inside)
-            _, first, found = np.unique(_keys(hashes, size)[starts], return_index=True, return_counts=True)
-            words = hashes[starts[first][:, None] + np.arange(size)].reshape(-1).view(np.int64)
-            ends = np.arange(len(first) + 1, dtype=np.int32) * size
-            yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(pa.array(ends), pa.array(words)), pa.array(found)], ["words", "f"])
-
-    found = documents.select("lang", "text").mapInArrow(count, "words array<long>, f long")
-    return found.groupBy("words").agg(F.sum("f").alias("f"))
+            first, found = _distinct(_keys(hashes, size)[starts])
+            yield size, hashes[starts[first][:, None] + np.arange(size)], found
+
+    def _dealt(size: int, found: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        keys, words, counts = _summed(*map(np.concatenate, zip(*found)))
+        ends = np.concatenate([[0], np.searchsorted(keys, edges), [len(keys)]])
+        blocks = [
+            pa.Array.from_buffers(pa.binary(), parts, [None, pa.py_buffer((ends * width).astype(np.int32)), pa.py_buffer(values)])
+            for values, width in ((np.ascontiguousarray(words), 8 * size), (counts.astype(np.int64), 8))
+        ]
+        return pa.RecordBatch.from_arrays([pa.array([size] * parts), pa.array(range(parts)), *blocks], ["size", "part", "words", "counts"])
+
+    def add(key: tuple[pa.Scalar, ...], blocks: pa.Table) -> pa.Table:
+        words, counts = (np.frombuffer(b"".join(blocks[c].to_pylist()), np.uint64) for c in ("words", "counts"))
+        size = key[0].as_py()
+        _, words, counts = _summed(words.reshape(-1, size), counts.astype(np.int64))
+        words, counts = words[counts >= least], counts[counts >= least]
+        ends = np.arange(len(counts) + 1, dtype=np.int32) * size
+        return pa.table({"words": pa.ListArray.from_arrays(ends, words.reshape(-1).view(np.int64)), "f": counts})
+
+    found = documents.select("lang", "text").mapInArrow(count, "size long, part long, words binary, counts binary")
+    return found.groupBy("size", "part").applyInArrow(add, "words array<long>, f long")
 
 
 def association(a: str, n: str, left: Column, right: Column) -> Column:
@@ -181,8 +243,9 @@ def collocations(documents: DataFrame, least: int = 100, top: int = 2000) -> Dat
     totals = words.groupBy("lang").agg(F.sum("f").alias("n"))
     frequent = words.filter(F.col("f") >= least)
     singles = frequent.select(F.array("word").alias("words"), "f", "lang")
-    pairs = stored(count_phrases(texts, range(2, 3), phrase_filter(singles, 1), 1).filter(F.col("f") >= least), "pairs")
-    longer = stored(count_phrases(texts, range(3, LONGEST + 1), phrase_filter(pairs, 2), 2).filter(F.col("f") >= least), "longer")
+    parts = (totals.agg(F.sum("n")).first()[0] or 0) // PART_WORDS + 1
+    pairs = stored(count_phrases(texts, range(2, 3), phrase_filter(singles, 1), 1, least, parts), "pairs")
+    longer = stored(count_phrases(texts, range(3, LONGEST + 1), phrase_filter(pairs, 2), 2, least, parts), "longer")
 
     phrases = singles.join(totals, "lang").unionByName(pairs.unionByName(longer), allowMissingColumns=True)
     merged = _parts(_parts(phrases, F.col("words"), "left"), F.reverse("words"), "right")
@@ -196,7 +259,10 @@ def collocations(documents: DataFrame, least: int = 100, top: int = 2000) -> Dat
     scored = whole.withColumn("cut", F.array_min(F.array(*cuts))).select("lang", "words", F.col("f").alias("a"), "cut.l", "cut.r", "n", "cut.score")
 
     best = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"))
-    leading = scored.withColumn("place", F.rank().over(best)).filter(F.col("place") <= top).drop("place")
+    # A language's phrases compete in groups first, so that no task sorts all of them.
+    group = Window.partitionBy("lang", F.pmod(F.xxhash64("words"), F.lit(GROUPS))).orderBy(F.desc("score"), F.desc("a"))
+    leading = scored.withColumn("place", F.rank().over(group)).filter(F.col("place") <= top)
+    leading = leading.withColumn("place", F.rank().over(best)).filter(F.col("place") <= top).drop("place")
     spelled = (
         leading.select("*", F.posexplode("words").alias("at", "word"))
         .join(frequent.select("word", F.col("text")), "word")

@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from offerlens.llm import collocations
@@ -66,3 +67,13 @@ def test_scores_are_exact_beyond_64_bits(spark):
     a, n, left, right = 10**12 + 7, 10**15 + 9, 10**12 + 11, 10**12 + 7
     row = spark.range(1).select(F.lit(a).alias("a"), F.lit(n).alias("n"), F.lit(left).alias("l"), F.lit(right).alias("r"))
     assert row.select(collocations.association("a", "n", F.col("l"), F.col("r"))).first()[0] == 1000 * a * n // (left * right)
+
+
+def test_phrase_counts_are_added_up_in_ranges_of_keys(spark):
+    rng = random.Random(5)
+    texts = [" ".join(rng.choices("abc", k=60)) for _ in range(40)]
+    documents = spark.createDataFrame([("en", text) for text in texts], "lang string, text string").repartition(3)
+    everything = np.full(1 << 10, 255, np.uint8)
+    found = collocations.count_phrases(documents, range(2, 4), everything, 2, least=30, parts=7)
+    expected = Counter(tuple(words[i : i + size]) for words in map(str.split, texts) for size in (2, 3) for i in range(61 - size))
+    assert sorted(row.f for row in found.collect()) == sorted(n for n in expected.values() if n >= 30)
