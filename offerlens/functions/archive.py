@@ -16,12 +16,13 @@ import zlib
 from collections.abc import Iterator
 from itertools import islice
 
-import pandas as pd
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from offerlens.functions.rows import map_values
+
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _SEPARATOR = b"\r\n\r\n"
@@ -56,9 +57,9 @@ def record_body(record: bytes | None) -> bytes | None:
     return record[second + len(_SEPARATOR):]
 
 
-@F.pandas_udf(T.BinaryType())
-def gunzip(data: pd.Series) -> pd.Series:
-    return data.map(gunzip_member)
+@F.arrow_udf(T.BinaryType())
+def gunzip(data: pa.Array) -> pa.Array:
+    return map_values(gunzip_member, data, pa.binary())
 
 
 # Marked so that a filter on the result doesn't decompress everything a second time.
@@ -73,19 +74,13 @@ PAGE_TYPE = T.StructType(
 def _page_of(record):
     body = record_body(record)
     if body is None:
-        return None
+        return {"html": None, "html_bytes": None}
     return {"html": body.decode("utf-8", errors="replace"), "html_bytes": len(body)}
 
 
-@F.pandas_udf(PAGE_TYPE)
-def record_page(records: pd.Series) -> pd.DataFrame:
-    pages = [_page_of(r) for r in records]
-    return pd.DataFrame(
-        {
-            "html": [p["html"] if p else None for p in pages],
-            "html_bytes": pd.array([p["html_bytes"] if p else None for p in pages], dtype="Int64"),
-        }
-    )
+@F.arrow_udf(PAGE_TYPE)
+def record_page(records: pa.Array) -> pa.Array:
+    return map_values(_page_of, records, pa.struct([("html", pa.string()), ("html_bytes", pa.int64())]))
 
 
 # ---------------------------------------------------------------- zipped event exports
