@@ -1,9 +1,9 @@
 """Language-model scores of whole texts: log10 probability of all words and the end of a text.
 
-Words are counted over all training documents. A word's probability mixes two models: its share
-of the counts, and a causal self-attention model that spells it in subwords, given the subwords
-before. The most frequent words, a fixed number, are broadcast with their counts; counts of all
-other words reach the documents through a join.
+A causal self-attention model, fitted to all training documents, spells the words in subwords,
+given the subwords before. Each text is split into subwords once, for training and for its score.
+Beside it stands a plain baseline from the counts of whole words. The most frequent words, a fixed
+number, are broadcast with their counts; counts of all other words reach the documents through a join.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import sentencepiece
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -27,8 +27,6 @@ from offerlens.sources.tables import read_table
 # The end of a text counts as a word; no word has this hash in practice.
 END = 0
 FREQUENT_WORDS = 1 << 17
-# Share of the mixture that the counts have.
-COUNTED_SHARE = 0.8
 # The attention model learns in tasks of about so many words each.
 TASK_WORDS = 1 << 22
 # Each text is learnt in one of so many rounds; the tasks' weights are averaged after each. That fits
@@ -38,6 +36,8 @@ ROUNDS = 4
 WEIGHT_UNIT = 2.0**-40
 WAITING_WORDS = 1 << 22
 BLOCK_IDS = 1 << 18
+# Vectors of counts and weights are added up in so many parts.
+VECTOR_PARTS = 64
 SPACE = "▁"
 
 
@@ -112,11 +112,12 @@ class Subwords:
         return np.insert(flat[places], text_ends, self.edge), own
 
 
-def encode_texts(texts: DataFrame, subword_model: bytes, tasks: int) -> DataFrame:
-    """(round, ids): the subword ids of each text as bytes, dealt to ``tasks`` partitions and ROUNDS by hash.
+def encode_texts(texts: DataFrame, subword_model: bytes, columns: str = "", describe: Callable[[Words], dict] = lambda words: {}) -> DataFrame:
+    """The rows with the subword ids of their text as bytes, ``ids``, in its place.
 
-    What a partition holds, and its order, follow from the rows alone, not from their files.
+    ``place`` is a hash of doc_id and text; ``columns`` are those that ``describe`` returns for the words.
     """
+    kept = [field for field in texts.schema if field.name != "text"]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         subwords = Subwords(subword_model)
@@ -126,10 +127,11 @@ def encode_texts(texts: DataFrame, subword_model: bytes, tasks: int) -> DataFram
             ids = ids.astype(np.min_scalar_type(subwords.edge))
             ends = np.concatenate([[0], np.cumsum(per_group(own, words.first) + 1)]) * ids.itemsize
             found = pa.Array.from_buffers(pa.binary(), batch.num_rows, [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(ids)])
-            yield pa.RecordBatch.from_arrays([batch.column("row"), found], ["row", "ids"])
+            names = [*(field.name for field in kept), "place"]
+            yield pa.RecordBatch.from_pydict({name: batch.column(name) for name in names} | {"ids": found} | describe(words))
 
-    encoded = texts.select(F.xxhash64("doc_id", "text").alias("row"), "text").mapInArrow(encode, "row long, ids binary")
-    return encoded.repartition(tasks, "row").sortWithinPartitions("row").select(F.pmod("row", F.lit(ROUNDS)).alias("round"), "ids").checkpoint()
+    schema = T.StructType([*kept, *T.StructType.fromDDL("place long, ids binary" + columns)])
+    return texts.select("*", F.xxhash64("doc_id", "text").alias("place")).mapInArrow(encode, schema)
 
 
 Texts = Iterator[tuple[np.ndarray, np.ndarray]]
@@ -148,33 +150,60 @@ def _blocks(batches: Iterator[pa.RecordBatch], kind: np.dtype) -> Texts:
 
 
 def _summed(encoded: DataFrame, vocabulary: int, size: int, work: Callable[[Texts], np.ndarray]) -> np.ndarray:
-    """Adds up the ``size`` whole numbers that ``work`` returns for the texts of each partition."""
+    """Adds up the ``size`` whole numbers that ``work`` returns for the texts of each partition.
+
+    Tasks pass them on in VECTOR_PARTS parts, without zeros; the parts are added up in parallel.
+    """
     kind = np.min_scalar_type(vocabulary - 1)
+    length = -(-size // VECTOR_PARTS)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        values = work(_blocks(batches, kind))
+    def packed(part: int, values: np.ndarray) -> pa.RecordBatch:
         cells = np.flatnonzero(values)
-        yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(values[cells].astype(np.int64))], ["cell", "value"])
+        columns = {"part": [part], "cells": [cells.astype(np.int32)], "numbers": [values[cells].astype(np.int64)]}
+        return pa.RecordBatch.from_pydict(columns, schema=pa.schema({"part": pa.int32(), "cells": pa.list_(pa.int32()), "numbers": pa.list_(pa.int64())}))
 
-    found = encoded.select("ids").mapInArrow(run, "cell long, value long").groupBy("cell").agg(F.sum("value").alias("value")).toArrow()
-    values = np.zeros(size, np.int64)
-    values[found["cell"].to_numpy()] = found["value"].to_numpy()
-    return values
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        values = work(_blocks(batches, kind))
+        for part in range(VECTOR_PARTS):
+            own = values[part * length : (part + 1) * length]
+            if own.any():
+                yield packed(part, own)
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for part, cells, numbers in zip(batch.column("part").to_pylist(), batch.column("cells"), batch.column("numbers")):
+                sums.setdefault(part, np.zeros(length, np.int64))[cells.values.to_numpy()] += numbers.values.to_numpy()
+        for part, values in sums.items():
+            yield packed(part, values)
+
+    schema = "part int, cells array<int>, numbers array<long>"
+    found = encoded.select("ids").mapInArrow(run, schema).repartition("part").mapInArrow(add, schema).toArrow()
+    values = np.zeros(length * VECTOR_PARTS, np.int64)
+    for part, cells, numbers in zip(found["part"].to_pylist(), found["cells"], found["numbers"]):
+        values[part * length + cells.values.to_numpy()] = numbers.values.to_numpy()
+    return values[:size]
 
 
 def train_attention(texts: DataFrame, subword_model: bytes, n_words: int) -> attention.Model:
-    """The attention model, fitted to all texts (of ``n_words`` words).
+    """The attention model, fitted to all texts (of ``n_words`` words)."""
+    return fit_attention(encode_texts(texts, subword_model), Subwords(subword_model).starting(), n_words)
 
-    In each round every task trains the model on its own texts of that round; then the weights are
+
+def fit_attention(encoded: DataFrame, starting: np.ndarray, n_words: int) -> attention.Model:
+    """The attention model, fitted to all texts that ``encode_texts`` returned (of ``n_words`` words).
+
+    ``starting`` is that of the ``Subwords``. What a task learns, and in which order, follows from
+    the texts alone, not from their files. In each round every task trains the model on its own texts of that round; then the weights are
     averaged, those of a subword by how often each task met it.
     """
-    subwords = Subwords(subword_model)
-    vocabulary = subwords.edge + 1
+    vocabulary = len(starting)
 
     def number(texts: Texts) -> np.ndarray:
         return sum((np.bincount(ids, minlength=vocabulary) for ids, _ in texts), np.zeros(vocabulary, np.int64))
 
-    encoded = encode_texts(texts, subword_model, -(-n_words // TASK_WORDS) or 1)
+    dealt = encoded.select("place", "ids").repartition(-(-n_words // TASK_WORDS) or 1, "place").sortWithinPartitions("place")
+    encoded = dealt.select(F.pmod("place", F.lit(ROUNDS)).alias("round"), "ids").checkpoint()
     rounds = [encoded.where(F.col("round") == i) for i in range(ROUNDS)]
     counts_of = [_summed(part, vocabulary, vocabulary, number) for part in rounds]
     counts = sum(counts_of)
@@ -183,7 +212,7 @@ def train_attention(texts: DataFrame, subword_model: bytes, n_words: int) -> att
         size = 2 * attention.CLASSES * vocabulary
         near = _summed(encoded, vocabulary, size, lambda texts: sum((attention.neighbour_counts(*t, classes) for t in texts), np.zeros(size, np.int64)))
         classes = attention.regrouped(classes, near, counts)
-    model = attention.new_model(classes, counts, subwords.starting())
+    model = attention.new_model(classes, counts, starting)
     names = list(model.weights)
     ends = np.cumsum([w.size for w in model.weights.values()])
 
@@ -214,6 +243,7 @@ def spelled_words(model: attention.Model, ids: np.ndarray, lengths: np.ndarray,
     ``ids`` and ``lengths`` are those of ``Subwords.of_texts``; text i has the words ``first[i]`` to
     ``first[i + 1]``. A word is spelled when its subwords come and then anything but a subword that
     would continue it. So the words that can come next and the end of the text share a probability of 1.
+    Several words in a row may stand as one.
     """
     texts = np.repeat(np.arange(len(first) - 1), np.diff(first))
     # Each text before has one id for its end.
@@ -227,79 +257,74 @@ def spelled_words(model: attention.Model, ids: np.ndarray, lengths: np.ndarray,
     return words - boundary[starts] + boundary[starts + lengths], found[ends] - boundary[ends]
 
 
-def language_model_scores(documents: DataFrame, training: DataFrame, subword_file: str) -> DataFrame:
+def language_model_scores(documents: DataFrame, training: DataFrame | Column, subword_file: str) -> DataFrame:
     """One row per document: doc_id, n_tokens, n_known, train_tokens, base_score and score.
 
     Tokens are the words (split at ASCII white space, A-Z in lower case) and one end. With c the
     token's count among the N training tokens and V distinct ones, ``base_score`` adds up
     log10((c + 1) / (N + V + 1)); ``n_known`` counts tokens with c > 0. ``score`` is the log10
-    probability of the text under the mixed model. A NULL or empty text is only an end. Repeated
-    rows get equal results; other columns are ignored. ``training`` has doc_id and text.
+    probability of the text under the attention model. A NULL or empty text is only an end. Repeated
+    rows get equal results; other columns are ignored. ``training`` has doc_id and text, or is a
+    condition that picks documents.
     """
     spark = documents.sparkSession
     ensure_context_checkpoint_dir(spark)
     subword_model = Path(subword_file).read_bytes()
-    counts = count_words(training).checkpoint()
+    if isinstance(training, Column):
+        texts = documents.select("doc_id", "text", F.lit(True).alias("scored"), F.coalesce(training, F.lit(False)).alias("learnt"))
+    else:
+        texts = documents.select("doc_id", "text", F.lit(True).alias("scored"), F.lit(False).alias("learnt"))
+        texts = texts.union(training.select("doc_id", "text", F.lit(False), F.lit(True)))
+    counts = count_words(texts.where("learnt")).checkpoint()
     totals = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     n, unit = totals[0], -np.log10(totals[0] + totals[1] + 1)
     frequent = counts.where(F.col("n") >= _frequent_from(counts)).toPandas().sort_values("word")
-    known_words, known_counts = frequent["word"].to_numpy(np.int64), frequent["n"].to_numpy(np.int64)
-    shipped = spark.sparkContext.broadcast((known_words, known_counts, train_attention(training, subword_model, n)))
+    # One entry more, so that a search past the end finds no word.
+    known_words = np.append(frequent["word"].to_numpy(np.int64), np.iinfo(np.int64).max)
+    known = spark.sparkContext.broadcast((known_words, np.append(frequent["n"].to_numpy(np.int64), 0)))
+
+    def describe(words: Words) -> dict:
+        frequent, counts = known.value
+        hashes, first = words.hashes.view(np.int64), words.first
+        at = np.searchsorted(frequent, hashes)
+        found = np.where(frequent[at] == hashes, counts[at], 0)
+        end = np.searchsorted(frequent, END)
+        ends = counts[end] if frequent[end] == END else 0
+        rare = np.flatnonzero(found == 0)
+        cuts = pa.array(np.searchsorted(words.owners[rare], np.arange(len(first))).astype(np.int32))
+        return {
+            "n_tokens": pa.array(words.counts + 1),
+            "frequent": pa.array(per_group(found > 0, first) + int(ends > 0)),
+            "bonus": pa.array(per_group(np.log10(found + 1), first) + np.log10(ends + 1)),
+            "words": pa.ListArray.from_arrays(cuts, pa.array(hashes[rare])),
+        }
+
+    columns = ", n_tokens long, frequent long, bonus double, words array<long>"
+    numbered = texts.withColumn("row", F.monotonically_increasing_id())
+    encoded = encode_texts(numbered, subword_model, columns, describe).checkpoint()
+    starting = Subwords(subword_model).starting()
+    model = spark.sparkContext.broadcast(fit_attention(encoded.where("learnt"), starting, n))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequent, counts, model = shipped.value
-        subwords = Subwords(subword_model)
-        # One entry more, so that a search past the end finds no word.
-        frequent, counts = np.append(frequent, np.iinfo(np.int64).max), np.append(counts, 0)
-        bonus = np.log10(counts + 1)
-        shares = COUNTED_SHARE * counts / max(n, 1)
-        for batch in sliced(batches):
-            texts = batch.column("text")
-            words = find_words(*text_bytes(texts), NOT_SPACE, lower=True)
-            hashes, first = words.hashes.view(np.int64), words.first
-            at = np.searchsorted(frequent, hashes)
-            at[frequent[at] != hashes] = len(frequent) - 1
-            end = np.searchsorted(frequent, END)
-            end = end if frequent[end] == END else len(frequent) - 1
-
-            spelled, ended = spelled_words(model, *subwords.of_texts(texts, words), first)
-            mixed = np.log10(shares[at] + (1 - COUNTED_SHARE) * 10 ** np.maximum(spelled, -300))
-            ends = np.log10(shares[end] + (1 - COUNTED_SHARE) * 10 ** np.maximum(ended, -300))
-
-            per_text = lambda values: per_group(values, first)
-            rare = np.flatnonzero(counts[at] == 0)
-            cuts = pa.array(np.searchsorted(words.owners[rare], np.arange(batch.num_rows + 1)).astype(np.int32))
-            columns = {
-                "doc_id": batch.column("doc_id"),
-                "row": batch.column("row"),
-                "n_tokens": pa.array(words.counts + 1),
-                "frequent": pa.array(per_text(counts[at] > 0) + int(counts[end] > 0)),
-                "bonus": pa.array(per_text(bonus[at]) + bonus[end]),
-                "score": pa.array(per_text(mixed) + ends),
-                "words": pa.ListArray.from_arrays(cuts, pa.array(hashes[rare])),
-                "spelled": pa.ListArray.from_arrays(cuts, pa.array(spelled[rare].astype(np.float32))),
-            }
-            yield pa.RecordBatch.from_pydict(columns)
-
-    rest = "row long, n_tokens long, frequent long, bonus double, score double, words array<long>, spelled array<float>"
-    schema = T.StructType([documents.schema["doc_id"], *T.StructType.fromDDL(rest)])
-    numbered = documents.select("doc_id", "text", F.monotonically_increasing_id().alias("row"))
-    scored = numbered.mapInArrow(score, schema).checkpoint()
-    rare = scored.select("row", F.explode(F.arrays_zip("words", "spelled")).alias("found"))
-    rare = rare.select("row", F.col("found.words").alias("word"), F.greatest("found.spelled", F.lit(-300.0)).alias("spelled"))
-    # So far these words were scored as new ones; known ones gain the share of their counts.
-    new = F.lit(1 - COUNTED_SHARE) * F.pow(F.lit(10.0), F.col("spelled"))
-    gain = F.log10(F.col("n") * F.lit(COUNTED_SHARE / max(n, 1)) + new) - F.log10(new)
-    rare = rare.join(counts, "word").groupBy("row").agg(
-        F.count(F.lit(1)).alias("rare"), F.sum(F.log10(F.col("n") + 1)).alias("rare_bonus"), F.sum(gain).alias("gain")
-    )
-    return scored.drop("words", "spelled").join(rare, "row", "left").select(
+        for batch in batches:
+            scores = [np.zeros(0)]
+            for ids, lengths in _blocks([batch], np.min_scalar_type(len(starting) - 1)):
+                # All words of a text as one, and its end.
+                spelled, ended = spelled_words(model.value, ids, lengths - 1, np.arange(len(lengths) + 1))
+                scores.append(spelled + ended)
+            yield batch.drop_columns(["ids"]).append_column("score", pa.array(np.concatenate(scores)))
+
+    results = encoded.where("scored").select("doc_id", "row", "n_tokens", "frequent", "bonus", "ids")
+    schema = T.StructType([*(field for field in results.schema if field.name != "ids"), T.StructField("score", T.DoubleType())])
+    rare = encoded.where("scored").select("row", F.explode("words").alias("word")).join(counts, "word")
+    rare = rare.groupBy("row").agg(F.count(F.lit(1)).alias("rare"), F.sum(F.log10(F.col("n") + 1)).alias("rare_bonus"))
+    return results.mapInArrow(score, schema).join(rare, "row", "left").select(
         "doc_id",
         "n_tokens",
         (F.col("frequent") + F.coalesce("rare", F.lit(0))).alias("n_known"),
         F.lit(n).cast("long").alias("train_tokens"),
         (F.col("bonus") + F.coalesce("rare_bonus", F.lit(0.0)) + F.col("n_tokens") * F.lit(float(unit))).alias("base_score"),
-        (F.col("score") + F.coalesce("gain", F.lit(0.0))).alias("score"),
+        "score",
     )
 
 
@@ -308,5 +333,5 @@ def language_model_job(spark: SparkSession, tables_dir: str, tokenizer_dir: str
     documents = read_table(spark, tables_dir, "documents")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
     subwords = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    scores = language_model_scores(documents, documents.where(~held_out), subwords)
+    scores = language_model_scores(documents, ~held_out, subwords)
     return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

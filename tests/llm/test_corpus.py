@@ -2,6 +2,7 @@
 
 import os
 import random
+from pathlib import Path
 import zlib
 
 import numpy as np
@@ -123,6 +124,40 @@ def test_language_model_scores_each_text_by_itself(documents):
         assert all(s == pytest.approx(score, rel=1e-6) for t, s in scores[0].values() if t == text)
 
 
+def test_language_model_score_is_all_from_the_attention_model(monkeypatch, spark):
+    """The score is the attention model's probability of all subwords and the end, whichever way training texts are given."""
+    models = []
+    fit = language_model.fit_attention
+    monkeypatch.setattr(language_model, "fit_attention", lambda *args: models.append(fit(*args)) or models[-1])
+    texts = spark.createDataFrame([(i, f"common words {i % 7} stand here") for i in range(60)] + [(60, None), (61, "new Words")], "doc_id long, text string")
+    learnt = F.col("doc_id") < 50
+    got = language_model.language_model_scores(texts, learnt, tokenizer(PIECES)).join(texts, "doc_id").collect()
+    subwords = sentencepiece.SentencePieceProcessor(model_file=tokenizer(PIECES))
+    assert len(got) == 62
+    for r in got:
+        ids = [i for word in (r.text or "").lower().split() for i in subwords.encode(word)] + [subwords.get_piece_size()]
+        found, boundary = models[0].log10(np.array(ids, np.int32), np.array([len(ids)]))
+        assert r.score == pytest.approx(found.sum() - boundary[0], rel=1e-5)
+    again = language_model.language_model_scores(texts, texts.where(learnt), tokenizer(PIECES)).collect()
+    assert {r.doc_id: r.score for r in again} == pytest.approx({r.doc_id: r.score for r in got}, rel=1e-6)
+
+
+def test_vectors_of_all_tasks_are_added_up(spark):
+    """Sums of vectors are exact, also at their last cells and for large and negative numbers."""
+    texts = spark.range(500).selectExpr("id as doc_id", "concat('w', id) as text").repartition(9)
+    encoded = language_model.encode_texts(texts, Path(tokenizer(PIECES)).read_bytes())
+    size = 10 * language_model.VECTOR_PARTS + 3
+
+    def work(blocks):
+        values = np.zeros(size, np.int64)
+        values[[0, 77, size - 1]] = np.array([1, -(1 << 50), 3]) * sum(len(lengths) for _, lengths in blocks)
+        return values
+
+    found = language_model._summed(encoded, 32001, size, work)
+    assert np.flatnonzero(found).tolist() == [0, 77, size - 1]
+    assert found[[0, 77, size - 1]].tolist() == [500, -500 << 50, 1500]
+
+
 def test_attention_model_stays_finite_with_large_weights():
     ids, lengths = np.random.default_rng(3).integers(0, 50, 5000).astype(np.int32), np.full(10, 500)
     model = attention.new_model(np.arange(51) % attention.CLASSES, np.bincount(ids, minlength=51), np.arange(51) % 3 == 0)
