@@ -132,9 +132,12 @@ class BytePairs:
         words = self._encode_pre_tokens(list(set().union(*split)))
         # Ids are packed while they are put together: far fewer objects than lists of numbers.
         packed = [b"".join(map(words.__getitem__, pre_tokens)) for pre_tokens in split]
-        found = self.known if len(self.known) < REMEMBERED else dict(self.known)
-        found.update(zip(new, packed))
-        return [array("I", b"".join(map(found.__getitem__, pieces))).tolist() for pieces in cut]
+        room = max(REMEMBERED - len(self.known), 0)
+        self.known.update(zip(new, packed))
+        ids = [array("I", b"".join(map(self.known.__getitem__, pieces))).tolist() for pieces in cut]
+        for piece in new[room:]:
+            del self.known[piece]
+        return ids
 
     def _encode_pre_tokens(self, pre_tokens: list[str]) -> dict[str, bytes]:
         """Packed ids by pre-token; one that is itself in the vocabulary is one token."""

@@ -76,16 +76,10 @@ def shingle_frequency_levels(texts: DataFrame, size: int) -> np.ndarray:
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total, waiting, n = np.zeros(1 << SKETCH_BITS, np.int64), [], 0
+        total = np.zeros(1 << SKETCH_BITS, np.uint32)
         for batch in sliced(batches):
             for tokens in shingle_sets(batch.column("text"), size):
-                waiting.append(tokens >> np.uint64(64 - SKETCH_BITS))
-                n += len(tokens)
-            if n > 1 << 21:
-                total += np.bincount(np.concatenate(waiting).astype(np.int64), minlength=len(total))
-                waiting, n = [], 0
-        if waiting:
-            total += np.bincount(np.concatenate(waiting).astype(np.int64), minlength=len(total))
+                np.add.at(total, (tokens >> np.uint64(64 - SKETCH_BITS)).astype(np.int64), np.uint32(1))
         if total.any():
             parts = np.minimum(total, 0xFFFF).astype(np.uint16).reshape(SKETCH_PARTS, -1)
             for i, part in enumerate(parts):

@@ -158,6 +158,15 @@ def test_vectors_of_all_tasks_are_added_up(spark):
     assert found[[0, 77, size - 1]].tolist() == [500, -500 << 50, 1500]
 
 
+def test_encoder_remembers_a_limited_number_of_pieces(monkeypatch):
+    monkeypatch.setattr(byte_pairs, "REMEMBERED", 50)
+    coder = byte_pairs.BytePairs({bytes([b]): b for b in range(256)})
+    for start in (0, 40, 1000):
+        texts = [f"word{i} again{i}" for i in range(start, start + 60)]
+        assert [coder.decode(ids).decode() for ids in coder.encode(texts)] == texts
+        assert len(coder.known) <= 50
+
+
 def test_attention_model_stays_finite_with_large_weights():
     ids, lengths = np.random.default_rng(3).integers(0, 50, 5000).astype(np.int32), np.full(10, 500)
     model = attention.new_model(np.arange(51) % attention.CLASSES, np.bincount(ids, minlength=51), np.arange(51) % 3 == 0)
