@@ -40,6 +40,11 @@ def _partitioned(staged: DataFrame, buckets: int) -> DataFrame:
     )
 
 
+def _gathered(rows: DataFrame) -> DataFrame:
+    """Rows of a (day, bucket) partition together, so that it has few files; large ones are split among tasks."""
+    return rows.hint("rebalance", "day", "bucket")
+
+
 GROUP = ["day", "bucket", "product_key", "currency"]
 
 
@@ -55,7 +60,7 @@ def merge_increment(increment: DataFrame, batch_id: int, store: str, mart: str,
     """Apply one increment of raw offers to the store and the mart (idempotent per batch)."""
     spark = increment.sparkSession
     staged = _partitioned(stage_offers(increment), buckets)
-    write_batch_partition(staged.repartition("day", "bucket"), store, batch_id, partition_by=["day", "bucket"])
+    write_batch_partition(_gathered(staged), store, batch_id, partition_by=["day", "bucket"])
     # The touched (day, bucket) pairs are few (days in the increment x buckets); they are
     # collected once and broadcast with that known size.
     touched_rows = (
@@ -89,7 +94,7 @@ def merge_increment(increment: DataFrame, batch_id: int, store: str, mart: str,
         untouched = current.join(groups, _same_group(), "left_anti")
         recomputed = recomputed.unionByName(untouched)
     (
-        recomputed.repartition("day", "bucket")
+        _gathered(recomputed)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("day", "bucket")

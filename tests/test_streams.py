@@ -193,3 +193,19 @@ def test_page_stream_without_pages(spark, tmp_path):
 
     spark.createDataFrame([], bronze.PAGE_SCHEMA).write.parquet(f"{tmp_path}/in")
     assert refresh.page_to_marts_stream(spark, f"{tmp_path}/in", f"{tmp_path}/out", f"{tmp_path}/ck").count() == 0
+
+
+def test_merge_splits_a_large_day_among_tasks(spark, tmp_path):
+    same_day = spark.range(40_000).select(
+        F.concat(F.lit("https://a.example/p/"), "id").alias("source_url"), F.lit("C1").alias("crawl_id"), F.lit(T0).alias("observed_at"),
+        F.lit("P").alias("name"), F.lit("B").alias("brand"), F.lit("K").alias("sku"), F.lit("G").alias("gtin"), F.lit(1.0).alias("price"),
+        F.lit("USD").alias("currency"), F.lit(None).cast("string").alias("availability"), F.sha2(F.col("id").cast("string"), 256).alias("seller"))
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "256k")
+    try:
+        merge.merge_increment(same_day, 0, f"{tmp_path}/store", f"{tmp_path}/mart")
+    finally:
+        spark.conf.set(size, before)
+    assert len(list((tmp_path / "store").rglob("*.parquet"))) > 1
+    assert [r.observed_offer_count for r in merge.read_mart(spark, f"{tmp_path}/mart").collect()] == [40_000]
