@@ -36,6 +36,8 @@ ROUNDS = 4
 WEIGHT_UNIT = 2.0**-40
 WAITING_WORDS = 1 << 22
 BLOCK_IDS = 1 << 18
+# Different words whose subwords a task keeps. Frequent ones come early, so later ones are not kept.
+REMEMBERED_WORDS = 1 << 18
 # Vectors of counts and weights are added up in so many parts.
 VECTOR_PARTS = 64
 SPACE = "▁"
@@ -91,6 +93,9 @@ class Subwords:
     def __init__(self, model: bytes) -> None:
         self.model = sentencepiece.SentencePieceProcessor(model_proto=model)
         self.edge = self.model.get_piece_size()
+        # Hashes of the words met so far, in order, with the place and number of their ids in ``ids``.
+        self.known, self.starts, self.lengths = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.ids = np.zeros(0, np.int32)
 
     def starting(self) -> np.ndarray:
         """Marks the subwords that start a word, and the id that ends texts."""
@@ -98,19 +103,46 @@ class Subwords:
 
     def of_texts(self, texts: pa.Array, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """(ids of all words in order, with one ``edge`` at each text's end; number of ids of each word)."""
-        data = LOWER[text_bytes(texts)[0]].tobytes()
-        _, first, at = np.unique(words.hashes, return_index=True, return_inverse=True)
-        spans = zip(words.starts[first].tolist(), words.ends[first].tolist())
-        spelled = self.model.encode([data[a:b].decode(errors="replace") for a, b in spans], num_threads=1)
-        lengths = np.fromiter(map(len, spelled), np.int64, len(spelled))
-        flat = np.fromiter((i for ids in spelled for i in ids), np.int32, int(lengths.sum()))
-        starts = np.cumsum(lengths) - lengths
+        found, first, at = np.unique(words.hashes, return_index=True, return_inverse=True)
+        place = np.searchsorted(self.known, found)
+        met = np.zeros(len(found), bool)
+        inner = place < len(self.known)
+        met[inner] = self.known[place[inner]] == found[inner]
+        new = np.flatnonzero(~met)
+        spelled, new_lengths = self._spell(texts, words, first[new])
+        new_starts = len(self.ids) + np.cumsum(new_lengths) - new_lengths
+        starts, lengths = np.empty((2, len(found)), np.int64)
+        starts[met], lengths[met] = self.starts[place[met]], self.lengths[place[met]]
+        starts[new], lengths[new] = new_starts, new_lengths
+        flat = np.concatenate([self.ids, spelled])
+        self._remember(found[new], new_starts, new_lengths, flat)
         own = lengths[at]
         ends = np.cumsum(own)
         places = np.repeat(starts[at] - (ends - own), own) + np.arange(int(own.sum()))
         text_ends = np.append(0, ends)[words.first[1:]]
         return np.insert(flat[places], text_ends, self.edge), own
 
+    def _spell(self, texts: pa.Array, words: Words, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(ids of the chosen words in order, number of ids of each)."""
+        data = LOWER[text_bytes(texts)[0]].tobytes()
+        spans = zip(words.starts[chosen].tolist(), words.ends[chosen].tolist())
+        spelled = self.model.encode([data[a:b].decode(errors="replace") for a, b in spans], num_threads=1)
+        lengths = np.fromiter(map(len, spelled), np.int64, len(spelled))
+        return np.fromiter((i for ids in spelled for i in ids), np.int32, int(lengths.sum())), lengths
+
+    def _remember(self, hashes: np.ndarray, starts: np.ndarray, lengths: np.ndarray, flat: np.ndarray) -> None:
+        """Keeps new words, whose ids are in ``flat`` after those of the known ones, while there is room."""
+        room = REMEMBERED_WORDS - len(self.known)
+        if room <= 0 or not len(hashes):
+            return
+        hashes, starts, lengths = hashes[:room], starts[:room], lengths[:room]
+        self.ids = flat[: starts[-1] + lengths[-1]].copy()
+        known = np.concatenate([self.known, hashes])
+        order = np.argsort(known)
+        self.known = known[order]
+        self.starts = np.concatenate([self.starts, starts])[order]
+        self.lengths = np.concatenate([self.lengths, lengths])[order]
+
 
 def encode_texts(texts: DataFrame, subword_model: bytes, columns: str = "", describe: Callable[[Words], dict] = lambda words: {}) -> DataFrame:
     """The rows with the subword ids of their text as bytes, ``ids``, in its place.

@@ -331,3 +331,16 @@ def test_pipeline_stages_pass_documents_on(spark, documents, tmp_path):
         assert docs.columns == documents.columns
     left = {r.doc_id for r in docs.collect()}
     assert left and left == {r.doc_id for r in corpus_pipeline.run(spark, tables).collect()}
+
+
+def test_language_model_spells_a_known_word_once(monkeypatch):
+    content = Path(tokenizer(PIECES)).read_bytes()
+    subwords, asked = language_model.Subwords(content), []
+    spell = subwords._spell
+    monkeypatch.setattr(subwords, "_spell", lambda texts, words, chosen: asked.append(len(chosen)) or spell(texts, words, chosen))
+    for texts in (["Some words, some more", None, ""], ["more Words, or", "some"], ["or more"]):
+        column = language_model.pa.array(texts, "string")
+        words = language_model.find_words(*language_model.text_bytes(column), language_model.NOT_SPACE, lower=True)
+        found, fresh = subwords.of_texts(column, words), language_model.Subwords(content).of_texts(column, words)
+        assert [a.tolist() for a in found] == [a.tolist() for a in fresh]
+    assert asked == [3, 1, 0]
