@@ -37,6 +37,8 @@ FIRST_CHARACTER = 0x100
 BYTE_CHARACTERS = {b: chr(FIRST_CHARACTER + b) for b in range(256)}
 # Pieces of text whose ids a process keeps. Frequent ones come early, so later ones are not kept.
 REMEMBERED = 1 << 18
+# Text encoded at once: its pieces are Python objects, which take many times as much.
+ENCODED_BYTES = 1 << 19
 
 
 def _field(number: int, value: bytes | int | float) -> bytes:
@@ -197,7 +199,7 @@ def _encoded(documents: DataFrame, rank_file: str, columns: dict[str, pa.DataTyp
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = _byte_pairs(content.value)
-        for batch in sliced(batches):
+        for batch in sliced(batches, size=ENCODED_BYTES):
             rows = [row(ids, coder.decode(ids)) for ids in coder.encode(batch.column("text").to_pylist())]
             values = [pa.array(column, kind) for column, kind in zip(zip(*rows), columns.values())]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *values], ["doc_id", *columns])

@@ -25,6 +25,8 @@ SYMBOL_BYTES = np.isin(np.arange(256), list(SYMBOLS))
 MIN_WORDS = 20
 REPEAT_WINDOW = 8
 REPEATED_WORDS_LIMIT = 30
+# Text measured at once; the arrays beside it take many times as much.
+MEASURED_BYTES = 1 << 19
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 COLUMNS = ", ".join(f"{c} long" for c in MEASURES) + ", base_failed boolean, kept boolean, line_coverage double, ngram_coverage map<int,double>"
@@ -104,7 +106,7 @@ def drop_repetitive(documents: DataFrame) -> DataFrame:
     """The documents that ``repetition_rules`` keeps, all columns as they are."""
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sliced(batches):
+        for batch in sliced(batches, size=MEASURED_BYTES):
             yield batch.filter(pa.array(_verdicts(measure(batch.column("text")))[1]))
 
     return documents.mapInArrow(keep, documents.schema)
@@ -121,7 +123,7 @@ def repetition_rules(documents: DataFrame) -> DataFrame:
     """
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sliced(batches):
+        for batch in sliced(batches, size=MEASURED_BYTES):
             m = measure(batch.column("text"))
             failed, kept = _verdicts(m)
             n, sizes = batch.num_rows, list(REPEATED_NGRAM_LIMITS)

@@ -344,3 +344,16 @@ def test_language_model_spells_a_known_word_once(monkeypatch):
         found, fresh = subwords.of_texts(column, words), language_model.Subwords(content).of_texts(column, words)
         assert [a.tolist() for a in found] == [a.tolist() for a in fresh]
     assert asked == [3, 1, 0]
+
+
+@pytest.mark.parametrize("rows_of", [repetition.drop_repetitive, repetition.repetition_rules])
+def test_quality_rules_measure_little_text_at_once(spark, monkeypatch, rows_of):
+    """A batch may hold many megabytes of text, and the arrays beside it take many times as much."""
+    sizes, measure, run = [], repetition.measure, []
+    monkeypatch.setattr(repetition, "measure", lambda texts: sizes.append(texts.nbytes) or measure(texts))
+    documents = spark.createDataFrame([], "doc_id long, text string")
+    monkeypatch.setattr(type(documents), "mapInArrow", lambda self, function, schema: run.append(function))
+    rows_of(documents)
+    batch = language_model.pa.RecordBatch.from_pydict({"doc_id": range(300), "text": ["some words " * 900] * 300})
+    assert sum(b.num_rows for b in run[0](iter([batch]))) in (0, 300)
+    assert len(sizes) > 1 and max(sizes) < 600_000
