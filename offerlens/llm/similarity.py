@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 
 from offerlens.llm.words import NOT_SPACE, find_words, mix, sliced, text_bytes, window_hashes
 from offerlens.operators.identity import connected_labels
-from offerlens.session import ensure_context_checkpoint_dir
+from offerlens.session import ensure_context_checkpoint_dir, stored
 from offerlens.sources.tables import read_table
 
 SKETCH_BITS = 22
@@ -154,9 +154,9 @@ def _with_sets(texts: DataFrame, classes: DataFrame, pairs: DataFrame, size: int
             yield pa.RecordBatch.from_pydict({"high": pa.array(high, pa.int64()), "low": pa.array(low, pa.int64())} | describe(sets))
 
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct().join(classes, "class")
-    wanted = wanted.select("class", "high", "low", "n", "smallest").checkpoint()
+    wanted, count = stored(wanted.select("class", "high", "low", "n", "smallest"))
     keys = wanted.select(F.col("smallest").alias("key")).distinct()
-    if wanted.count() <= BROADCAST_KEYS:
+    if count <= BROADCAST_KEYS:
         keys, wanted = F.broadcast(keys), F.broadcast(wanted)
     sets = (
         texts.join(keys, texts["id"].eqNullSafe(keys["key"]), "left_semi")
@@ -197,17 +197,18 @@ def _linked(texts: DataFrame, classes: DataFrame, pairs: DataFrame, size: int, p
 def _groups(edges: DataFrame) -> DataFrame:
     """(class, label) for every class in a link."""
     both = edges.select(F.col("a").alias("src"), F.col("b").alias("dst"))
-    both = both.unionByName(edges.select(F.col("b").alias("src"), F.col("a").alias("dst"))).distinct().checkpoint()
+    both = both.unionByName(edges.select(F.col("b").alias("src"), F.col("a").alias("dst")))
+    both, _ = stored(both.distinct())
     return connected_labels(both.select(F.col("src").alias("v")).distinct(), both).withColumnRenamed("v", "class")
 
 
-def _apart(shared: DataFrame, links: DataFrame, leaders: int | None) -> DataFrame:
-    """Pairs of postings (class, n, at) and (other, other_n, other_at) of a token that no links join yet.
+def _apart(shared: DataFrame, groups: DataFrame, leaders: int | None) -> DataFrame:
+    """Pairs of postings (class, n, at) and (other, other_n, other_at) of a token that are in different groups.
 
     With ``leaders``, the others are about so many of the token's classes, the same ones for
     tokens of the same classes.
     """
-    labelled = shared.join(_groups(links), "class", "left").withColumn("label", F.coalesce("label", "class"))
+    labelled = shared.join(groups, "class", "left").withColumn("label", F.coalesce("label", "class"))
     mixed = labelled.groupBy("token").agg(F.min("label").alias("least"), F.max("label").alias("most"), F.count(F.lit(1)).alias("classes"))
     labelled = labelled.join(mixed.where("least < most").select("token", "classes"), "token").select("token", "class", "n", "at", "label", "classes").checkpoint()
     others = labelled
@@ -300,15 +301,18 @@ def near_duplicates(documents: DataFrame, size: int = 4, percent: int = 85) -> D
     hubs = shared.groupBy("token").agg(F.min(F.struct("at", "n", "class")).alias("hub"))
     hubs = hubs.select("token", *(F.col(f"hub.{c}").alias(o) for c, o in (("at", "other_at"), ("n", "other_n"), ("class", "other"))))
     to_hubs = shared.join(hubs, "token").where((F.col("class") != F.col("other")) & _may_link(percent))
-    links = _linked(texts, classes, to_hubs.select(*pair).distinct(), size, percent)
+    groups = _groups(_linked(texts, classes, to_hubs.select(*pair).distinct(), size, percent))
 
     # Near copies are often too far from the hub but close to many others. Meeting a limited number of
     # leaders joins nearly all of them, so that few are left to be compared with all others.
     for leaders in (LEADERS, None):
-        apart = _apart(shared, links, leaders).where(_may_link(percent))
-        links = links.unionByName(_linked(texts, classes, apart.select(*pair).distinct(), size, percent))
+        apart = _apart(shared, groups, leaders).where(_may_link(percent))
+        links = _linked(texts, classes, apart.select(*pair).distinct(), size, percent)
+        # A group is known by the links of its classes to the smallest one.
+        known = groups.select(F.col("class").alias("a"), F.col("label").alias("b")).where("a != b")
+        groups = _groups(known.unionByName(links))
 
-    members = classes.select("class", "high", "low", "smallest").join(_groups(links), "class", "left")
+    members = classes.select("class", "high", "low", "smallest").join(groups, "class", "left")
     members = members.withColumn("label", F.coalesce("label", "class"))
     smallest = members.groupBy("label").agg(F.min("smallest").alias("component_id"))
     members = members.join(smallest, "label").select("high", "low", "component_id", F.lit(True).alias("found"))

@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offerlens.functions.columns import strip_text
-from offerlens.session import ensure_context_checkpoint_dir
+from offerlens.functions.joins import DEFAULT_BROADCAST_ROWS
+from offerlens.session import stored
 
 
 def offer_identifiers(offers: DataFrame) -> DataFrame:
@@ -32,41 +33,34 @@ def connected_labels(vertices: DataFrame, edges: DataFrame, max_rounds: int = 20
 
     ``vertices`` has column ``v``; ``edges`` has ``src`` and ``dst`` (both directions).
     Each round every vertex takes the smallest label among itself and its neighbours (one
-    join and one grouped min), then jumps to its label's label (one more join). A label is
-    always a vertex of the same component, so the jump is safe, and it shortens long chains
-    to about logarithmically many rounds. The round's aggregate flags vertices whose label
-    dropped, so convergence is read from the checkpointed round itself.
+    grouped min), then the label which that vertex had before the round. A label is always a
+    vertex of the same component, so the jump is safe, and it shortens long chains to about
+    logarithmically many rounds. Labels are broadcast up to a bound, so that a round shuffles
+    once. A round flags vertices whose label dropped, so convergence is read from the checkpointed
+    round itself.
     """
-    spark = vertices.sparkSession
-    ensure_context_checkpoint_dir(spark)
-    labels = vertices.select("v", F.col("v").alias("label")).checkpoint(eager=True)
+    labels, count = stored(vertices.select("v", F.col("v").alias("label")))
     for _ in range(max_rounds):
-        offered = edges.join(labels, edges["src"] == labels["v"]).select(
-            F.col("dst").alias("v"), F.col("label"), F.lit(False).alias("own")
-        )
-        current = labels.select("v", "label", F.lit(True).alias("own"))
-        propagated = (
-            current.unionByName(offered)
+        known = F.broadcast(labels) if count <= DEFAULT_BROADCAST_ROWS else labels
+        offered = edges.join(known, edges["src"] == known["v"]).select(F.col("dst").alias("v"), "label")
+        current = labels.select("v", "label", F.col("label").alias("_previous"))
+        smallest = (
+            current.unionByName(offered, allowMissingColumns=True)
             .groupBy("v")
-            .agg(
-                F.min("label").alias("label"),
-                F.min(F.when(F.col("own"), F.col("label"))).alias("_previous"),
-            )
+            .agg(F.min("label").alias("label"), F.min("_previous").alias("_previous"))
         )
-        targets = propagated.select(F.col("v").alias("_target"), F.col("label").alias("_target_label"))
-        updated = (
-            propagated.join(targets, propagated["label"] == targets["_target"], "left")
+        targets = known.select(F.col("v").alias("_target"), F.col("label").alias("_target_label"))
+        updated, _ = stored(
+            smallest.join(targets, smallest["label"] == targets["_target"], "left")
             .select(
                 "v",
                 F.least("label", F.coalesce("_target_label", "label")).alias("label"),
                 "_previous",
             )
             .withColumn("_dropped", F.col("label") < F.col("_previous"))
-            .checkpoint(eager=True)
         )
-        changed = updated.filter("_dropped").limit(1).count()
         labels = updated.select("v", "label")
-        if changed == 0:
+        if updated.filter("_dropped").isEmpty():
             return labels
     raise RuntimeError(f"identity clusters did not converge in {max_rounds} rounds")
 
@@ -85,8 +79,7 @@ def product_identity_clusters(offers: DataFrame) -> DataFrame:
     )
     edges = pairs.unionByName(pairs.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
     # Stored once: every round joins them.
-    ensure_context_checkpoint_dir(offers.sparkSession)
-    edges = edges.checkpoint()
+    edges, _ = stored(edges)
     labels = connected_labels(counts.select("v"), edges)
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
     return (

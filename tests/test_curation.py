@@ -222,3 +222,19 @@ def test_long_identifier_chain_is_one_cluster(spark):
     clusters = identity.product_identity_clusters(spark.createDataFrame(rows, OFFER)).collect()
     assert len(clusters) == 41
     assert {(r.cluster_id, r.cluster_size) for r in clusters} == {("gtin:000", 41)}
+
+
+def test_small_graph_is_kept_in_few_partitions(spark):
+    settings = {"spark.sql.shuffle.partitions": "7", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    links = [(i, i + 1) for i in range(40) if i != 25]
+    edges = spark.createDataFrame(links + [(b, a) for a, b in links], "src int, dst int")
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        labels = identity.connected_labels(spark.range(41).selectExpr("int(id) v"), edges)
+        assert labels.rdd.getNumPartitions() == 1
+        assert dict(labels.collect()) == {i: 0 if i <= 25 else 26 for i in range(41)}
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
