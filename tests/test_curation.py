@@ -238,3 +238,21 @@ def test_small_graph_is_kept_in_few_partitions(spark):
     finally:
         for k, v in before.items():
             spark.conf.set(k, v)
+
+
+def test_attributed_events_are_spread_over_tasks(spark):
+    days = [T0 + dt.timedelta(days=i) for i in range(6)]
+    changes = spark.createDataFrame([("p", d, 0.5) for d in days], "product_key string, observation_date timestamp, stockout_change double")
+    staged = changes.select("product_key", "observation_date", F.lit(" acme").alias("brand_name"))
+    facts = spark.createDataFrame([(7, i, d) for i, d in enumerate(days)], "organization_id long, event_id long, date_added timestamp")
+    aliases = spark.createDataFrame([("Acme", 7, "Acme", "Europe")], "alias string, organization_id long, organization string, market string")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "5")
+        found = risk.attribute_risk(changes, staged, facts, aliases)
+        assert found.rdd.getNumPartitions() == 5
+        expected = {(days[i], e, i - e) for i in range(6) for e in range(max(i - 3, 0), i + 1)}
+        rows = [(r.observation_date.astimezone(dt.timezone.utc), r.event_id, r.days_before) for r in found.collect()]
+        assert len(rows) == len(expected) and set(rows) == expected
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
