assortment_gap_detail: compare offers per merchant before weeks are added

Symptom: The query shuffled every brand-category, and then every product, of each merchant-week. With 816,130 offers it ran out of disk.
Evidence: On 81,594 offers it shuffled 80 MB for 1.08 million result rows. On 816,130 offers it had shuffled 563 MB and used 2.36 GB of disk when it was stopped, with the shuffle of listed products not done; one task wrote 28.9 million rows.
Fix: Offers are compared per merchant, and only with products of brand-categories that they touch. All other products are listed without a comparison, and weeks are joined last, by broadcast up to a row limit.
Effect: at 1 GB of input CPU 936 -> 623 s, shuffle 9.31 -> 1.33 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.36 GB, longest task 27 -> 5 s, peak JVM execution memory of a task 405 -> 170 MB; at 6 GB of input CPU 1170 -> 834 s, shuffle 11.43 -> 2.28 GB, spill 0.00 -> 0.00 GB, read 1.82 -> 1.96 GB, longest task 27 -> 10 s, peak JVM execution memory of a task 411 -> 170 MB; with hot keys, at 1 GB of input CPU 977 -> 573 s, shuffle 9.30 -> 1.29 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.35 GB, longest task 31 -> 5 s, peak JVM execution memory of a task 405 -> 170 MB.

@@ -364,23 +364,37 @@ def assortment_gap_detail(offered: DataFrame, catalog: DataFrame) -> DataFrame:
     """Every benchmark product that a merchant did not offer in a week in which it offered anything.
 
     ``offered`` comes from ``offered_gtins``. ``carried`` tells whether the merchant ever offered a
-    product of that brand and category. Brand-categories are attached to merchant-weeks first and
-    their products after, so that every step but the last works on few rows.
+    product of that brand and category. The result is far larger than what it is made from, so offers
+    are compared per merchant, and only with products of brand-categories that they touch; weeks are
+    added last. No shuffle is as large as the result.
     """
+    # Spark sizes tasks by what they read, which is little beside what they return, so their number is given.
+    tasks = int(offered.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     products = catalog.withColumn("brand", F.lower(strip_unicode("brand")))
     found = offered.join(
         bounded_broadcast(products.filter(F.col("gtin").isNotNull()), bound_by=catalog), F.col("offered_gtin") == F.col("gtin")
     )
-    carried = found.select("merchant_id", "brand", "category").distinct().withColumn("carried", F.lit(True))
-    expected = products.filter(F.col("is_benchmark") & F.col("category").isNotNull())
-    ranges = expected.select("brand", "category").distinct()
-    # The result itself holds every brand-category for each merchant-week, but for complete ones.
-    asked = offered.select("merchant_id", "observation_week").distinct().crossJoin(bounded_broadcast(ranges, bound_by=catalog))
-    listed = asked.join(carried, ["merchant_id", "brand", "category"], "left").join(
-        bounded_broadcast(expected.select("brand", "category", "product_id", "product_name", "gtin"), bound_by=catalog), ["brand", "category"]
-    )
-    missing = listed.join(found.select("merchant_id", "observation_week", "product_id"), ["merchant_id", "observation_week", "product_id"], "left_anti")
-    return missing.select(
-        "merchant_id", "observation_week", "product_id", "brand", "category", "product_name", "gtin",
-        F.coalesce("carried", F.lit(False)).alias("carried"),
+    expected = products.filter(F.col("is_benchmark") & F.col("category").isNotNull()).select(
+        "brand", "category", "product_id", "product_name", "gtin"
+    )
+    ranges = bounded_broadcast(expected.select("brand", "category").distinct(), bound_by=catalog)
+    expected = bounded_broadcast(expected, bound_by=catalog)
+    weeks = bounded_broadcast(offered.select("merchant_id", "observation_week").distinct())
+
+    pair, product = ["merchant_id", "brand", "category"], ["merchant_id", "product_id"]
+    # Should the catalog repeat a product_id, it counts as offered in all its rows, but as carried only where the GTIN is.
+    repeated = found.select(*product).join(expected, "product_id").select(*pair, F.lit(False).alias("carried"))
+    touched = (
+        found.select(*pair, F.lit(True).alias("carried")).unionByName(repeated)
+        .repartition(tasks, *pair).groupBy(*pair).agg(F.bool_or("carried").alias("carried"))
+    )
+    offered_weeks = found.repartition(tasks, *product).groupBy(*product).agg(F.collect_set("observation_week").alias("offered_weeks"))
+    compared = touched.join(expected, ["brand", "category"]).join(offered_weeks, product, "left")
+    untouched = offered.select("merchant_id").distinct().repartition(tasks).crossJoin(ranges).join(touched, pair, "left_anti")
+    listed = compared.unionByName(
+        untouched.join(expected, ["brand", "category"]).withColumns({"carried": F.lit(False), "offered_weeks": F.lit(None)})
+    )
+    was_offered = F.coalesce(F.array_contains("offered_weeks", F.col("observation_week")), F.lit(False))
+    return listed.join(weeks, "merchant_id").filter(~was_offered).select(
+        "merchant_id", "observation_week", "product_id", "brand", "category", "product_name", "gtin", "carried"
     )

@@ -4,6 +4,7 @@ odd-rows copy of the tables."""
 import collections
 import datetime as dt
 import os
+import re
 
 import duckdb
 import pytest
@@ -256,3 +257,32 @@ def test_attributed_events_are_spread_over_tasks(spark):
         assert len(rows) == len(expected) and set(rows) == expected
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def _gaps_one_by_one(offered, catalog):
+    """The gaps by comparing each merchant-week with each product."""
+    rows = [(p, None if brand is None else brand.strip().lower(), *rest) for p, brand, *rest in catalog]
+    seen = [(m, w, r) for m, w, g in offered for r in rows if g is not None and g == r[4]]
+    ids = {(m, w, r[0]) for m, w, r in seen if w is not None and r[0] is not None}
+    carried = {(m, r[1], r[2]) for m, _, r in seen}
+    return [(m, w, p, brand, category, name, gtin, (m, brand, category) in carried)
+            for m, w in {(m, w) for m, w, _ in offered} for p, brand, category, name, gtin, benchmark in rows
+            if benchmark and brand is not None and category is not None and (m, w, p) not in ids]
+
+
+def test_assortment_gap_detail_shuffles_no_listed_products(spark):
+    w1, w2 = dt.date(2026, 2, 2), dt.date(2026, 2, 9)
+    catalog = [(1, " Acme", "Tools", "Saw", "g1", True), (2, "acme ", "Tools", "File", "g2", True), (3, "Acme", "Toys", "Kite", "g3", True),
+               (4, "Bolt", "Toys", "Ball", None, True), (5, "Bolt", "Toys", "Dice", "g5", False), (6, "Bolt", None, "Cup", "g6", True),
+               # Repeated ids, a repeated row, and rows without an id or a brand.
+               (1, "Cone", "Lamps", "Saw", "g7", True), (2, "acme ", "Tools", "File", "g2", True),
+               (None, "Acme", "Tools", "Rope", "g8", True), (9, None, "Tools", "Nail", "g9", True)]
+    offered = [(10, w1, "g1"), (10, w1, None), (10, w2, "g2"), (10, w2, "g2"), (11, w1, "g5"), (11, w2, "g6"), (12, w1, "none"),
+               (12, w2, "g7"), (13, w1, None), (14, w1, "g8"), (15, None, "g3"), (15, w1, "g9")]
+    found = kpis.assortment_gap_detail(
+        spark.createDataFrame(offered, "merchant_id long, observation_week date, offered_gtin string"),
+        spark.createDataFrame(catalog, "product_id long, brand string, category string, product_name string, gtin string, is_benchmark boolean"),
+    )
+    assert collections.Counter(map(tuple, found.collect())) == collections.Counter(_gaps_one_by_one(offered, catalog))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"Exchange hashpartitioning\(merchant_id\S+ observation_week\S+ product_id", plan)
