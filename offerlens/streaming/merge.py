@@ -4,7 +4,8 @@ Staged offers are kept in a store partitioned by (observation day, key bucket, b
 the mart is partitioned by (observation day, key bucket). Each increment:
 
 1. writes its staged rows to the store under its own batch_id (a replay overwrites them);
-2. finds its groups (product, currency, day) and the (day, bucket) partitions they fall in;
+2. finds the (day, bucket) partitions that they fall in and, where the mart has these already, its
+   groups (product, currency, day);
 3. recomputes exactly those groups from the store (partition-pruned read) and writes them with
    the partitions' other mart rows, which are carried over as they are.
 
@@ -13,7 +14,7 @@ Late rows update their own past day, and applying an increment twice leaves the
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from offerlens.functions.columns import product_key, utc_date
@@ -56,42 +57,44 @@ def _same_group() -> Column:
     return same
 
 
+def _within(table: DataFrame, partitions: list[tuple]) -> DataFrame:
+    """Rows of ``table`` in these (day, bucket) partitions; the files of other days are not read."""
+    wanted = F.broadcast(table.sparkSession.createDataFrame(partitions, "day date, bucket int"))
+    return table.filter(F.col("day").isin(sorted({day for day, _ in partitions}))).join(wanted, ["day", "bucket"], "left_semi")
+
+
 def merge_increment(increment: DataFrame, batch_id: int, store: str, mart: str, buckets: int = KEY_BUCKETS) -> None:
     """Apply one increment of raw offers to the store and the mart (idempotent per batch)."""
     spark = increment.sparkSession
-    staged = _partitioned(stage_offers(increment), buckets)
-    write_batch_partition(_gathered(staged), store, batch_id, partition_by=["day", "bucket"])
     # The touched (day, bucket) pairs are few (days in the increment x buckets); they are
-    # collected once and broadcast with that known size.
-    touched_rows = (
-        spark.read.parquet(store)
-        .filter(F.col("batch_id") == batch_id)
-        .select("day", "bucket")
-        .distinct()
-        .collect()
-    )
-    if not touched_rows:
+    # collected as the rows are written, and broadcast with that known size.
+    seen = Observation()
+    staged = _gathered(_partitioned(stage_offers(increment), buckets))
+    staged = staged.observe(seen, F.collect_set(F.struct("day", "bucket")).alias("touched"))
+    write_batch_partition(staged, store, batch_id, partition_by=["day", "bucket"])
+    touched = {tuple(pair) for pair in seen.get["touched"]}
+    if not touched:
         return
-    days = sorted({r["day"] for r in touched_rows})
-    partitions = F.broadcast(spark.createDataFrame(touched_rows, "day date, bucket int"))
-    stored = (
-        spark.read.parquet(store)
-        .filter(F.col("day").isin(days))
-        .join(partitions, ["day", "bucket"], "left_semi")
-        .withColumn("product_key", product_key("gtin", "sku", "product_name"))
-    )
-    groups = stored.filter(F.col("batch_id") == batch_id).select(*(F.col(c).alias(f"touched_{c}") for c in GROUP)).distinct()
-    rows = stored.join(groups, _same_group(), "left_semi").select(*STAGED_COLUMNS, "day", "bucket")
-    recomputed = price_position(rows.drop("day", "bucket")).withColumns(
+    current = existing_table(spark, mart)
+    merged = set()
+    if current is not None:
+        days = sorted({day for day, _ in touched})
+        merged = touched & {tuple(r) for r in current.filter(F.col("day").isin(days)).select("day", "bucket").distinct().collect()}
+    stored = spark.read.parquet(store)
+    # A partition that the mart does not have yet is computed whole, without a search for its touched groups.
+    rows = _within(stored, list(touched - merged)).select(*STAGED_COLUMNS)
+    if merged:
+        keyed = _within(stored, list(merged)).withColumn("product_key", product_key("gtin", "sku", "product_name"))
+        groups = keyed.filter(F.col("batch_id") == batch_id).select(*(F.col(c).alias(f"touched_{c}") for c in GROUP)).distinct()
+        rows = rows.unionByName(keyed.join(groups, _same_group(), "left_semi").select(*STAGED_COLUMNS))
+    recomputed = price_position(rows).withColumns(
         {
             "day": utc_date("observation_date"),
             "bucket": F.pmod(F.hash(F.col("product_key"), F.col("currency")), F.lit(buckets)),
         }
     )
-    current = existing_table(spark, mart)
-    if current is not None:
-        current = current.filter(F.col("day").isin(days)).join(partitions, ["day", "bucket"], "left_semi")
-        untouched = current.join(groups, _same_group(), "left_anti")
+    if merged:
+        untouched = _within(current, list(merged)).join(groups, _same_group(), "left_anti")
         recomputed = recomputed.unionByName(untouched)
     (
         _gathered(recomputed)

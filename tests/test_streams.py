@@ -148,6 +148,33 @@ def test_merge_leaves_other_groups_as_they_are(spark, tmp_path):
     assert sorted(float(r.maximum_price) for r in merge.read_mart(spark, mart).collect()) == [2.0, 5.0]
 
 
+def test_merge_computes_new_partitions_whole(spark, tmp_path):
+    first = spark.createDataFrame([offer(0, "C1", 0, 10.0, gtin="A"), offer(1, "C1", 0, 12.0, gtin="B")], OFFER_SCHEMA)
+    late = spark.createDataFrame([offer(2, "C2", 0, 20.0, gtin="A")], OFFER_SCHEMA)
+    merge.merge_increment(first, 0, f"{tmp_path}/store", f"{tmp_path}/mart", buckets=1)
+    merge.merge_increment(late, 1, f"{tmp_path}/store", f"{tmp_path}/another", buckets=1)
+    got = merge.read_mart(spark, f"{tmp_path}/another")
+    want = marts.price_position(curate.stage_offers(first.unionByName(late)))
+    assert as_multiset(got.collect()) == as_multiset(want.select(*got.columns).collect())
+
+
+def test_merge_with_missing_keys_repeats_and_nothing(spark, tmp_path):
+    def keyless(day, price, currency=None):
+        return ("https://a.example/p", "C1", T0 + dt.timedelta(days=day), " ", None, None, None, price, currency, None, None)
+
+    increments = [[keyless(0, 1.0), offer(0, "C1", 0, 2.0), offer(0, "C1", 0, 2.0)], [], [keyless(0, None), keyless(1, -1.0)],
+                  [keyless(0, 3.0), keyless(0, 3.0), keyless(1, 4.0, "usd"), offer(1, "C2", 1, 5.0, currency=None)]]
+    frames = [spark.createDataFrame(rows, OFFER_SCHEMA) for rows in increments]
+    # From a file, so that only the run shows that no row is left.
+    frames[2].write.parquet(f"{tmp_path}/unpriced")
+    frames[2] = spark.read.parquet(f"{tmp_path}/unpriced")
+    for batch_id, increment in enumerate([*frames, frames[0]]):
+        merge.merge_increment(increment, batch_id % len(frames), f"{tmp_path}/store", f"{tmp_path}/mart", buckets=1)
+    got = merge.read_mart(spark, f"{tmp_path}/mart")
+    want = marts.price_position(curate.stage_offers(spark.createDataFrame(sum(increments, []), OFFER_SCHEMA)))
+    assert as_multiset(got.collect()) == as_multiset(want.select(*got.columns).collect())
+
+
 def test_page_stream_equals_batch(spark, tmp_path):
     """Pages in two batches, a restart and a replayed batch leave the tables of one batch over all pages."""
     import json
